@@ -196,3 +196,118 @@ def project_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training table shape ``(features, label)`` for rows with complete features."""
     complete = split_valid(load_table(spark, tables_dir, "train_samples"), label=None)[0]
     return features_array(to_label(assemble(complete)))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements stating what the reports above return, over the tables registered
+# as views under their own names.  The tests compare each report with its statement.
+
+_FEATURE_LIST = ", ".join(FEATURES)
+_ANY_NULL = " OR ".join(f"{f} IS NULL" for f in FEATURES)
+_ANY_NAN = " OR ".join(f"coalesce(isnan({f}), false)" for f in FEATURES)
+_BOTH_SPLITS = """
+WITH both_ AS (
+    SELECT 'train' AS split, * FROM train_samples
+    UNION ALL
+    SELECT 'holdout' AS split, * FROM holdout_samples
+)
+"""
+
+CLASS_DISTRIBUTION_SQL = _BOTH_SPLITS + """
+SELECT split, quality, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM both_ GROUP BY split, quality
+"""
+
+VALIDATE_SAMPLES_SQL = _BOTH_SPLITS + f"""
+SELECT split, sample_id, loaded_at, 'null_feature' AS reason FROM both_ WHERE {_ANY_NULL}
+UNION ALL
+SELECT split, sample_id, loaded_at, 'nan_feature' FROM both_ WHERE {_ANY_NAN}
+UNION ALL
+SELECT split, sample_id, loaded_at, 'null_label' FROM both_ WHERE quality IS NULL
+UNION ALL
+SELECT split, sample_id, loaded_at, 'negative_label' FROM both_ WHERE quality < 0
+"""
+
+QUARANTINE_SUMMARY_SQL = _BOTH_SPLITS + f""",
+flags AS (
+    SELECT split, 'null_feature' AS reason, ({_ANY_NULL}) AS hit FROM both_
+    UNION ALL SELECT split, 'nan_feature', ({_ANY_NAN}) FROM both_
+    UNION ALL SELECT split, 'null_label', quality IS NULL FROM both_
+    UNION ALL SELECT split, 'negative_label', coalesce(quality < 0, false) FROM both_
+)
+SELECT split, reason, rows, share FROM (
+    SELECT split, reason, sum(CASE WHEN hit THEN 1 ELSE 0 END)::BIGINT AS rows,
+           avg(CASE WHEN hit THEN 1.0 ELSE 0.0 END)::DOUBLE AS share
+    FROM flags GROUP BY split, reason
+) WHERE rows > 0
+"""
+
+DEDUPE_SAMPLES_SQL = "SELECT DISTINCT * FROM train_samples"
+
+LATEST_SAMPLE_ROWS_SQL = """
+SELECT sample_id, loaded_at, producer_id, quality, loads FROM (
+    SELECT *, count(*) OVER (PARTITION BY sample_id) AS loads,
+           row_number() OVER (PARTITION BY sample_id ORDER BY loaded_at DESC) AS r
+    FROM train_samples
+) WHERE r = 1
+"""
+
+FEATURE_SUMMARY_SQL = _BOTH_SPLITS + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT split, '{f}' AS feature, count(*) AS rows,
+       count(*) FILTER (WHERE {f} IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan({f})) AS nans,
+       min({f}) FILTER (WHERE NOT isnan({f}))::DOUBLE AS min,
+       max({f}) FILTER (WHERE NOT isnan({f}))::DOUBLE AS max,
+       avg({f}) FILTER (WHERE NOT isnan({f}))::DOUBLE AS mean,
+       stddev_samp({f}) FILTER (WHERE NOT isnan({f}))::DOUBLE AS stddev
+FROM both_ GROUP BY split"""
+    for f in FEATURES
+)
+
+_MOMENTS = "\nUNION ALL\n".join(
+    f"""SELECT '{{t}}' AS src, '{f}' AS feature, avg({f}) FILTER (WHERE NOT isnan({f}))::DOUBLE AS mean,
+       stddev_samp({f}) FILTER (WHERE NOT isnan({f}))::DOUBLE AS sd FROM {{t}}"""
+    for f in FEATURES
+)
+
+FEATURE_DRIFT_SQL = f"""
+WITH arrivals_once AS (SELECT DISTINCT * FROM arrivals),
+m AS (
+{_MOMENTS.format(t="train_samples")}
+UNION ALL
+{_MOMENTS.format(t="holdout_samples")}
+UNION ALL
+{_MOMENTS.format(t="arrivals_once")}
+)
+SELECT CASE o.src WHEN 'holdout_samples' THEN 'holdout' ELSE 'arrivals' END AS compared, o.feature,
+       t.mean AS train_mean, t.sd AS train_sd, o.mean AS other_mean, o.sd AS other_sd,
+       CASE WHEN sqrt((t.sd * t.sd + o.sd * o.sd) / 2) > 0
+            THEN (o.mean - t.mean) / sqrt((t.sd * t.sd + o.sd * o.sd) / 2) END AS shift
+FROM m o JOIN m t ON t.src = 'train_samples' AND o.feature = t.feature
+WHERE o.src <> 'train_samples'
+"""
+
+_COMPLETE = " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in FEATURES)
+_SAME_VECTOR = " AND ".join(f"h.{f} = t.{f}" for f in FEATURES)
+
+SPLIT_LEAKAGE_SQL = f"""
+SELECT h.sample_id, count(DISTINCT t.sample_id) AS train_matches
+FROM (SELECT * FROM holdout_samples WHERE {_COMPLETE}) h
+JOIN (SELECT * FROM train_samples WHERE {_COMPLETE}) t ON {_SAME_VECTOR}
+GROUP BY h.sample_id
+"""
+
+SELECT_FEATURES_SQL = f"SELECT {_FEATURE_LIST} FROM train_samples"
+
+EXCLUDE_LABEL_SQL = "SELECT sample_id, loaded_at, quality FROM holdout_samples WHERE quality <> 3"
+
+_FEATURE_ARRAY = "[" + ", ".join(f"CAST({f} AS DOUBLE)" for f in FEATURES) + "]"
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT sample_id, loaded_at, {_FEATURE_ARRAY} AS features FROM train_samples WHERE {_COMPLETE}
+"""
+
+PROJECT_LABEL_SQL = f"""
+SELECT {_FEATURE_ARRAY} AS features, CAST(quality AS DOUBLE) AS label FROM train_samples WHERE {_COMPLETE}
+"""

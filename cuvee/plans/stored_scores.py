@@ -154,3 +154,181 @@ def merge_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert all stored predictions into an empty current-scores table and write it."""
     merged = S.merge_scores(None, load_table(spark, tables_dir, "past_scores"))
     return write_table(merged, workspace.fresh_path(spark, "current_scores"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements stating what the reports above return, over the tables registered
+# as views under their own names.  The tests compare each report with its statement.
+
+_GRADED_CLASSES = """
+WITH cells AS (
+    SELECT model_version, label, prediction, count(*) AS c
+    FROM past_scores WHERE label IS NOT NULL
+    GROUP BY model_version, label, prediction
+), classes AS (
+    SELECT model_version, k, sum(n)::DOUBLE AS n, sum(m)::DOUBLE AS m, sum(tp)::DOUBLE AS tp
+    FROM (
+        SELECT model_version, label AS k, c AS n, 0 AS m,
+               CASE WHEN label = prediction THEN c ELSE 0 END AS tp FROM cells
+        UNION ALL
+        SELECT model_version, prediction AS k, 0 AS n, c AS m, 0 AS tp FROM cells
+    ) GROUP BY model_version, k
+)
+"""
+
+EVALUATE_SQL = _GRADED_CLASSES + """
+SELECT model_version, CAST(sum(n) AS BIGINT) AS rows,
+       sum(CASE WHEN n > 0 THEN 2 * tp * n / (n + m) ELSE 0 END) / sum(n) AS f1,
+       sum(tp) / sum(n) AS accuracy
+FROM classes GROUP BY model_version
+"""
+
+WEIGHTED_F1_SQL = _GRADED_CLASSES + """
+SELECT model_version, sum(CASE WHEN n > 0 THEN 2 * tp * n / (n + m) ELSE 0 END) / sum(n) AS f1
+FROM classes GROUP BY model_version
+"""
+
+ACCURACY_SQL = """
+SELECT model_version, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
+FROM past_scores WHERE label IS NOT NULL GROUP BY model_version
+"""
+
+CONFUSION_MATRIX_SQL = """
+SELECT model_version, label, prediction, count(*) AS rows
+FROM past_scores WHERE label IS NOT NULL GROUP BY model_version, label, prediction
+"""
+
+PER_CLASS_METRICS_SQL = _GRADED_CLASSES + """
+SELECT model_version, k AS class, CAST(n AS BIGINT) AS support, CAST(m AS BIGINT) AS predicted,
+       CAST(tp AS BIGINT) AS hits,
+       CASE WHEN m > 0 THEN tp / m ELSE 0 END AS precision,
+       CASE WHEN n > 0 THEN tp / n ELSE 0 END AS recall,
+       2 * tp / (n + m) AS f1
+FROM classes
+"""
+
+TOP_CONFUSIONS_SQL = """
+SELECT model_version, CAST(rank AS INTEGER) AS rank, label, prediction, rows FROM (
+    SELECT model_version, label, prediction, count(*) AS rows,
+           row_number() OVER (PARTITION BY model_version
+                              ORDER BY count(*) DESC, label, prediction) AS rank
+    FROM past_scores WHERE label IS NOT NULL AND label <> prediction
+    GROUP BY model_version, label, prediction
+) WHERE rank <= 10
+"""
+
+LOG_LOSS_SQL = """
+SELECT model_version, count(*) AS rows,
+       avg(-ln(CASE WHEN p IS NULL OR p < 1e-15 THEN 1e-15 ELSE p END)) AS log_loss
+FROM (
+    SELECT model_version,
+           CASE WHEN label >= 0 AND label = floor(label) AND label < len(probability)
+                THEN probability[CAST(label AS INTEGER) + 1] END AS p
+    FROM past_scores WHERE label IS NOT NULL
+) GROUP BY model_version
+"""
+
+CALIBRATION_BINS_SQL = """
+SELECT model_version, bin, count(*) AS rows, avg(conf) AS mean_confidence,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
+FROM (
+    SELECT model_version, prediction, label, list_max(probability) AS conf,
+           CAST(least(floor(list_max(probability) * 10), 9) AS INTEGER) AS bin
+    FROM past_scores WHERE label IS NOT NULL
+) GROUP BY model_version, bin
+"""
+
+PREDICTION_DISTRIBUTION_SQL = """
+SELECT model_version, prediction, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY model_version) AS share
+FROM past_scores GROUP BY model_version, prediction
+"""
+
+_LATEST_SCORES = """
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY arrival_id, model_version
+                                     ORDER BY scored_at DESC, score_id DESC) AS r
+        FROM past_scores
+    ) WHERE r = 1
+)
+"""
+
+MODEL_AGREEMENT_SQL = _LATEST_SCORES + """
+SELECT a.model_version AS version_a, b.model_version AS version_b, count(*) AS arrivals,
+       sum(CASE WHEN a.prediction = b.prediction THEN 1 ELSE 0 END)::BIGINT AS agree,
+       avg(CASE WHEN a.prediction = b.prediction THEN 1.0 ELSE 0.0 END)::DOUBLE AS agreement
+FROM latest a JOIN latest b ON a.arrival_id = b.arrival_id AND a.model_version < b.model_version
+GROUP BY a.model_version, b.model_version
+"""
+
+EVALUATE_BY_MONTH_SQL = """
+WITH cells AS (
+    SELECT model_version, date_trunc('month', CAST(timezone('UTC', scored_at) AS DATE))::DATE AS month,
+           label, prediction, count(*) AS c
+    FROM past_scores WHERE label IS NOT NULL GROUP BY ALL
+), classes AS (
+    SELECT model_version, month, k, sum(n)::DOUBLE AS n, sum(m)::DOUBLE AS m, sum(tp)::DOUBLE AS tp
+    FROM (
+        SELECT model_version, month, label AS k, c AS n, 0 AS m,
+               CASE WHEN label = prediction THEN c ELSE 0 END AS tp FROM cells
+        UNION ALL
+        SELECT model_version, month, prediction AS k, 0, c, 0 FROM cells
+    ) GROUP BY ALL
+)
+SELECT model_version, month, CAST(sum(n) AS BIGINT) AS rows,
+       sum(CASE WHEN n > 0 THEN 2 * tp * n / (n + m) ELSE 0 END) / sum(n) AS f1,
+       sum(tp) / sum(n) AS accuracy
+FROM classes GROUP BY model_version, month
+"""
+
+EVALUATE_BY_PRODUCER_SQL = """
+WITH a AS (SELECT DISTINCT arrival_id, producer_id FROM arrivals),
+cells AS (
+    SELECT s.model_version, a.producer_id, s.label, s.prediction, count(*) AS c
+    FROM past_scores s JOIN a ON s.arrival_id = a.arrival_id
+    WHERE s.label IS NOT NULL GROUP BY ALL
+), classes AS (
+    SELECT model_version, producer_id, k, sum(n)::DOUBLE AS n, sum(m)::DOUBLE AS m, sum(tp)::DOUBLE AS tp
+    FROM (
+        SELECT model_version, producer_id, label AS k, c AS n, 0 AS m,
+               CASE WHEN label = prediction THEN c ELSE 0 END AS tp FROM cells
+        UNION ALL
+        SELECT model_version, producer_id, prediction AS k, 0, c, 0 FROM cells
+    ) GROUP BY ALL
+), m AS (
+    SELECT model_version, producer_id, CAST(sum(n) AS BIGINT) AS rows,
+           sum(CASE WHEN n > 0 THEN 2 * tp * n / (n + m) ELSE 0 END) / sum(n) AS f1,
+           sum(tp) / sum(n) AS accuracy
+    FROM classes GROUP BY model_version, producer_id
+)
+SELECT m.model_version, m.producer_id, p.producer_name, m.rows, m.f1, m.accuracy
+FROM m LEFT JOIN producers p ON m.producer_id = p.producer_id
+"""
+
+EXCLUSION_EFFECT_SQL = """
+WITH rows_ AS (
+    SELECT model_version, false AS excluded, label, prediction FROM past_scores WHERE label IS NOT NULL
+    UNION ALL
+    SELECT model_version, true, label, prediction FROM past_scores WHERE label IS NOT NULL AND label <> 3
+), cells AS (
+    SELECT model_version, excluded, label, prediction, count(*) AS c FROM rows_ GROUP BY ALL
+), classes AS (
+    SELECT model_version, excluded, k, sum(n)::DOUBLE AS n, sum(m)::DOUBLE AS m, sum(tp)::DOUBLE AS tp
+    FROM (
+        SELECT model_version, excluded, label AS k, c AS n, 0 AS m,
+               CASE WHEN label = prediction THEN c ELSE 0 END AS tp FROM cells
+        UNION ALL
+        SELECT model_version, excluded, prediction AS k, 0, c, 0 FROM cells
+    ) GROUP BY ALL
+)
+SELECT model_version, excluded, CAST(sum(n) AS BIGINT) AS rows,
+       sum(CASE WHEN n > 0 THEN 2 * tp * n / (n + m) ELSE 0 END) / sum(n) AS f1,
+       sum(tp) / sum(n) AS accuracy
+FROM classes GROUP BY model_version, excluded
+"""
+
+MERGE_SCORES_SQL = _LATEST_SCORES + """
+SELECT arrival_id, model_version, score_id, scored_at, prediction, probability, label, graded_at
+FROM latest
+"""

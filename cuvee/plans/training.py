@@ -168,3 +168,46 @@ def score_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.transform(complete).select(
         "sample_id", "loaded_at", vector_to_array("probability").alias("probability"), "prediction"
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements stating what the reports above return, over the tables registered
+# as views under their own names.  The tests compare each report with its statement.
+
+_VALID = "quality >= 0 AND " + " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in FEATURES)
+
+MAJORITY_BASELINE_SQL = """
+WITH maj AS (
+    SELECT quality AS k FROM train_samples WHERE quality >= 0
+    GROUP BY quality ORDER BY count(*) DESC, quality ASC LIMIT 1
+), h AS (SELECT quality FROM holdout_samples WHERE quality >= 0 AND quality <> 3),
+c AS (
+    SELECT maj.k, count(*)::DOUBLE AS n, sum(CASE WHEN h.quality = maj.k THEN 1 ELSE 0 END)::DOUBLE AS hits
+    FROM h, maj GROUP BY maj.k
+)
+SELECT CAST(k AS INTEGER) AS majority_class, CAST(n AS BIGINT) AS rows,
+       (hits / n) * 2 * hits / (hits + n) AS f1, hits / n AS accuracy
+FROM c
+"""
+
+PENALTY_SCREEN_SQL = f"""
+WITH v AS (SELECT * FROM train_samples WHERE {_VALID}),
+s AS (SELECT count(*)::DOUBLE AS n, {", ".join(f"avg({f}) AS m_{f}, stddev_samp({f}) AS sd_{f}" for f in FEATURES)} FROM v),
+c AS (SELECT quality AS k, count(*)::DOUBLE AS nk FROM v GROUP BY quality)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT CAST(c.k AS INTEGER) AS class, '{f}' AS feature,
+       avg(CASE WHEN s.sd_{f} > 0 THEN (v.{f} - s.m_{f}) / s.sd_{f} ELSE 0 END
+           * (CASE WHEN v.quality = c.k THEN 1 ELSE 0 END - c.nk / s.n)) AS score,
+       abs(avg(CASE WHEN s.sd_{f} > 0 THEN (v.{f} - s.m_{f}) / s.sd_{f} ELSE 0 END
+           * (CASE WHEN v.quality = c.k THEN 1 ELSE 0 END - c.nk / s.n))) > 0.24 AS active
+FROM v, s, c GROUP BY c.k"""
+    for f in FEATURES
+)
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH v AS (SELECT * FROM train_samples WHERE {_VALID}),
+s AS (SELECT {", ".join(f"stddev_samp({f}) AS sd_{f}" for f in FEATURES)} FROM v)
+SELECT sample_id, loaded_at,
+       [{", ".join(f"CASE WHEN s.sd_{f} > 0 THEN v.{f} / s.sd_{f} ELSE 0 END" for f in FEATURES)}] AS scaled
+FROM v, s
+"""
