@@ -1,9 +1,10 @@
 """Classification metrics as aggregations.
 
-Everything here starts from one aggregation of the scored rows into confusion cells,
-``(group..., label, prediction) -> rows``.  Spark combines that aggregation on the map
-side, so only a few cells per task cross the shuffle, however large or skewed the
-scored table is.  Per-class counts and the metrics are then computed from the cells.
+Everything here starts from one aggregation of the scored rows: into confusion cells
+``(group..., label, prediction) -> rows``, or into per-class counts ``(group...,
+class) -> support, predicted, hits``.  Spark combines that aggregation on the map
+side, so only a few rows per task cross the shuffle, however large or skewed the
+scored table is.  The metrics are then computed from the small per-class table.
 
 With N rows, n_k rows labelled k, m_k rows predicted k and tp_k rows both:
 
@@ -62,26 +63,20 @@ def class_counts(
 ) -> DataFrame:
     """Per ``(by..., class)``: support (rows labelled), predicted and hits.
 
-    Every class that occurs as a label or a prediction gets a row.
+    Every class that occurs as a label or a prediction gets a row.  Each scored row
+    contributes once to its label's class and once to its predicted class, and one
+    aggregation (combined map-side) sums the contributions.
     """
-    cells = confusion_cells(scored, label, prediction, by)
-    rows = F.col("rows")
+    lab = _guarded_label(label)
+    pred = F.col(prediction).cast("double")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
     sides = F.array(
-        F.struct(
-            F.col(label).alias("class"),
-            rows.alias("support"),
-            F.lit(0).cast("long").alias("predicted"),
-            F.when(F.col(label) == F.col(prediction), rows).otherwise(F.lit(0)).cast("long").alias("hits"),
-        ),
-        F.struct(
-            F.col(prediction).alias("class"),
-            F.lit(0).cast("long").alias("support"),
-            rows.alias("predicted"),
-            F.lit(0).cast("long").alias("hits"),
-        ),
+        F.struct(lab.alias("class"), one.alias("support"), zero.alias("predicted"),
+                 (lab == pred).cast("long").alias("hits")),
+        F.struct(pred.alias("class"), zero.alias("support"), one.alias("predicted"), zero.alias("hits")),
     )
     return (
-        cells.select(*by, F.explode(sides).alias("side"))
+        scored.select(*by, F.explode(sides).alias("side"))
         .select(*by, "side.*")
         .groupBy(*by, "class")
         .agg(

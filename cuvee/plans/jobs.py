@@ -186,3 +186,12 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(lr.numClasses).cast("int").alias("classes"),
         F.lit(lr.numFeatures).cast("int").alias("features"),
     )
+
+
+def holdout_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out rows per (grade, predicted class) for the saved pipeline, on the rows
+    the evaluation job scores: which grades the newly trained model confuses."""
+    pipeline = M.load_pipeline(shared_model_path(spark, tables_dir))
+    valid, _ = split_valid(exclude_label(load_table(spark, tables_dir, "holdout_samples")))
+    scored = pipeline.transform(valid).select(F.col(LABEL).cast("double").alias("label"), "prediction")
+    return metrics.confusion_cells(scored)

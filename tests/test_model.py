@@ -106,3 +106,23 @@ def test_holdout_metrics_equal_scoring_the_same_rows(spark, scratch):
     hits = sum(1 for r in scored if r.quality == r.prediction)
     assert got.rows == len(scored)
     assert got.accuracy == pytest.approx(hits / len(scored))
+
+
+def test_holdout_confusion_matrix_counts_the_scored_rows(spark):
+    import os
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.001")
+    got = {(r.label, r.prediction): r.rows for r in jobs.holdout_confusion_matrix(spark, folder).collect()}
+    pipeline = M.load_pipeline(jobs.shared_model_path(spark, folder))
+    hold = spark.read.parquet(os.path.join(folder, "holdout_samples.parquet"))
+    rows = hold.where("quality IS NOT NULL AND quality <> 3 AND quality >= 0").dropna(subset=list(FEATURES))
+    for f in FEATURES:
+        rows = rows.where(~F.isnan(f))
+    expected = {}
+    for r in pipeline.transform(rows).select("quality", "prediction").collect():
+        key = (float(r.quality), r.prediction)
+        expected[key] = expected.get(key, 0) + 1
+    assert got == expected
+    hold_row = jobs.holdout_job(spark, folder).collect()[0]
+    assert sum(got.values()) == hold_row.rows
