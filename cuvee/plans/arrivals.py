@@ -92,11 +92,16 @@ def arrival_grades(scores: DataFrame) -> DataFrame:
 
 
 def evaluate_on_graded_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metrics of the newly trained model on arrivals whose grade is known."""
+    """Metrics of the newly trained model on arrivals whose grade is known.
+
+    Both the distinct arrivals and the grades are keyed by ``arrival_id``, so they
+    meet in one join; each graded arrival with complete features is scored once.
+    """
     pipeline = M.load_pipeline(shared_model_path(spark, tables_dir))
     grades = arrival_grades(load_table(spark, tables_dir, "past_scores"))
-    arrivals = load_table(spark, tables_dir, "arrivals").join(grades, "arrival_id", "left_semi")
-    scored = score_distinct_arrivals(pipeline, arrivals).join(grades, "arrival_id")
+    graded_arrivals = distinct_arrivals(load_table(spark, tables_dir, "arrivals")).join(grades, "arrival_id")
+    valid, _ = split_valid(graded_arrivals, label=None)
+    scored = pipeline.transform(valid).select("label", "prediction")
     return metrics.evaluate(scored).select(
         F.lit("new").alias("model_version"), F.col("rows").alias("arrivals"), "f1", "accuracy"
     )
