@@ -6,7 +6,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee import workspace
 from cuvee.columns import LABEL
 from cuvee.functions.timeparts import hours_between, utc_date
 from cuvee.operators import metrics
@@ -58,12 +57,13 @@ def score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table lives at a fixed path and is replaced on every run, so a rerun never
     appends a second prediction for an arrival.
     """
-    pipeline = M.load_pipeline(shared_model_path(spark, tables_dir))
-    target = workspace.stable_path(spark, "predictions/arrivals")
+    model_path = shared_model_path(spark, tables_dir)
+    pipeline = M.load_pipeline(model_path)
+    # The predictions table sits beside the model that made it, at a fixed path.
     scored = score_distinct_arrivals(
-        pipeline, load_table(spark, tables_dir, "arrivals"), workspace.stable_path(spark, "quarantine/arrivals")
+        pipeline, load_table(spark, tables_dir, "arrivals"), f"{model_path}-arrivals/quarantine"
     )
-    return write_table(scored, target, mode="overwrite")
+    return write_table(scored, f"{model_path}-arrivals/predictions", mode="overwrite")
 
 
 def challenger_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

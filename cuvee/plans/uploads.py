@@ -64,43 +64,47 @@ def train_from_files(
     spark: SparkSession,
     landing: str,
     model_path: str,
-    quarantine: str,
+    output: str,
     overwrite: bool = False,
     **fit_params,
 ) -> DataFrame:
     """The training job over landed comma files: validate lines, fit, save, report.
 
-    Returns ``(split 'train', files_rejected, lines_rejected, rows, f1, accuracy)``.
+    Bad lines and rejected files are written below ``output/quarantine`` and the
+    metrics row ``(split 'train', files_rejected, lines_rejected, rows, f1, accuracy)``
+    to ``output/metrics``, which is returned.
     """
     lines = read_lines(spark, landing, suffix="_train.csv")
     samples, bad, rejected = U.ingest(lines, clean_quotes=False)
-    bad = write_table(bad, f"{quarantine}/lines", mode="overwrite")
-    rejected = write_table(rejected, f"{quarantine}/files", mode="overwrite")
+    bad = write_table(bad, f"{output}/quarantine/lines", mode="overwrite")
+    rejected = write_table(rejected, f"{output}/quarantine/files", mode="overwrite")
     result = train(samples, model_path, overwrite=overwrite, **fit_params)
-    return _with_rejections(result, rejected, bad)
+    return write_table(_with_rejections(result, rejected, bad), f"{output}/metrics", mode="overwrite")
 
 
 def holdout_from_files(
     spark: SparkSession,
     landing: str,
     model_path: str,
-    quarantine: str,
+    output: str,
     exclude: float | None = EXCLUDED_GRADE,
 ) -> DataFrame:
     """The evaluation job over landed semicolon files: clean header names, validate
     lines, drop the excluded grade, score with the saved pipeline and report.
 
-    Returns ``(split 'holdout', files_rejected, lines_rejected, rows, f1, accuracy)``.
+    Bad lines and rejected files are written below ``output/quarantine`` and the
+    metrics row ``(split 'holdout', files_rejected, lines_rejected, rows, f1,
+    accuracy)`` to ``output/metrics``, which is returned.
     """
     pipeline = M.load_pipeline(model_path)
     samples, bad, rejected = U.ingest(read_lines(spark, landing, suffix="_holdout.csv"), clean_quotes=True)
-    bad = write_table(bad, f"{quarantine}/lines", mode="overwrite")
-    rejected = write_table(rejected, f"{quarantine}/files", mode="overwrite")
+    bad = write_table(bad, f"{output}/quarantine/lines", mode="overwrite")
+    rejected = write_table(rejected, f"{output}/quarantine/files", mode="overwrite")
     if exclude is not None:
         samples = samples.where(F.col(LABEL) != F.lit(exclude))
     scored = pipeline.transform(samples)
     result = metrics.metrics_report({"holdout": scored}, label=LABEL)
-    return _with_rejections(result, rejected, bad)
+    return write_table(_with_rejections(result, rejected, bad), f"{output}/metrics", mode="overwrite")
 
 
 def _with_rejections(result: DataFrame, rejected: DataFrame, bad: DataFrame) -> DataFrame:

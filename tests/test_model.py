@@ -126,3 +126,18 @@ def test_holdout_confusion_matrix_counts_the_scored_rows(spark):
     assert got == expected
     hold_row = jobs.holdout_job(spark, folder).collect()[0]
     assert sum(got.values()) == hold_row.rows
+
+
+def test_whole_tables_with_missing_features_fail_to_assemble_or_score(spark):
+    import os
+    from cuvee.operators.prepare import assemble_features
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.001")
+    train = spark.read.parquet(os.path.join(folder, "train_samples.parquet"))
+    with pytest.raises(Exception, match="(?i)null|nan"):
+        assemble_features(train).write.format("noop").mode("overwrite").save()
+    pipeline = M.load_pipeline(jobs.shared_model_path(spark, folder))
+    hold = spark.read.parquet(os.path.join(folder, "holdout_samples.parquet"))
+    with pytest.raises(Exception, match="(?i)null|nan"):
+        pipeline.transform(hold).write.format("noop").mode("overwrite").save()
