@@ -60,19 +60,22 @@ def class_counts(
     label: str = "label",
     prediction: str = "prediction",
     by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Per ``(by..., class)``: support (rows labelled), predicted and hits.
 
     Every class that occurs as a label or a prediction gets a row.  Each scored row
     contributes once to its label's class and once to its predicted class, and one
-    aggregation (combined map-side) sums the contributions.
+    aggregation (combined map-side) sums the contributions.  With ``weight`` each row
+    stands for that many rows, so pre-aggregated counts can be passed in.
     """
     lab = _guarded_label(label)
     pred = F.col(prediction).cast("double")
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    one = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    zero = F.lit(0).cast("long")
     sides = F.array(
         F.struct(lab.alias("class"), one.alias("support"), zero.alias("predicted"),
-                 (lab == pred).cast("long").alias("hits")),
+                 F.when(lab == pred, one).otherwise(zero).alias("hits")),
         F.struct(pred.alias("class"), zero.alias("support"), one.alias("predicted"), zero.alias("hits")),
     )
     return (
@@ -107,9 +110,11 @@ def evaluate(
     label: str = "label",
     prediction: str = "prediction",
     by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
-    """Rows, weighted F1 and accuracy per group in one pass over the scored rows."""
-    return metrics_from_class_counts(class_counts(scored, label, prediction, by), by)
+    """Rows, weighted F1 and accuracy per group in one pass over the scored rows
+    (each row counting ``weight`` times when given)."""
+    return metrics_from_class_counts(class_counts(scored, label, prediction, by, weight), by)
 
 
 def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:

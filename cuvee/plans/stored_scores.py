@@ -120,13 +120,20 @@ def evaluate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted F1 and accuracy per version and producer of the scored arrival.
 
-    Scores are joined to arrivals on ``arrival_id`` (a key join, not skewed by
-    producer); the skewed producer grouping is then an aggregation that Spark combines
-    map-side.  Names are attached after aggregation, from the producer registry.
+    Graded scores are first counted per (arrival, version, grade, prediction), which
+    Spark combines map-side, so an arrival scored very many times is one row per cell
+    before it meets the arrivals.  The counts join the distinct arrivals on
+    ``arrival_id``; the skewed producer grouping that follows is again an aggregation
+    combined map-side.  Names are attached after aggregation, from the registry.
     """
+    cells = (
+        _graded(spark, tables_dir)
+        .groupBy("arrival_id", VERSION, "label", "prediction")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     arrivals = load_table(spark, tables_dir, "arrivals").select("arrival_id", "producer_id").dropDuplicates(["arrival_id"])
-    scored = _graded(spark, tables_dir).join(arrivals, "arrival_id", "inner")
-    result = metrics.evaluate(scored, by=[VERSION, "producer_id"])
+    located = cells.join(arrivals, "arrival_id", "inner")
+    result = metrics.evaluate(located, by=[VERSION, "producer_id"], weight="n")
     producers = load_table(spark, tables_dir, "producers").select("producer_id", "producer_name")
     return result.join(producers, "producer_id", "left").select(
         VERSION, "producer_id", "producer_name", "rows", "f1", "accuracy"

@@ -74,3 +74,11 @@ def test_one_aggregation_over_scored_rows(spark):
     df = spark.range(100).select((F.col("id") % 3).cast("double").alias("label"), F.lit(1.0).alias("prediction"))
     plan = metrics.evaluate(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_weighted_rows_equal_repeated_rows(spark):
+    weighted = spark.createDataFrame([(5.0, 5.0, 2), (5.0, 6.0, 1), (7.0, 6.0, 3)], "label double, prediction double, n long")
+    repeated = spark.createDataFrame([(5.0, 5.0)] * 2 + [(5.0, 6.0)] + [(7.0, 6.0)] * 3, "label double, prediction double")
+    a = metrics.evaluate(weighted, weight="n").collect()[0]
+    b = metrics.evaluate(repeated).collect()[0]
+    assert (a["rows"], a["f1"], a["accuracy"]) == (b["rows"], pytest.approx(b["f1"]), pytest.approx(b["accuracy"]))
