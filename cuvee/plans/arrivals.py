@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuvee import workspace
 from cuvee.columns import LABEL
 from cuvee.functions.timeparts import hours_between, utc_date
 from cuvee.operators import metrics
@@ -45,7 +46,7 @@ def score_distinct_arrivals(pipeline, arrivals: DataFrame, quarantine_path: str
     """
     valid, quarantined = split_valid(distinct_arrivals(arrivals), label=None)
     if quarantine_path is not None:
-        quarantined.write.mode("overwrite").parquet(quarantine_path)
+        quarantined.write.parquet(quarantine_path)
     return pipeline.transform(valid).select(
         "arrival_id", "prediction", vector_to_array("probability").alias("probability")
     )
@@ -54,16 +55,13 @@ def score_distinct_arrivals(pipeline, arrivals: DataFrame, quarantine_path: str
 def score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every distinct arrival with the saved pipeline into a predictions table.
 
-    The table lives at a fixed path and is replaced on every run, so a rerun never
-    appends a second prediction for an arrival.
+    Every run writes a complete new table keyed by ``arrival_id`` (with its quarantine
+    beside it) and returns it; a rerun never appends to an earlier table.
     """
-    model_path = shared_model_path(spark, tables_dir)
-    pipeline = M.load_pipeline(model_path)
-    # The predictions table sits beside the model that made it, at a fixed path.
-    scored = score_distinct_arrivals(
-        pipeline, load_table(spark, tables_dir, "arrivals"), f"{model_path}-arrivals/quarantine"
-    )
-    return write_table(scored, f"{model_path}-arrivals/predictions", mode="overwrite")
+    pipeline = M.load_pipeline(shared_model_path(spark, tables_dir))
+    out = workspace.fresh_path(spark, "arrival_predictions")
+    scored = score_distinct_arrivals(pipeline, load_table(spark, tables_dir, "arrivals"), f"{out}/quarantine")
+    return write_table(scored, f"{out}/predictions")
 
 
 def challenger_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def train(
         raise M.ModelPathError(f"model path {model_path} already exists; pass overwrite=True to replace it")
     valid, quarantined = split_valid(samples, features, label)
     if quarantine_path is not None:
-        quarantined.write.mode("overwrite").parquet(quarantine_path)
+        quarantined.write.parquet(quarantine_path)
     pipeline = M.fit_pipeline(valid, features, label, **fit_params)
     M.save_model(pipeline, model_path, overwrite=overwrite)
     scored = pipeline.transform(valid)
@@ -70,7 +70,7 @@ def evaluate_holdout(
     kept = exclude_label(samples, label, exclude)
     valid, quarantined = split_valid(kept, features, label)
     if quarantine_path is not None:
-        quarantined.write.mode("overwrite").parquet(quarantine_path)
+        quarantined.write.parquet(quarantine_path)
     scored = pipeline.transform(valid)
     return metrics.metrics_report({"holdout": scored}, label=label)
 
@@ -97,14 +97,27 @@ def train_then_evaluate(
 # ---------------------------------------------------------------- jobs over a tables folder
 
 
+_SHARED_MODELS: dict[str, str] = {}
+
+
 def shared_model_path(spark: SparkSession, tables_dir: str) -> str:
     """The pipeline trained on ``tables_dir``'s training table, fitted once per
-    application and reused by every job that scores with "the saved pipeline"."""
+    application and reused by every job that scores with "the saved pipeline".
+
+    It is saved at a fixed place below the shared directory.  If an earlier attempt
+    left that place incomplete, it is left alone and the model goes to a new path.
+    """
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     path = workspace.stable_path(spark, f"models/quality-{key}")
-    if not M.path_exists(spark, f"{path}/metadata"):
-        train(load_table(spark, tables_dir, "train_samples"), path, overwrite=True).collect()
-    return path
+    if path in _SHARED_MODELS:
+        return _SHARED_MODELS[path]
+    chosen = path
+    if not (M.path_exists(spark, f"{path}/metadata") and M.path_exists(spark, f"{path}/stages")):
+        if M.path_exists(spark, path):
+            chosen = workspace.fresh_path(spark, f"models/quality-{key}")
+        train(load_table(spark, tables_dir, "train_samples"), chosen).collect()
+    _SHARED_MODELS[path] = chosen
+    return chosen
 
 
 def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,9 +55,9 @@ def ingest_files(spark: SparkSession, landing: str, target: str, quarantine: str
     written with file, line and reason, below ``quarantine``.
     """
     samples, bad, rejected = U.ingest(read_lines(spark, landing))
-    bad.write.mode("overwrite").parquet(f"{quarantine}/lines")
-    rejected.write.mode("overwrite").parquet(f"{quarantine}/files")
-    return write_table(samples, target, mode="overwrite")
+    bad.write.parquet(f"{quarantine}/lines")
+    rejected.write.parquet(f"{quarantine}/files")
+    return write_table(samples, target)
 
 
 def train_from_files(
@@ -76,10 +76,10 @@ def train_from_files(
     """
     lines = read_lines(spark, landing, suffix="_train.csv")
     samples, bad, rejected = U.ingest(lines, clean_quotes=False)
-    bad = write_table(bad, f"{output}/quarantine/lines", mode="overwrite")
-    rejected = write_table(rejected, f"{output}/quarantine/files", mode="overwrite")
+    bad = write_table(bad, f"{output}/quarantine/lines")
+    rejected = write_table(rejected, f"{output}/quarantine/files")
     result = train(samples, model_path, overwrite=overwrite, **fit_params)
-    return write_table(_with_rejections(result, rejected, bad), f"{output}/metrics", mode="overwrite")
+    return write_table(_with_rejections(result, rejected, bad), f"{output}/metrics")
 
 
 def holdout_from_files(
@@ -98,13 +98,13 @@ def holdout_from_files(
     """
     pipeline = M.load_pipeline(model_path)
     samples, bad, rejected = U.ingest(read_lines(spark, landing, suffix="_holdout.csv"), clean_quotes=True)
-    bad = write_table(bad, f"{output}/quarantine/lines", mode="overwrite")
-    rejected = write_table(rejected, f"{output}/quarantine/files", mode="overwrite")
+    bad = write_table(bad, f"{output}/quarantine/lines")
+    rejected = write_table(rejected, f"{output}/quarantine/files")
     if exclude is not None:
         samples = samples.where(F.col(LABEL) != F.lit(exclude))
     scored = pipeline.transform(samples)
     result = metrics.metrics_report({"holdout": scored}, label=LABEL)
-    return write_table(_with_rejections(result, rejected, bad), f"{output}/metrics", mode="overwrite")
+    return write_table(_with_rejections(result, rejected, bad), f"{output}/metrics")
 
 
 def _with_rejections(result: DataFrame, rejected: DataFrame, bad: DataFrame) -> DataFrame:
@@ -232,3 +232,42 @@ SELECT hdr.file_name, CAST(hdr.position AS INTEGER) AS position, hdr.name,
        CASE k.kind WHEN 1 THEN 'int' WHEN 2 THEN 'bigint' WHEN 3 THEN 'double' ELSE 'string' END AS type
 FROM hdr LEFT JOIN k ON hdr.file_name = k.file_name AND hdr.position = k.position
 """
+
+
+# ------------------------------------------------- generic delimited training files
+
+
+def read_training_csv(
+    spark: SparkSession,
+    path: str,
+    label: str = LABEL,
+    sep: str = ",",
+    ignore: tuple[str, ...] = (),
+) -> DataFrame:
+    """Any delimited file with a header to the training shape ``(features, label)``.
+
+    Types are inferred, every column but the label and ``ignore`` becomes a feature in
+    file order, and the label is cast to double.  Header names are cleaned of quotes
+    first; a dotted or colliding name is rejected, naming it.
+    """
+    from cuvee.operators import prepare
+
+    df = prepare.clean_column_names(scan_delimited(spark, path, sep, schema=None).drop("file_name"))
+    columns = prepare.feature_columns(df, label, ignore)
+    return prepare.project_label(prepare.assemble_features(df, columns), label)
+
+
+def read_holdout_csv(
+    spark: SparkSession,
+    path: str,
+    label: str = LABEL,
+    sep: str = ";",
+    exclude: float | None = EXCLUDED_GRADE,
+) -> DataFrame:
+    """Any delimited held-out file: types inferred, header names cleaned of quotes, rows
+    of the excluded grade and ungraded rows dropped.  The raw columns are kept for a
+    fitted pipeline to assemble."""
+    from cuvee.operators import prepare
+
+    df = prepare.clean_column_names(scan_delimited(spark, path, sep, schema=None).drop("file_name"))
+    return prepare.exclude_label(df, label, exclude)

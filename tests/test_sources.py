@@ -63,3 +63,19 @@ def test_read_lines_numbers_lines_and_keeps_carriage_returns(spark, scratch):
     ]
     only = read_lines(spark, scratch, suffix="_holdout.csv")
     assert {r.file_name for r in only.collect()} == {"up/b_holdout.csv"}
+
+
+def test_generic_training_and_holdout_files(spark, scratch):
+    from pyspark.ml.functions import vector_to_array
+
+    from cuvee.plans.uploads import read_holdout_csv, read_training_csv
+
+    train = _write(scratch, "t/a.csv", "x1,x2,x3,quality\n1.5,10,0.25,5\n2.5,20,0.5,6\n3.5,30,0.75,3\n0.0,0,0.0,8\n")
+    rows = read_training_csv(spark, train).select(vector_to_array("features").alias("f"), "label").collect()
+    assert rows[0].f == [1.5, 10.0, 0.25] and rows[0].label == 5.0
+    assert rows[3].f == [0.0, 0.0, 0.0] and len(rows) == 4
+    # Header names wrapped in stray quotes, as some uploads carry them.
+    hold = _write(scratch, "h/b.csv", '"""x one""";"""x two""";"""quality"""\n1.5;10;5\n2.5;20;3\n3.5;30;\n4.5;;6\n')
+    df = read_holdout_csv(spark, hold)
+    assert df.columns == ["x one", "x two", "quality"]
+    assert sorted(tuple(r) for r in df.collect()) == [(1.5, 10, 5), (4.5, None, 6)]
