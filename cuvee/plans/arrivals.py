@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuvee import workspace
 from cuvee.columns import LABEL
-from cuvee.functions.timeparts import hours_between, utc_date
+from cuvee.functions.timeparts import hours_between, utc_date, utc_month
 from cuvee.operators import metrics
 from cuvee.operators import scores as S
 from cuvee.operators.prepare import exclude_label, split_valid
@@ -121,6 +121,39 @@ def holdout_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def grade_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label drift: per UTC month of arrival, each known grade's share among graded
+    arrivals, beside that grade's share among the training rows with a usable grade.
+
+    Grades of arrivals come from their latest graded stored score.  Both sides are
+    reduced to counts per grade before they meet, so the join is of small tables.
+    """
+    grades = arrival_grades(load_table(spark, tables_dir, "past_scores"))
+    months = distinct_arrivals(load_table(spark, tables_dir, "arrivals")).select(
+        "arrival_id", utc_month(F.col("arrived_at")).alias("month")
+    )
+    monthly = (
+        months.join(grades, "arrival_id")
+        .groupBy("month", F.col("label").alias("grade"))
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+        .withColumn("share", F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy("month")))
+    )
+    training = (
+        load_table(spark, tables_dir, "train_samples")
+        .where(F.col(LABEL) >= 0)
+        .groupBy(F.col(LABEL).cast("double").alias("grade"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # One row per grade: spreading the total over them is a window over a tiny table.
+    train_share = training.select("grade", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("train_share"))
+    return (
+        monthly.join(train_share, "grade", "left")
+        .withColumn("train_share", F.coalesce("train_share", F.lit(0.0)))
+        .select("month", "grade", "arrivals", "share", "train_share",
+                (F.col("share") - F.col("train_share")).alias("share_diff"))
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statement stating what ``late_arrivals`` returns; the tests compare them.
 
@@ -131,3 +164,26 @@ SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS day, count(*) AS arrivals,
 FROM (SELECT DISTINCT * FROM arrivals)
 GROUP BY 1
 """
+
+GRADE_SHARE_DRIFT_SQL = """
+WITH g AS (
+    SELECT arrival_id, label FROM (
+        SELECT arrival_id, label,
+               row_number() OVER (PARTITION BY arrival_id ORDER BY graded_at DESC, score_id DESC) AS r
+        FROM past_scores WHERE label IS NOT NULL
+    ) WHERE r = 1
+), a AS (SELECT DISTINCT arrival_id, arrived_at FROM arrivals),
+m AS (
+    SELECT date_trunc('month', CAST(timezone('UTC', a.arrived_at) AS DATE))::DATE AS month,
+           g.label AS grade, count(*) AS arrivals
+    FROM a JOIN g ON a.arrival_id = g.arrival_id GROUP BY 1, 2
+), t AS (
+    SELECT CAST(quality AS DOUBLE) AS grade, count(*) / sum(count(*)) OVER () AS train_share
+    FROM train_samples WHERE quality >= 0 GROUP BY quality
+)
+SELECT m.month, m.grade, m.arrivals,
+       m.arrivals / sum(m.arrivals) OVER (PARTITION BY m.month) AS share,
+       coalesce(t.train_share, 0)::DOUBLE AS train_share,
+       m.arrivals / sum(m.arrivals) OVER (PARTITION BY m.month) - coalesce(t.train_share, 0) AS share_diff
+FROM m LEFT JOIN t ON m.grade = t.grade
+"""

@@ -41,6 +41,7 @@ CASES = [
     (training.majority_baseline, training.MAJORITY_BASELINE_SQL),
     (training.penalty_screen, training.PENALTY_SCREEN_SQL),
     (arrivals.late_arrivals, arrivals.LATE_ARRIVALS_SQL),
+    (arrivals.grade_share_drift, arrivals.GRADE_SHARE_DRIFT_SQL),
     (uploads.detect_dialect, uploads.DETECT_DIALECT_SQL),
     (uploads.bad_lines, uploads.BAD_LINES_SQL),
     (uploads.infer_file_schema, uploads.INFER_FILE_SCHEMA_SQL),
@@ -59,3 +60,22 @@ SCALES = ["sf0.001"] + (["odd"] if os.path.isdir(os.path.join(os.environ["TEST_D
 def test_report_matches_reference(spark, report, sql, scale):
     folder = tables_dir(scale)
     assert_same(report(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize(
+    "report,sql",
+    [
+        (arrivals.late_arrivals, arrivals.LATE_ARRIVALS_SQL),
+    (arrivals.grade_share_drift, arrivals.GRADE_SHARE_DRIFT_SQL),
+        (stored_scores.evaluate_by_month, stored_scores.EVALUATE_BY_MONTH_SQL),
+        (streams.stream_lab_throughput, streams.STREAM_LAB_THROUGHPUT_SQL),
+    ],
+    ids=["late_arrivals", "grade_share_drift", "evaluate_by_month", "stream_lab_throughput"],
+)
+def test_calendar_parts_are_utc_whatever_the_session_zone(spark, report, sql):
+    folder = tables_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(report(spark, folder), folder, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
