@@ -48,16 +48,25 @@ def infer_file_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ jobs over landed files
 
 
-def ingest_files(spark: SparkSession, landing: str, target: str, quarantine: str) -> DataFrame:
-    """Load every landed upload into a typed samples table at ``target``.
+def staged_lines(spark: SparkSession, landing: str, output: str, suffix: str | None = None) -> DataFrame:
+    """Read the landed uploads once into a line table at ``output/lines``.
+
+    Samples, bad lines and rejected files are all derived from the uploads; staging the
+    split lines as Parquet reads and splits every file once instead of once per result.
+    """
+    return write_table(read_lines(spark, landing, suffix), f"{output}/lines")
+
+
+def ingest_files(spark: SparkSession, landing: str, output: str) -> DataFrame:
+    """Load every landed upload into a typed samples table at ``output/samples``.
 
     Files with unexpected headers are rejected whole and listed, and bad lines are
-    written with file, line and reason, below ``quarantine``.
+    written with file, line and reason, below ``output/quarantine``.
     """
-    samples, bad, rejected = U.ingest(read_lines(spark, landing))
-    bad.write.parquet(f"{quarantine}/lines")
-    rejected.write.parquet(f"{quarantine}/files")
-    return write_table(samples, target)
+    samples, bad, rejected = U.ingest(staged_lines(spark, landing, output))
+    bad.write.parquet(f"{output}/quarantine/lines")
+    rejected.write.parquet(f"{output}/quarantine/files")
+    return write_table(samples, f"{output}/samples")
 
 
 def train_from_files(
@@ -74,7 +83,7 @@ def train_from_files(
     metrics row ``(split 'train', files_rejected, lines_rejected, rows, f1, accuracy)``
     to ``output/metrics``, which is returned.
     """
-    lines = read_lines(spark, landing, suffix="_train.csv")
+    lines = staged_lines(spark, landing, output, suffix="_train.csv")
     samples, bad, rejected = U.ingest(lines, clean_quotes=False)
     bad = write_table(bad, f"{output}/quarantine/lines")
     rejected = write_table(rejected, f"{output}/quarantine/files")
@@ -97,7 +106,7 @@ def holdout_from_files(
     accuracy)`` to ``output/metrics``, which is returned.
     """
     pipeline = M.load_pipeline(model_path)
-    samples, bad, rejected = U.ingest(read_lines(spark, landing, suffix="_holdout.csv"), clean_quotes=True)
+    samples, bad, rejected = U.ingest(staged_lines(spark, landing, output, suffix="_holdout.csv"), clean_quotes=True)
     bad = write_table(bad, f"{output}/quarantine/lines")
     rejected = write_table(rejected, f"{output}/quarantine/files")
     if exclude is not None:
