@@ -113,3 +113,20 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "IsNotNull(label)" in plan
     scan = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scan and all("probability" not in line for line in scan)
+
+
+def test_default_fit_beats_intercepts_alone(spark):
+    folder = tables_dir("sf0.001")
+    default = training.fit_classifier(spark, folder).toPandas()
+    data = pd.read_parquet(os.path.join(folder, "train_samples.parquet"))
+    data = data.dropna(subset=list(FEATURES) + ["quality"])
+    data = data[data.quality >= 0]
+    x, y = data[list(FEATURES)].to_numpy(dtype=float), data.quality.to_numpy(dtype=int)
+    classes = int(y.max()) + 1
+    counts = np.bincount(y, minlength=classes).astype(float)
+    # Zero weights with intercepts at the log class shares: the best intercept-only model.
+    logs = np.where(counts > 0, np.log(np.maximum(counts, 1e-300) / counts.sum()), -np.inf)
+    rows = [(k, f, 0.0) for k in range(classes) for f in FEATURES]
+    rows += [(k, "intercept", None if np.isinf(logs[k]) else float(logs[k])) for k in range(classes)]
+    baseline = pd.DataFrame(rows, columns=["class_index", "term", "value"])
+    assert _objective(default, x, y) <= _objective(baseline, x, y) + 1e-9
