@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuvee import workspace
-from cuvee.columns import LABEL
+from cuvee.columns import FEATURES, LABEL
+from cuvee.functions import checks
 from cuvee.functions.timeparts import hours_between, utc_date, utc_month
 from cuvee.operators import metrics
 from cuvee.operators import scores as S
@@ -154,6 +155,31 @@ def grade_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def arrival_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data quality of the scoring feed: per sending lab (trimmed, lower-cased) and UTC
+    day of arrival, distinct arrivals, those with a null or a NaN feature, and the
+    share that scoring has to quarantine.  One aggregation after de-duplication."""
+    null_feature = checks.has_null_feature()
+    nan_feature = checks.has_nan_feature()
+    return (
+        distinct_arrivals(load_table(spark, tables_dir, "arrivals"))
+        .select(
+            F.lower(F.trim("lab_name")).alias("lab"),
+            utc_date(F.col("arrived_at")).alias("day"),
+            null_feature.alias("has_null"),
+            nan_feature.alias("has_nan"),
+        )
+        .groupBy("lab", "day")
+        .agg(
+            F.count(F.lit(1)).alias("arrivals"),
+            F.sum(F.col("has_null").cast("long")).alias("null_feature"),
+            F.sum(F.col("has_nan").cast("long")).alias("nan_feature"),
+            F.sum((F.col("has_null") | F.col("has_nan")).cast("long")).alias("quarantined"),
+        )
+        .withColumn("share", F.col("quarantined") / F.col("arrivals"))
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statement stating what ``late_arrivals`` returns; the tests compare them.
 
@@ -187,3 +213,17 @@ SELECT m.month, m.grade, m.arrivals,
        m.arrivals / sum(m.arrivals) OVER (PARTITION BY m.month) - coalesce(t.train_share, 0) AS share_diff
 FROM m LEFT JOIN t ON m.grade = t.grade
 """
+
+_ANY_NULL = " OR ".join(f"{f} IS NULL" for f in FEATURES)
+_ANY_NAN = " OR ".join(f"coalesce(isnan({f}), false)" for f in FEATURES)
+
+ARRIVAL_QUARANTINE_SUMMARY_SQL = f"""
+SELECT lower(trim(lab_name)) AS lab, CAST(timezone('UTC', arrived_at) AS DATE) AS day,
+       count(*) AS arrivals,
+       count(*) FILTER (WHERE {_ANY_NULL}) AS null_feature,
+       count(*) FILTER (WHERE {_ANY_NAN}) AS nan_feature,
+       count(*) FILTER (WHERE ({_ANY_NULL}) OR ({_ANY_NAN})) AS quarantined,
+       (count(*) FILTER (WHERE ({_ANY_NULL}) OR ({_ANY_NAN})))::DOUBLE / count(*) AS share
+FROM (SELECT DISTINCT * FROM arrivals)
+GROUP BY 1, 2
+"""

@@ -42,6 +42,7 @@ CASES = [
     (training.penalty_screen, training.PENALTY_SCREEN_SQL),
     (arrivals.late_arrivals, arrivals.LATE_ARRIVALS_SQL),
     (arrivals.grade_share_drift, arrivals.GRADE_SHARE_DRIFT_SQL),
+    (arrivals.arrival_quarantine_summary, arrivals.ARRIVAL_QUARANTINE_SUMMARY_SQL),
     (uploads.detect_dialect, uploads.DETECT_DIALECT_SQL),
     (uploads.bad_lines, uploads.BAD_LINES_SQL),
     (uploads.infer_file_schema, uploads.INFER_FILE_SCHEMA_SQL),
