@@ -9,6 +9,8 @@ when the largest grade is 1 and a multinomial one otherwise.
 from __future__ import annotations
 
 import logging
+
+import numpy as np
 from typing import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -107,10 +109,15 @@ def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, featu
     """One row per class index and term (feature name or ``intercept``) with its value.
 
     The model's parameters are already on the driver, so this table is small by
-    construction: (classes) x (features + 1) rows.
+    construction: (classes) x (features + 1) rows.  A binomial model (grades 0 and 1)
+    is written in the same shape, with class 0 as the zero reference class and class 1
+    holding the fitted weights, which gives the same probabilities.
     """
     weights = model.coefficientMatrix.toArray()
     intercepts = model.interceptVector.toArray()
+    if model.numClasses == 2 and weights.shape[0] == 1:
+        weights = np.vstack([np.zeros_like(weights), weights])
+        intercepts = np.concatenate([[0.0], intercepts])
     rows = []
     for k in range(weights.shape[0]):
         for j, name in enumerate(features):
@@ -125,11 +132,21 @@ def score(model, df: DataFrame) -> DataFrame:
 
 
 def score_arrays(model, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Score and return ``keep`` plus margins, probability (as arrays) and prediction."""
+    """Score and return ``keep`` plus margins, probability (as arrays) and prediction.
+
+    Margins are W_k . x + b_k per class, matching ``coefficient_table``; for a binomial
+    model that is 0 for class 0 and the fitted margin for class 1.
+    """
+    lr = model if isinstance(model, LogisticRegressionModel) else classifier_of(model)
+    raw = vector_to_array("rawPrediction")
+    if lr.numClasses == 2 and lr.coefficientMatrix.numRows == 1:
+        margins = F.array(F.lit(0.0), raw[1])
+    else:
+        margins = raw
     scored = model.transform(df)
     return scored.select(
         *keep,
-        vector_to_array("rawPrediction").alias("margins"),
+        margins.alias("margins"),
         vector_to_array("probability").alias("probability"),
         "prediction",
     )

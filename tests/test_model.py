@@ -141,3 +141,29 @@ def test_whole_tables_with_missing_features_fail_to_assemble_or_score(spark):
     hold = spark.read.parquet(os.path.join(folder, "holdout_samples.parquet"))
     with pytest.raises(Exception, match="(?i)null|nan"):
         pipeline.transform(hold).write.format("noop").mode("overwrite").save()
+
+
+def test_binomial_coefficients_have_a_row_per_class(spark):
+    rows = [(float(i % 7), float(i % 2)) for i in range(60)]
+    df = spark.createDataFrame(rows, "x double, label double")
+    vectors = VectorAssembler(inputCols=["x"], outputCol="features").transform(df)
+    model = M.fit_classifier(vectors, reg_param=0.0)
+    table = {(r.class_index, r.term): r.value for r in M.coefficient_table(spark, model, ["x"]).collect()}
+    assert set(table) == {(0, "x"), (0, "intercept"), (1, "x"), (1, "intercept")}
+    assert table[(0, "x")] == 0.0 and table[(1, "x")] == pytest.approx(model.coefficients[0])
+
+
+def test_margins_match_coefficients_and_probabilities(spark):
+    import numpy as np
+
+    rows = [(float(i % 7), float(i % 3)) for i in range(90)]
+    df = spark.createDataFrame(rows, "x double, label double")
+    vectors = VectorAssembler(inputCols=["x"], outputCol="features").transform(df)
+    model = M.fit_classifier(vectors, reg_param=0.0)
+    table = {(r.class_index, r.term): r.value for r in M.coefficient_table(spark, model, ["x"]).collect()}
+    for r in M.score_arrays(model, vectors.withColumn("x0", F.col("x")), keep=["x0"]).collect():
+        expected = [table[(k, "x")] * r.x0 + table[(k, "intercept")] for k in range(3)]
+        assert r.margins == pytest.approx(expected, abs=1e-9)
+        e = np.exp(np.array(r.margins) - max(r.margins))
+        assert r.probability == pytest.approx(list(e / e.sum()), abs=1e-9)
+        assert r.prediction == float(np.argmax(r.probability))
