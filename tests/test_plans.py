@@ -130,3 +130,15 @@ def test_default_fit_beats_intercepts_alone(spark):
     rows += [(k, "intercept", None if np.isinf(logs[k]) else float(logs[k])) for k in range(classes)]
     baseline = pd.DataFrame(rows, columns=["class_index", "term", "value"])
     assert _objective(default, x, y) <= _objective(baseline, x, y) + 1e-9
+
+
+def test_no_python_evaluation_in_report_plans(spark):
+    from tests.test_reference_sql import CASES
+
+    folder = tables_dir("sf0.001")
+    for report, _ in CASES:
+        if report.__module__.endswith("streaming.tables"):
+            continue  # streams run to completion before returning their table
+        plan = report(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert python_node not in plan, (report.__name__, python_node)
