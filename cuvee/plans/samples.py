@@ -144,6 +144,9 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     train_ids = train.select(*key, "sample_id").distinct()
     per_vector = train_ids.groupBy(*key).agg(F.count(F.lit(1)).alias("train_matches"))
     hold_vectors = hold.select("sample_id", *key).distinct()
+    # Vectors per sample are counted with an aggregation (combined map-side) and joined
+    # back, rather than with a window, so a sample seen with very many vectors is never
+    # sorted within one task.
     vectors_per_sample = hold_vectors.groupBy("sample_id").agg(F.count(F.lit(1)).alias("_vectors"))
     tagged = hold_vectors.join(vectors_per_sample, "sample_id")
     single = (
