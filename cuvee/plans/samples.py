@@ -133,37 +133,48 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out samples whose eleven measurements equal those of some training sample,
     with the number of distinct training samples matched.
 
-    Training samples are first reduced to a count per distinct measurement vector, so a
-    vector shared by very many samples is one row, not a fan-out of pairs.  Held-out
-    samples seen with a single vector (the normal case) take that count directly; only
-    a sample seen with several vectors unions its matches by id.
+    Training samples are reduced to a count per distinct measurement vector, so a
+    vector shared by very many samples is one row, not a fan-out of pairs.  A held-out
+    sample's matches are the sum of those counts over its distinct vectors.  That sum
+    counts a training sample twice only when both samples were seen with several
+    vectors and share more than one of them; only such doubly-reloaded samples are
+    paired, to subtract the overlap.
     """
     key = list(FEATURES)
     train = split_valid(load_table(spark, tables_dir, "train_samples"), label=None)[0]
     hold = split_valid(load_table(spark, tables_dir, "holdout_samples"), label=None)[0]
-    train_ids = train.select(*key, "sample_id").distinct()
-    per_vector = train_ids.groupBy(*key).agg(F.count(F.lit(1)).alias("train_matches"))
-    hold_vectors = hold.select("sample_id", *key).distinct()
-    # Vectors per sample are counted with an aggregation (combined map-side) and joined
-    # back, rather than with a window, so a sample seen with very many vectors is never
-    # sorted within one task.
-    vectors_per_sample = hold_vectors.groupBy("sample_id").agg(F.count(F.lit(1)).alias("_vectors"))
-    tagged = hold_vectors.join(vectors_per_sample, "sample_id")
-    single = (
-        tagged.where(F.col("_vectors") == 1)
-        .join(per_vector, key)
-        .select("sample_id", "train_matches")
+
+    def with_vector_count(df: DataFrame) -> DataFrame:
+        # Vectors per sample are counted with an aggregation (combined map-side) and
+        # joined back, rather than with a window, so a sample seen with very many
+        # vectors is never sorted within one task.
+        vectors = df.select("sample_id", *key).distinct()
+        counts = vectors.groupBy("sample_id").agg(F.count(F.lit(1)).alias("_vectors"))
+        return vectors.join(counts, "sample_id")
+
+    train_vectors = with_vector_count(train)
+    hold_vectors = with_vector_count(hold)
+    per_vector = train_vectors.groupBy(*key).agg(F.count(F.lit(1)).alias("_matches"))
+    summed = (
+        hold_vectors.join(per_vector, key)
+        .groupBy("sample_id")
+        .agg(F.sum("_matches").alias("_summed"))
     )
-    several = (
-        tagged.where(F.col("_vectors") > 1)
-        .select("sample_id", *key)
-        .join(train_ids.withColumnRenamed("sample_id", "_train_id"), key)
-        .select("sample_id", "_train_id")
-        .distinct()
+    shared = (
+        hold_vectors.where(F.col("_vectors") > 1).select("sample_id", *key)
+        .join(
+            train_vectors.where(F.col("_vectors") > 1).select(F.col("sample_id").alias("_train_id"), *key),
+            key,
+        )
+        .groupBy("sample_id", "_train_id")
+        .agg(F.count(F.lit(1)).alias("_shared"))
         .groupBy("sample_id")
-        .agg(F.count(F.lit(1)).alias("train_matches"))
+        .agg(F.sum(F.col("_shared") - 1).alias("_overcount"))
+    )
+    return summed.join(shared, "sample_id", "left").select(
+        "sample_id",
+        (F.col("_summed") - F.coalesce(F.col("_overcount"), F.lit(0))).cast("long").alias("train_matches"),
     )
-    return single.unionByName(several)
 
 
 def producer_samples_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

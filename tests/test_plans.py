@@ -23,9 +23,11 @@ def test_split_leakage_matches_brute_force(spark, scratch):
     # Made-up samples: shared vectors, a held-out sample seen with two vectors,
     # a training sample loaded twice, and rows that must never match.
     train = [(1, *_vec(1.0)), (2, *_vec(1.0)), (2, *_vec(1.0)), (3, *_vec(2.0)), (4, *_vec(3.0)),
-             (5, *_vec(float("nan"))), (6, *([None] + _vec(0)[1:]))]
+             (5, *_vec(float("nan"))), (6, *([None] + _vec(0)[1:])),
+             (7, *_vec(2.0)), (7, *_vec(3.0)), (7, *_vec(4.0)), (8, *_vec(4.0)), (8, *_vec(5.0))]
     hold = [(10, *_vec(1.0)), (11, *_vec(2.0)), (11, *_vec(3.0)), (12, *_vec(9.0)),
-            (13, *_vec(float("nan"))), (14, *([None] + _vec(0)[1:])), (15, *_vec(3.0)), (15, *_vec(3.0))]
+            (13, *_vec(float("nan"))), (14, *([None] + _vec(0)[1:])), (15, *_vec(3.0)), (15, *_vec(3.0)),
+            (16, *_vec(4.0)), (16, *_vec(5.0)), (16, *_vec(2.0))]
     spark.createDataFrame(train, SAMPLE_DDL).write.parquet(os.path.join(scratch, "train_samples.parquet"))
     spark.createDataFrame(hold, SAMPLE_DDL).write.parquet(os.path.join(scratch, "holdout_samples.parquet"))
     got = {r.sample_id: r.train_matches for r in samples.split_leakage(spark, scratch).collect()}
@@ -38,7 +40,7 @@ def test_split_leakage_matches_brute_force(spark, scratch):
         for t in train:
             if ok(h[1:]) and ok(t[1:]) and h[1:] == t[1:]:
                 expected.setdefault(h[0], set()).add(t[0])
-    assert got == {k: len(v) for k, v in expected.items()} == {10: 2, 11: 2, 15: 1}
+    assert got == {k: len(v) for k, v in expected.items()} == {10: 2, 11: 3, 15: 2, 16: 3}
 
 
 def test_feature_quantiles_within_rank_error(spark):
