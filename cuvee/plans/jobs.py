@@ -8,6 +8,7 @@ a tables folder and write their results below the session's shared directory.
 from __future__ import annotations
 
 import hashlib
+import threading
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,7 @@ def train_then_evaluate(
 
 
 _SHARED_MODELS: dict[str, str] = {}
+_SHARED_LOCK = threading.Lock()
 
 
 def shared_model_path(spark: SparkSession, tables_dir: str) -> str:
@@ -109,15 +111,17 @@ def shared_model_path(spark: SparkSession, tables_dir: str) -> str:
     """
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     path = workspace.stable_path(spark, f"models/quality-{key}")
-    if path in _SHARED_MODELS:
-        return _SHARED_MODELS[path]
-    chosen = path
-    if not (M.path_exists(spark, f"{path}/metadata") and M.path_exists(spark, f"{path}/stages")):
-        if M.path_exists(spark, path):
-            chosen = workspace.fresh_path(spark, f"models/quality-{key}")
-        train(load_table(spark, tables_dir, "train_samples"), chosen).collect()
-    _SHARED_MODELS[path] = chosen
-    return chosen
+    # Jobs submitted from several threads share one fit.
+    with _SHARED_LOCK:
+        if path in _SHARED_MODELS:
+            return _SHARED_MODELS[path]
+        chosen = path
+        if not (M.path_exists(spark, f"{path}/metadata") and M.path_exists(spark, f"{path}/stages")):
+            if M.path_exists(spark, path):
+                chosen = workspace.fresh_path(spark, f"models/quality-{key}")
+            train(load_table(spark, tables_dir, "train_samples"), chosen).collect()
+        _SHARED_MODELS[path] = chosen
+        return chosen
 
 
 def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
