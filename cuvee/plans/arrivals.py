@@ -43,12 +43,14 @@ def score_distinct_arrivals(pipeline, arrivals: DataFrame, quarantine_path: str
     """Predictions for each distinct arrival with complete features.
 
     Arrivals with a null or NaN feature are quarantined (written to ``quarantine_path``
-    when given) and get no prediction.
+    when given) and get no prediction.  Copies of a message are identical, so rows are
+    split by validity first and each side is de-duplicated on its own: the two outputs
+    shuffle disjoint rows instead of de-duplicating the whole feed twice.
     """
-    valid, quarantined = split_valid(distinct_arrivals(arrivals), label=None)
+    valid, quarantined = split_valid(arrivals, label=None)
     if quarantine_path is not None:
-        quarantined.write.parquet(quarantine_path)
-    return pipeline.transform(valid).select(
+        distinct_arrivals(quarantined).write.parquet(quarantine_path)
+    return pipeline.transform(distinct_arrivals(valid)).select(
         "arrival_id", "prediction", vector_to_array("probability").alias("probability")
     )
 
