@@ -17,6 +17,7 @@ from cuvee.operators.prepare import (
     select_features as pick_features,
     split_valid,
 )
+from cuvee.plans.arrivals import distinct_arrivals
 from cuvee.sources.tables import load_table, write_table
 
 
@@ -101,11 +102,6 @@ def feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.quantiles(load_table(spark, tables_dir, "train_samples"))
 
 
-def distinct_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Arrivals with re-delivered messages counted once (copies share ``arrival_id``)."""
-    return load_table(spark, tables_dir, "arrivals").dropDuplicates(["arrival_id"])
-
-
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and sd of each feature in held-out samples and in arrivals against training,
     with the standardised mean shift."""
@@ -114,7 +110,10 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     others = (
         profile.moments(load_table(spark, tables_dir, "holdout_samples")).withColumn("compared", F.lit("holdout"))
-        .unionByName(profile.moments(distinct_arrivals(spark, tables_dir)).withColumn("compared", F.lit("arrivals")))
+        .unionByName(
+            profile.moments(distinct_arrivals(load_table(spark, tables_dir, "arrivals")))
+            .withColumn("compared", F.lit("arrivals"))
+        )
         .select("compared", "feature", F.col("mean").alias("other_mean"), F.col("sd").alias("other_sd"))
     )
     pooled = F.sqrt((F.col("train_sd") ** 2 + F.col("other_sd") ** 2) / 2)
