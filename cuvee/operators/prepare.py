@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cuvee.columns import EXCLUDED_GRADE, FEATURES, LABEL, SAMPLE_ID_COLUMNS
 from cuvee.functions import checks
@@ -32,10 +33,17 @@ def clean_column_names(df: DataFrame) -> DataFrame:
 
 
 def exclude_label(df: DataFrame, label: str = LABEL, value: float | None = EXCLUDED_GRADE) -> DataFrame:
-    """Drop rows of one grade and rows with no grade (``value=None`` drops only the latter)."""
+    """Drop rows of one grade and rows with no grade (``value=None`` drops only the latter).
+
+    A grade read as text (a file whose grade column holds words) is compared as a
+    number; text that is not a number counts as no grade and is dropped too.
+    """
+    grade = F.col(label)
+    if isinstance(df.schema[label].dataType, T.StringType):
+        grade = grade.try_cast("double")
     if value is None:
-        return df.where(F.col(label).isNotNull())
-    return df.where(F.col(label).isNotNull() & (F.col(label) != F.lit(value)))
+        return df.where(grade.isNotNull())
+    return df.where(grade.isNotNull() & (grade != F.lit(value)))
 
 
 def feature_columns(df: DataFrame, label: str = LABEL, ignore: Iterable[str] = ()) -> list[str]:

@@ -72,3 +72,8 @@ def test_split_valid_lists_every_reason(spark):
     assert valid.count() == 1
     reasons = sorted(tuple(r.reasons) for r in bad.collect())
     assert reasons == [("negative_label",), ("null_feature",), ("null_feature", "nan_feature", "null_label")]
+
+
+def test_exclude_label_on_text_grades_drops_words(spark):
+    df = spark.createDataFrame([(1, "5"), (2, "3"), (3, "six"), (4, None), (5, " 7")], "id int, quality string")
+    assert sorted(r.id for r in prepare.exclude_label(df).collect()) == [1, 5]
