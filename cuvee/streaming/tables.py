@@ -104,7 +104,7 @@ FROM a GROUP BY 1"""
 
 STREAM_LAB_THROUGHPUT_SQL = """
 SELECT lower(trim(lab_name)) AS lab,
-       make_timestamp(CAST(floor(epoch_us(arrived_at) / 3600000000) * 3600000000 AS BIGINT)) AS window_start,
+       to_timestamp(CAST(floor(epoch_us(arrived_at) / 3600000000) * 3600 AS DOUBLE)) AS window_start,
        count(DISTINCT arrival_id) AS arrivals
 FROM arrivals GROUP BY 1, 2
 """

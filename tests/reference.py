@@ -11,13 +11,34 @@ import duckdb
 TABLES = ("producers", "train_samples", "holdout_samples", "raw_lines", "arrivals", "past_scores")
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+# Spark column types and the DuckDB types the statements must produce for them.
+SPARK_TO_DUCKDB = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "string": "VARCHAR",
+    "date": "DATE",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "boolean": "BOOLEAN",
+    "array<double>": "DOUBLE[]",
+}
+
+
+def duckdb_types(tables_dir: str, sql: str) -> list[str]:
+    return [str(t) for t in _connect(tables_dir).sql(sql).types]
+
+
+def _connect(tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
+    return con
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = _connect(tables_dir).sql(sql)
     return list(rel.columns), rel.fetchall()
 
 
@@ -68,6 +89,8 @@ def assert_same(df, tables_dir: str, sql: str, tol: float = 1e-9) -> None:
     cols, rows = duckdb_rows(tables_dir, sql)
     rows = [tuple(_norm(v) for v in r) for r in rows]
     assert [c.lower() for c in spark_cols] == [c.lower() for c in cols], (spark_cols, cols)
+    spark_types = [SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in df.schema.fields]
+    assert spark_types == duckdb_types(tables_dir, sql), (spark_types, duckdb_types(tables_dir, sql))
     assert len(spark_rows) == len(rows), (len(spark_rows), len(rows))
     a = sorted(spark_rows, key=lambda r: _key(_round_row(r)))
     b = sorted(rows, key=lambda r: _key(_round_row(r)))
