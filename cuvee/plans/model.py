@@ -154,15 +154,13 @@ def score_arrays(model, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def save_model(model, path: str, overwrite: bool = False) -> None:
     """Persist a fitted model; an existing path is an error unless ``overwrite``."""
+    spark = SparkSession.getActiveSession()
+    if not overwrite and spark is not None and path_exists(spark, path):
+        raise ModelPathError(f"model path {path} already exists; pass overwrite=True to replace it")
     writer = model.write()
     if overwrite:
         writer = writer.overwrite()
-    try:
-        writer.save(path)
-    except Exception as exc:  # Spark raises a Py4J-wrapped IOException for an existing path
-        if not overwrite and "already exists" in str(exc):
-            raise ModelPathError(f"model path {path} already exists; pass overwrite=True to replace it") from exc
-        raise
+    writer.save(path)
 
 
 def load_pipeline(path: str) -> PipelineModel:
