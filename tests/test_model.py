@@ -167,3 +167,16 @@ def test_margins_match_coefficients_and_probabilities(spark):
         e = np.exp(np.array(r.margins) - max(r.margins))
         assert r.probability == pytest.approx(list(e / e.sum()), abs=1e-9)
         assert r.prediction == float(np.argmax(r.probability))
+
+
+def test_metrics_report_equals_train_and_evaluate(spark):
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.001")
+    report = {r.split: r for r in jobs.metrics_report(spark, folder).collect()}
+    both = {r.split: r for r in jobs.train_and_evaluate(spark, folder).collect()}
+    assert set(report) == set(both) == {"train", "holdout"}
+    for split in report:
+        assert report[split].rows == both[split].rows
+        assert report[split].f1 == pytest.approx(both[split].f1, abs=1e-9)
+        assert report[split].accuracy == pytest.approx(both[split].accuracy, abs=1e-9)
