@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuvee import workspace
 from cuvee.columns import ELASTIC_NET, FEATURES, LABEL, MAX_ITER, REG_PARAM, TOLERANCE
 from cuvee.operators.prepare import assembler
 
@@ -177,8 +178,5 @@ def load_pipeline(path: str) -> PipelineModel:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether a path exists; see ``cuvee.workspace.path_exists``."""
+    return workspace.path_exists(spark, path)

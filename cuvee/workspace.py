@@ -40,3 +40,14 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def stable_path(spark: SparkSession, name: str) -> str:
     """A path below the shared directory that is the same for every call with ``name``."""
     return f"{shared_dir(spark)}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it (local, HDFS, object store).
+
+    Asks the Hadoop file system of the path, which answers from a listing without
+    starting a Spark job.
+    """
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath))
