@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cuvee import workspace
 from cuvee.columns import EXCLUDED_GRADE, FEATURES, LABEL
 from cuvee.operators import metrics
-from cuvee.operators.prepare import exclude_label, split_valid
+from cuvee.operators.prepare import exclude_label, feature_columns, split_valid
 from cuvee.plans import model as M
 from cuvee.sources.tables import load_table, write_table
 
@@ -27,20 +27,24 @@ METRIC_COLUMNS = ("split", "rows", "f1", "accuracy")
 def train(
     samples: DataFrame,
     model_path: str,
-    features: Sequence[str] = FEATURES,
+    features: Sequence[str] | None = FEATURES,
     label: str = LABEL,
     overwrite: bool = False,
     quarantine_path: str | None = None,
+    ignore: Sequence[str] = (),
     **fit_params,
 ) -> DataFrame:
     """Fit the pipeline on the valid rows of ``samples``, save it, and return the
     training metrics row ``(split 'train', rows, f1, accuracy)``.
 
+    ``features=None`` uses every column but the label and ``ignore``, in table order.
     Rows with a null or NaN feature or a null or negative grade are quarantined, not
     fitted; with ``quarantine_path`` they are written there with their reasons.  An
     existing ``model_path`` stops the job before fitting unless ``overwrite``.
     """
     spark = samples.sparkSession
+    if features is None:
+        features = feature_columns(samples, label, ignore)
     if not overwrite and M.path_exists(spark, model_path):
         raise M.ModelPathError(f"model path {model_path} already exists; pass overwrite=True to replace it")
     valid, quarantined = split_valid(samples, features, label)

@@ -15,6 +15,7 @@ from typing import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +80,20 @@ def fit_pipeline(
     reg_param: float = REG_PARAM,
     elastic_net: float = ELASTIC_NET,
     tol: float = TOLERANCE,
+    scale: bool = False,
 ) -> PipelineModel:
-    """Fit assembler + classifier on raw valid rows; the grade column becomes ``label``."""
-    pipeline = Pipeline(stages=[assembler(features), classifier(max_iter, reg_param, elastic_net, tol)])
-    model = pipeline.fit(with_label(rows, label))
+    """Fit assembler (+ optional scaler) + classifier on raw valid rows; the grade
+    column becomes ``label``.
+
+    With ``scale`` a ``StandardScaler`` stage divides each feature by its standard
+    deviation before the classifier; the fitted model is the same up to rounding,
+    since the classifier standardises internally, but the scaled vectors are kept.
+    """
+    stages = [assembler(features, "raw_features" if scale else "features")]
+    if scale:
+        stages.append(StandardScaler(inputCol="raw_features", outputCol="features", withStd=True, withMean=False))
+    stages.append(classifier(max_iter, reg_param, elastic_net, tol))
+    model = Pipeline(stages=stages).fit(with_label(rows, label))
     warn_if_all_zero(classifier_of(model))
     return model
 

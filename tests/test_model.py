@@ -180,3 +180,20 @@ def test_metrics_report_equals_train_and_evaluate(spark):
         assert report[split].rows == both[split].rows
         assert report[split].f1 == pytest.approx(both[split].f1, abs=1e-9)
         assert report[split].accuracy == pytest.approx(both[split].accuracy, abs=1e-9)
+
+
+def test_scaled_pipeline_and_inferred_feature_columns(spark, scratch):
+    samples = _samples(spark).drop("sample_id")
+    valid = samples.where("quality >= 0").dropna()
+    for f in FEATURES:
+        valid = valid.where(~F.isnan(f))
+    plain = M.fit_pipeline(valid, reg_param=0.01, max_iter=50)
+    scaled = M.fit_pipeline(valid, reg_param=0.01, max_iter=50, scale=True)
+    assert len(scaled.stages) == 3
+    a = plain.transform(valid).select("prediction").collect()
+    b = scaled.transform(valid).select("prediction").collect()
+    agree = sum(1 for x, y in zip(a, b) if x.prediction == y.prediction) / len(a)
+    assert agree > 0.98
+    row = jobs.train(samples, f"{scratch}/m", features=None, reg_param=0.01).collect()[0]
+    assert row.rows == valid.count()
+    assert M.classifier_of(M.load_pipeline(f"{scratch}/m")).numFeatures == len(FEATURES)
