@@ -22,6 +22,7 @@ from cuvee.plans import model as M
 from cuvee.sources.tables import load_table, write_table
 
 METRIC_COLUMNS = ("split", "rows", "f1", "accuracy")
+METRICS_SCHEMA = "split string, rows bigint, f1 double, accuracy double"
 
 
 def train(
@@ -50,10 +51,17 @@ def train(
     valid, quarantined = split_valid(samples, features, label)
     if quarantine_path is not None:
         quarantined.write.parquet(quarantine_path)
-    pipeline = M.fit_pipeline(valid, features, label, **fit_params)
-    M.save_model(pipeline, model_path, overwrite=overwrite)
-    scored = pipeline.transform(valid)
-    return metrics.metrics_report({"train": scored}, label=label)
+    # The fit and the training metrics read the same assembled vectors: the fit keeps
+    # them, the metrics row is computed from them, and only then are they released.
+    # The classifier's predictions on them are exactly the saved pipeline's.
+    pipeline, vectors = M.fit_with_vectors(valid, features, label, **fit_params)
+    try:
+        M.save_model(pipeline, model_path, overwrite=overwrite)
+        scored = M.classifier_of(pipeline).transform(vectors)
+        report = metrics.metrics_report({"train": scored}, label="label").collect()
+    finally:
+        vectors.unpersist()
+    return spark.createDataFrame(report, METRICS_SCHEMA)
 
 
 def evaluate_holdout(
@@ -90,12 +98,10 @@ def train_then_evaluate(
 ) -> DataFrame:
     """Train and save, then evaluate the artifact reloaded from ``model_path``.
 
-    The training metrics are computed (an action) before evaluation starts, so a
-    failed training stops the job before anything is scored.
+    Training computes its metrics row before returning, so a failed training stops
+    the job before anything is scored.
     """
-    spark = training.sparkSession
-    train_rows = train(training, model_path, overwrite=overwrite, **fit_params).collect()
-    train_part = spark.createDataFrame(train_rows, "split string, rows bigint, f1 double, accuracy double")
+    train_part = train(training, model_path, overwrite=overwrite, **fit_params)
     return train_part.unionByName(evaluate_holdout(holdout, model_path, exclude=exclude))
 
 

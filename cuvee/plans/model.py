@@ -13,7 +13,8 @@ import logging
 import numpy as np
 from typing import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
@@ -89,15 +90,43 @@ def fit_pipeline(
     deviation before the classifier; the fitted model is the same up to rounding,
     since the classifier standardises internally, but the scaled vectors are kept.
     """
-    stages = [assembler(features, "raw_features" if scale else "features")]
-    if scale:
-        stages.append(StandardScaler(inputCol="raw_features", outputCol="features", withStd=True, withMean=False))
-    stages.append(classifier(max_iter, reg_param, elastic_net, tol))
-    model = Pipeline(stages=stages).fit(with_label(rows, label))
-    warn_if_all_zero(classifier_of(model))
+    model, vectors = fit_with_vectors(rows, features, label, max_iter, reg_param, elastic_net, tol, scale)
+    vectors.unpersist()
     return model
 
 
+def fit_with_vectors(
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
+    max_iter: int = MAX_ITER,
+    reg_param: float = REG_PARAM,
+    elastic_net: float = ELASTIC_NET,
+    tol: float = TOLERANCE,
+    scale: bool = False,
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit the pipeline and also return the persisted ``(features, label)`` vectors it
+    was fitted on, for a caller that scores the same rows next; unpersist them after.
+
+    The optimizer passes over its input once per iteration, so the vectors are kept
+    (spilling to disk when large) rather than rebuilt from the table on every pass.
+    """
+    assemble = assembler(features, "raw_features" if scale else "features")
+    vectors = with_label(assemble.transform(rows), label).select(
+        "raw_features" if scale else "features", "label"
+    )
+    stages = [assemble]
+    if scale:
+        scaler = StandardScaler(inputCol="raw_features", outputCol="features", withStd=True, withMean=False)
+        scaler_model = scaler.fit(vectors)
+        vectors = scaler_model.transform(vectors).select("features", "label")
+        stages.append(scaler_model)
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    lr = classifier(max_iter, reg_param, elastic_net, tol).fit(vectors)
+    warn_if_all_zero(lr)
+    return PipelineModel(stages=[*stages, lr]), vectors
+
+
 def classifier_of(pipeline: PipelineModel) -> LogisticRegressionModel:
     for stage in reversed(pipeline.stages):
         if isinstance(stage, LogisticRegressionModel):
