@@ -122,7 +122,11 @@ def fit_with_vectors(
         vectors = scaler_model.transform(vectors).select("features", "label")
         stages.append(scaler_model)
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    lr = classifier(max_iter, reg_param, elastic_net, tol).fit(vectors)
+    try:
+        lr = classifier(max_iter, reg_param, elastic_net, tol).fit(vectors)
+    except Exception:
+        vectors.unpersist()
+        raise
     warn_if_all_zero(lr)
     return PipelineModel(stages=[*stages, lr]), vectors
 
