@@ -199,8 +199,9 @@ def score_arrays(model, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def save_model(model, path: str, overwrite: bool = False) -> None:
     """Persist a fitted model; an existing path is an error unless ``overwrite``."""
-    spark = SparkSession.getActiveSession()
-    if not overwrite and spark is not None and path_exists(spark, path):
+    # A fitted model implies a running session; this finds it from any thread.
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    if not overwrite and path_exists(spark, path):
         raise ModelPathError(f"model path {path} already exists; pass overwrite=True to replace it")
     writer = model.write()
     if overwrite:
