@@ -21,7 +21,6 @@ from cuvee.operators.prepare import exclude_label, feature_columns, split_valid
 from cuvee.plans import model as M
 from cuvee.sources.tables import load_table, write_table
 
-METRIC_COLUMNS = ("split", "rows", "f1", "accuracy")
 METRICS_SCHEMA = "split string, rows bigint, f1 double, accuracy double"
 
 

@@ -3,8 +3,6 @@ import os
 
 import numpy as np
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from cuvee.columns import FEATURES
 from cuvee.plans import samples, stored_scores, training
