@@ -142,3 +142,11 @@ def test_no_python_evaluation_in_report_plans(spark):
         plan = report(spark, folder)._jdf.queryExecution().executedPlan().toString()
         for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert python_node not in plan, (report.__name__, python_node)
+
+
+def test_command_line_lists_every_job():
+    from cuvee.__main__ import available_jobs
+
+    jobs_by_name = available_jobs()
+    assert {"train_and_evaluate", "evaluate", "stream_daily_metrics", "bad_lines"} <= set(jobs_by_name)
+    assert "shared_model_path" not in jobs_by_name and "table_stream" not in jobs_by_name
