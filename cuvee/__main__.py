@@ -1,6 +1,6 @@
 """Run one job or report from the command line, e.g. under ``spark-submit``::
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/cuvee \\
+    spark-submit --py-files cuvee.zip --conf spark.checkpoint.dir=hdfs:///shared/cuvee \\
         cuvee/__main__.py train_and_evaluate hdfs:///tables --output hdfs:///results/run1
 
 The job's result is written as Parquet to ``--output`` when given, otherwise shown.
