@@ -57,3 +57,15 @@ def test_holdout_by_producer_adds_up_to_holdout_job(spark):
     assert per_producer.rows.sum() == total.rows
     weighted = (per_producer.accuracy * per_producer.rows).sum() / per_producer.rows.sum()
     assert weighted == pytest.approx(total.accuracy)
+
+
+def test_stream_scoring_equals_batch_scoring(spark):
+    from cuvee.streaming import tables as streams
+
+    folder = tables_dir("sf0.001")
+    batch = {r.arrival_id: (r.prediction, r.probability) for r in arrivals.score_arrivals(spark, folder).collect()}
+    stream = {r.arrival_id: (r.prediction, r.probability) for r in streams.stream_score_arrivals(spark, folder).collect()}
+    assert batch.keys() == stream.keys()
+    for k, (p, probs) in batch.items():
+        assert stream[k][0] == p
+        assert stream[k][1] == pytest.approx(probs, abs=1e-12)
