@@ -140,6 +140,26 @@ def evaluate_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def evaluate_by_lab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted F1 and accuracy per version and sending lab (trimmed, lower-cased) of
+    the scored arrival, to spot a lab whose measurements the models read badly.
+
+    Same plan as ``evaluate_by_producer``: graded scores are counted per (arrival,
+    version, grade, prediction) before they meet the distinct arrivals.
+    """
+    cells = (
+        _graded(spark, tables_dir)
+        .groupBy("arrival_id", VERSION, "label", "prediction")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    arrivals = (
+        load_table(spark, tables_dir, "arrivals")
+        .select("arrival_id", F.lower(F.trim("lab_name")).alias("lab"))
+        .dropDuplicates(["arrival_id"])
+    )
+    return metrics.evaluate(cells.join(arrivals, "arrival_id"), by=[VERSION, "lab"], weight="n")
+
+
 def exclusion_effect(spark: SparkSession, tables_dir: str, grade: float = EXCLUDED_GRADE) -> DataFrame:
     """Each version's metrics over all graded rows and without rows graded ``grade``.
 
@@ -339,3 +359,24 @@ MERGE_SCORES_SQL = _LATEST_SCORES + """
 SELECT arrival_id, model_version, score_id, scored_at, prediction, probability, label, graded_at
 FROM latest
 """
+
+EVALUATE_BY_LAB_SQL = """
+WITH a AS (SELECT DISTINCT arrival_id, lower(trim(lab_name)) AS lab FROM arrivals),
+cells AS (
+    SELECT s.model_version, a.lab, s.label, s.prediction, count(*) AS c
+    FROM past_scores s JOIN a ON s.arrival_id = a.arrival_id
+    WHERE s.label IS NOT NULL GROUP BY ALL
+), classes AS (
+    SELECT model_version, lab, k, sum(n)::DOUBLE AS n, sum(m)::DOUBLE AS m, sum(tp)::DOUBLE AS tp
+    FROM (
+        SELECT model_version, lab, label AS k, c AS n, 0 AS m,
+               CASE WHEN label = prediction THEN c ELSE 0 END AS tp FROM cells
+        UNION ALL
+        SELECT model_version, lab, prediction AS k, 0, c, 0 FROM cells
+    ) GROUP BY ALL
+)
+SELECT model_version, lab, CAST(sum(n) AS BIGINT) AS rows,
+       sum(CASE WHEN n > 0 THEN 2 * tp * n / (n + m) ELSE 0 END) / sum(n) AS f1,
+       sum(tp) / sum(n) AS accuracy
+FROM classes GROUP BY model_version, lab
+"""

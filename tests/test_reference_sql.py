@@ -22,6 +22,7 @@ CASES = [
     (stored_scores.confusion_matrix, stored_scores.CONFUSION_MATRIX_SQL),
     (stored_scores.per_class_metrics, stored_scores.PER_CLASS_METRICS_SQL),
     (stored_scores.evaluate_by_producer, stored_scores.EVALUATE_BY_PRODUCER_SQL),
+    (stored_scores.evaluate_by_lab, stored_scores.EVALUATE_BY_LAB_SQL),
     (stored_scores.evaluate_by_month, stored_scores.EVALUATE_BY_MONTH_SQL),
     (stored_scores.exclusion_effect, stored_scores.EXCLUSION_EFFECT_SQL),
     (stored_scores.merge_scores, stored_scores.MERGE_SCORES_SQL),
