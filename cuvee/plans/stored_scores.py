@@ -177,10 +177,21 @@ def exclusion_effect(spark: SparkSession, tables_dir: str, grade: float = EXCLUD
     return metrics.evaluate(rows, by=[VERSION, "excluded"])
 
 
+def merge_into(spark: SparkSession, current: str | None, batch: DataFrame, output: str) -> DataFrame:
+    """Merge a batch of score rows into the current-scores table stored at ``current``
+    (none yet when ``None``) and write the result as a new table at ``output``.
+
+    The stored table is only read, never replaced; the merged table is the new
+    current one.  Merging the same batch again gives an equal table.
+    """
+    existing = None if current is None else spark.read.parquet(current)
+    return write_table(S.merge_scores(existing, batch), output)
+
+
 def merge_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert all stored predictions into an empty current-scores table and write it."""
-    merged = S.merge_scores(None, load_table(spark, tables_dir, "past_scores"))
-    return write_table(merged, workspace.fresh_path(spark, "current_scores"))
+    batch = load_table(spark, tables_dir, "past_scores")
+    return merge_into(spark, None, batch, workspace.fresh_path(spark, "current_scores"))
 
 
 # ------------------------------------------------------------------ reference SQL

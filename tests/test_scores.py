@@ -70,3 +70,23 @@ def test_true_probability_edges(spark):
     df = spark.createDataFrame(rows, "probability array<double>, label double")
     got = [r.p for r in df.select(S.true_probability(F.col("probability"), F.col("label")).alias("p")).collect()]
     assert got == pytest.approx([0.8, 1e-15, 1e-15, 1e-15, 1e-15])
+
+
+def test_merging_the_same_batch_into_the_stored_table_changes_nothing(spark, scratch):
+    from cuvee.plans.stored_scores import merge_into
+
+    df = _scores(spark)
+    first = merge_into(spark, None, df, f"{scratch}/v1")
+    second = merge_into(spark, f"{scratch}/v1", df, f"{scratch}/v2")
+    a = sorted(tuple(r) for r in first.collect())
+    b = sorted(tuple(r) for r in second.collect())
+    assert a == b and len(a) == df.select("arrival_id", "model_version").distinct().count()
+
+
+def test_command_line_writes_a_job_result(spark, scratch):
+    from cuvee.__main__ import main
+    from tests.conftest import tables_dir
+
+    main(["evaluate", tables_dir("sf0.001"), "--output", f"{scratch}/evaluate"])
+    out = spark.read.parquet(f"{scratch}/evaluate")
+    assert out.columns == ["model_version", "rows", "f1", "accuracy"] and out.count() > 0
