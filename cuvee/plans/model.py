@@ -124,8 +124,10 @@ def fit_with_vectors(
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = classifier(max_iter, reg_param, elastic_net, tol).fit(vectors)
-    except Exception:
+    except Exception as exc:
         vectors.unpersist()
+        if "Nothing has been added" in str(exc):
+            raise ValueError("no valid training rows: every row was quarantined or the input is empty") from exc
         raise
     warn_if_all_zero(lr)
     return PipelineModel(stages=[*stages, lr]), vectors

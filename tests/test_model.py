@@ -197,3 +197,9 @@ def test_scaled_pipeline_and_inferred_feature_columns(spark, scratch):
     row = jobs.train(samples, f"{scratch}/m", features=None, reg_param=0.01).collect()[0]
     assert row.rows == valid.count()
     assert M.classifier_of(M.load_pipeline(f"{scratch}/m")).numFeatures == len(FEATURES)
+
+
+def test_training_without_valid_rows_fails_clearly(spark, scratch):
+    rows = _samples(spark).where("quality IS NULL OR quality < 0")
+    with pytest.raises(ValueError, match="no valid training rows"):
+        jobs.train(rows, f"{scratch}/m").collect()
