@@ -79,3 +79,20 @@ def test_generic_training_and_holdout_files(spark, scratch):
     df = read_holdout_csv(spark, hold)
     assert df.columns == ["x one", "x two", "quality"]
     assert sorted(tuple(r) for r in df.collect()) == [(1.5, 10, 5), (4.5, None, 6)]
+
+
+def test_wrong_delimiter_reads_one_text_column(spark, scratch):
+    path = _write(scratch, "w/x.csv", "a;b;quality\n1;2;5\n")
+    df = delimited.scan_csv(spark, path, schema=None)
+    assert [c for c in df.columns if c != "file_name"] == ["a;b;quality"]
+    assert dict(df.dtypes)["a;b;quality"] == "string"
+
+
+def test_text_feature_is_rejected_by_the_assembler(spark):
+    import pytest
+
+    from cuvee.operators.prepare import assemble_features
+
+    df = spark.createDataFrame([(1.0, "x")], "a double, b string")
+    with pytest.raises(Exception, match="(?i)string|unsupported|data type"):
+        assemble_features(df, ["a", "b"]).collect()
