@@ -150,3 +150,20 @@ def test_command_line_lists_every_job():
     jobs_by_name = available_jobs()
     assert {"train_and_evaluate", "evaluate", "stream_daily_metrics", "bad_lines"} <= set(jobs_by_name)
     assert "shared_model_path" not in jobs_by_name and "table_stream" not in jobs_by_name
+
+
+def test_quarantine_summary_counts_validate_samples(spark):
+    folder = tables_dir("odd")
+    summary = {(r.split, r.reason): r.rows for r in samples.quarantine_summary(spark, folder).collect()}
+    listed = samples.validate_samples(spark, folder).groupBy("split", "reason").count().collect()
+    assert summary == {(r.split, r.reason): r["count"] for r in listed}
+
+
+def test_distribution_shares_sum_to_one(spark):
+    folder = tables_dir("odd")
+    for df, key in [
+        (samples.class_distribution(spark, folder), "split"),
+        (stored_scores.prediction_distribution(spark, folder), "model_version"),
+    ]:
+        totals = df.groupBy(key).sum("share").collect()
+        assert all(abs(r["sum(share)"] - 1.0) <= 1e-12 for r in totals)
