@@ -42,26 +42,27 @@ def in_blocks(rows: DataFrame, key: str, item: str, block_rows: int) -> DataFram
     ).select("shard", F.col("dealt_to.a").alias("block_a"), F.col("dealt_to.b").alias("block_b"), F.col("dealt_to.side"), *rest)
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
-    """Tables of whole units with the units' starts, ends and first rows of side 1; single rows are left out."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup sorted batches into tables that hold all rows of each key, with the groups' edges."""
     held: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
-        keys = [held.column(c).to_numpy() for c in UNIT[:3]]
-        new = np.flatnonzero(np.logical_or.reduce([k[1:] != k[:-1] for k in keys])) + 1
+        values = [held.column(key).to_numpy() for key in keys]
+        new = np.flatnonzero(np.logical_or.reduce([v[1:] != v[:-1] for v in values])) + 1
         if len(new):
-            yield _spans(held.slice(0, int(new[-1])), np.concatenate([[0], new]))
+            yield held.slice(0, int(new[-1])).combine_chunks(), np.concatenate([[0], new])
             held = held.slice(int(new[-1]))
     if held is not None and held.num_rows:
-        yield _spans(held, np.array([0, held.num_rows]))
+        yield held.combine_chunks(), np.array([0, held.num_rows])
 
 
-def _spans(table: pa.Table, edges: np.ndarray) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+def _units(table: pa.Table, edges: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Start, first row of side 1 and end of every unit of two rows or more."""
     many = np.diff(edges) > 1
     starts, ends = edges[:-1][many], edges[1:][many]
     right = np.concatenate([[0], np.cumsum(table.column("side").to_numpy())])
-    return table.combine_chunks(), starts, ends, ends - (right[ends] - right[starts])
+    return zip(starts.tolist(), (ends - (right[ends] - right[starts])).tolist(), ends.tolist())
 
 
 def map_shards(
@@ -74,9 +75,9 @@ def map_shards(
     ordered = units.repartition("shard", "block_a", "block_b").sortWithinPartitions(*UNIT)
 
     def run(batches):
-        for table, starts, ends, rights in _groups(batches):
+        for table, edges in whole_groups(batches, UNIT[:3]):
             found = []
-            for start, end, right in zip(starts.tolist(), ends.tolist(), rights.tolist()):
+            for start, right, end in _units(table, edges):
                 left = table.slice(start, right - start)
                 differs = table.column("block_a")[start].as_py() != table.column("block_b")[start].as_py()
                 if not differs:
