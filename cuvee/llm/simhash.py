@@ -159,6 +159,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """One row of each near-duplicate group, unchanged: the one with the smallest ``doc_id``.
+
+    Of rows that share this ``doc_id``, one stays.  Rows without a ``doc_id`` all stay.
+    """
+    groups = write_table(near_duplicates(docs, shingle, radius), fresh_path(docs.sparkSession, "near-duplicates"))
+    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        several = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(several)
+    return kept.select(*docs.columns)
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, at most four differing bits."""
     return near_duplicates(load_table(spark, tables_dir, "documents"), shingle=4, radius=4)

@@ -10,6 +10,7 @@ and scores the texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +43,14 @@ class ToxicityModel:
     weights: tuple[float, ...]
     intercept: float
 
+    def score(self, fired: Column) -> Column:
+        """The probability of being toxic, from the numbers of the voters that fired."""
+        if not self.voters:
+            return F.lit(0.0)
+        weights = F.array(*map(F.lit, self.weights))
+        odds = F.aggregate(fired, F.lit(self.intercept), lambda total, vote: total + F.get(weights, vote))
+        return 1 / (1 + F.exp(-odds))
+
 
 def held_out(doc_id: Column) -> Column:
     """The fixed fifth of all documents whose labels are never learnt from."""
@@ -74,7 +83,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataF
     return docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic")
 
 
-def _draw_voters(sample: DataFrame, count: int) -> list[str]:
+def _draw_voters(sample: DataFrame, count: int) -> tuple[str, ...]:
     """The words and beginnings that tell toxic sample rows from clean ones best."""
 
     def run(batches):
@@ -92,7 +101,7 @@ def _draw_voters(sample: DataFrame, count: int) -> list[str]:
 
     rows = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if len(rows) < 2:
-        return []
+        return ()
     counted = sample.mapInArrow(run, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     in_toxic, in_clean = (F.col("toxic") + 0.5) / (rows[1] + 1), (F.col("clean") + 0.5) / (rows[0] + 1)
     seen, share = F.col("toxic") + F.col("clean"), rows[1] / (rows[0] + rows[1])
@@ -100,26 +109,28 @@ def _draw_voters(sample: DataFrame, count: int) -> list[str]:
     evidence = 2 * (part(F.col("toxic"), seen * share) + part(F.col("clean"), seen * (1 - share)))
     telling = counted.where((in_toxic > 4 * in_clean) & (evidence >= LEAST_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "term").limit(count)
-    return [row.term for row in best.collect()]
+    return tuple(row.term for row in best.collect())
 
 
-def votes(docs: DataFrame, voters: list[str]) -> DataFrame:
-    """``doc_id`` and ``votes``, the sorted numbers of the voters that fire on the whole text."""
+def votes(text: Column, voters: tuple[str, ...]) -> Column:
+    """The sorted numbers of the voters that fire on a whole text; null counts as empty."""
     number = {term: i for i, term in enumerate(voters)}
 
-    def run(batches):
-        for batch in batches:
-            for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                words, which, edges = _words(part.column(1))
-                fires = [[number[t] for t in _terms(word) if t in number] for word in words]
-                firing = np.fromiter(map(bool, fires), bool, len(fires))[which]
-                rows = [set() for _ in range(part.num_rows)]
-                at = np.flatnonzero(firing)
-                for row, word in zip((np.searchsorted(edges, at, "right") - 1).tolist(), which[at].tolist()):
-                    rows[row].update(fires[word])
-                yield pa.record_batch([part.column(0), pa.array(map(sorted, rows), pa.list_(pa.int32()))], names=["doc_id", "votes"])
+    def fired(texts: pa.Array) -> Iterator[list[int]]:
+        words, which, edges = _words(texts)
+        fires = [[number[t] for t in _terms(word) if t in number] for word in words]
+        at = np.flatnonzero(np.fromiter(map(bool, fires), bool, len(fires))[which])
+        rows = [set() for _ in range(len(texts))]
+        for row, word in zip((np.searchsorted(edges, at, "right") - 1).tolist(), which[at].tolist()):
+            rows[row].update(fires[word])
+        return map(sorted, rows)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, votes array<int>")
+    @F.arrow_udf("array<int>")
+    def vote(texts: pa.Array) -> pa.Array:
+        parts = (texts.slice(start, 512) for start in range(0, len(texts), 512))
+        return pa.array([row for part in parts for row in fired(part)], pa.list_(pa.int32()))
+
+    return vote(text)
 
 
 @dataclass
@@ -178,7 +189,7 @@ def _estimate(patterns: DataFrame, width: int, model: LabelModel | None = None)
     return LabelModel(float(np.clip(toxic[-1, -1] / (toxic[-1, -1] + clean[-1, -1]), 1e-6, 1 - 1e-6)), on_toxic, on_clean, alike.sum(axis=1))
 
 
-def fit_votes(voted: DataFrame, voters: list[str]) -> ToxicityModel:
+def fit_votes(voted: DataFrame, voters: tuple[str, ...]) -> ToxicityModel:
     """Fit the label model and the classifier to ``votes``, of which some have a ``known`` label."""
     spark, width = voted.sparkSession, len(voters)
     patterns = write_table(voted.groupBy("votes", "known").agg(F.count("*").alias("documents")), fresh_path(spark, "vote-patterns"))
@@ -197,35 +208,48 @@ def fit_votes(voted: DataFrame, voters: list[str]) -> ToxicityModel:
     vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(width)], inputCol="votes", outputCol="features")
     rows = vectors.transform(judged.withColumn("votes", F.col("votes").cast("array<string>")))
     fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50, family="binomial", standardization=False).fit(rows)
-    return ToxicityModel(tuple(voters), tuple(map(float, fitted.coefficients)), float(fitted.intercept))
+    return ToxicityModel(voters, tuple(map(float, fitted.coefficients)), float(fitted.intercept))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, sampled_rows: int = SAMPLED_ROWS) -> DataFrame:
-    """Return ``doc_id``, ``held_out``, ``score`` and ``predicted`` for every row of ``docs``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sampled_rows: int = SAMPLED_ROWS) -> tuple[ToxicityModel, DataFrame]:
+    """Fit the classifier; return it with ``doc_id``, ``held_out`` and ``votes`` of every row.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with other values are ignored, and a
     document labelled both ways counts as toxic.  Voters are drawn from at most
-    ``sampled_rows`` labelled rows of each class.  Null and empty texts get the score of a text
-    on which no voter fires.  Without labels of both classes, or without a word that tells them
-    apart, every score is 0.  Other columns are ignored.
+    ``sampled_rows`` labelled rows of each class.  Held-out rows are not learnt from.  Without
+    labels of both classes, or without a word that tells them apart, every score is 0.
     """
     spark = docs.sparkSession
     sample = write_table(labelled_sample(docs, labels, sampled_rows), fresh_path(spark, "labelled-sample"))
     voters = _draw_voters(sample, VOTERS)
-    voted = write_table(votes(docs, voters), fresh_path(spark, "votes"))
-    out = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
+    rows = docs.select(
+        F.col("doc_id").cast("long"), F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        votes(F.col("text"), voters).alias("votes"),
+    )
+    voted = write_table(rows, fresh_path(spark, "votes"))
     if not voters:
-        score = F.lit(0.0)
-    else:
-        learnt = voted.where(~out).join(known_labels(labels), "doc_id", "left").withColumnRenamed("toxic", "known")
-        model = fit_votes(learnt, voters)
-        weights = F.array(*map(F.lit, model.weights))
-        odds = F.aggregate("votes", F.lit(model.intercept), lambda total, vote: total + F.get(weights, vote))
-        score = 1 / (1 + F.exp(-odds))
-    scored = voted.select("doc_id", out.alias("held_out"), score.alias("score"))
+        return ToxicityModel((), (), 0.0), voted
+    learnt = voted.where("NOT held_out").join(known_labels(labels), "doc_id", "left").withColumnRenamed("toxic", "known")
+    return fit_votes(learnt, voters), voted
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Return ``doc_id``, ``held_out``, ``score`` and ``predicted`` for every row of ``docs``.
+
+    Null and empty texts get the score of a text on which no voter fires.  Other columns than
+    ``doc_id`` and ``text`` are ignored.  See :func:`fit_toxicity` for the labels.
+    """
+    model, voted = fit_toxicity(docs, labels)
+    scored = voted.select("doc_id", "held_out", model.score(F.col("votes")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score below 0.5, unchanged."""
+    model, _ = fit_toxicity(docs, labels)
+    return docs.where(model.score(votes(F.col("text"), model.voters)) < 0.5)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents, learnt from the stored labels."""
     return toxicity_scores(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
