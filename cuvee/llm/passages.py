@@ -191,6 +191,8 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         order = np.lexsort((start, doc[row], value, part))
         same = (value[order][1:] == value[order][:-1]) & (part[order][1:] == part[order][:-1])
         again = np.sort(order[1:][same])
+        if not len(again):
+            continue
         rows, edge = np.unique(row[again], return_index=True)
         last = np.append(edge[1:], len(again)) - 1
         low = start[again[edge]]
