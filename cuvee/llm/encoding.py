@@ -8,6 +8,8 @@ per worker and then looked up, which gives the same ids as encoding the whole te
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+SLICE_BYTES = 12 << 20
+#: Punctuation that may end a word and is encoded apart from the letters before it.
+ENDINGS = ".,;:!?$%&*#"
 _encoders: dict[int, "TextEncoder"] = {}
 
 
@@ -34,12 +39,24 @@ def tokenizer_definition(spark: SparkSession, path: str | None = None) -> Broadc
 def encoder_for(definition: Broadcast) -> "TextEncoder":
     """This worker's encoder for a shared definition; its word cache outlives a task."""
     text = definition.value
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     if hash(text) not in _encoders:
         _encoders.clear()
         _encoders[hash(text)] = TextEncoder(Tokenizer.from_str(text))
     return _encoders[hash(text)]
 
 
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive parts of a column of texts of some megabytes each, with their first row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield start, texts.slice(start, end - start)
+        start = end
+
+
 class TextEncoder:
     """Encodes columns of texts, without special tokens around them."""
 
@@ -48,11 +65,16 @@ class TextEncoder:
         probe = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         apart = probe("one") + probe("two")
         self.by_word = all(probe(f"one{gap}two") == apart for gap in (" ", "  ", "\t", "\n", "\r\n", "\v", "\f"))
+        added = tokenizer.get_added_tokens_decoder().values()
+        self.lowers = probe("oNE TWO") == apart and not any(token.content.isalpha() for token in added)
+        self.ends_apart = self.by_word and all(probe("one" + end) == probe("one") + probe(end) for end in (*ENDINGS, ENDINGS))
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.starts, self.sizes, self.pool, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), [], 0
+        self.parts: dict[str, list[int]] = {"": []}
+        self.starts, self.sizes = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+        self.pool, self.used = np.zeros(0, np.uint32), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text; null counts as empty."""
@@ -60,7 +82,7 @@ class TextEncoder:
         if not self.by_word:
             coded = [e.ids for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
             sizes = np.array([len(ids) for ids in coded], np.int64)
-            return np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum())), sizes
+            return np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum())), sizes
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         start, size, ids = self._lookup(coded.dictionary.to_pylist())
@@ -75,17 +97,31 @@ class TextEncoder:
         """Where each word's ids start in a pool of ids, and how many they are."""
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        new = [w for w in words if w not in self.known]
+        numbers = list(map(self.known.get, words))
+        new = [word for word, number in zip(words, numbers) if number is None]
         if new:
-            fresh = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            fresh = self._encode(new)
             first, total = len(self.known), len(self.known) + len(new)
             while total > len(self.sizes):
                 self.starts, self.sizes = (np.concatenate([a, np.zeros_like(a)]) for a in (self.starts, self.sizes))
             sizes = np.array([len(ids) for ids in fresh], np.int64)
             self.sizes[first:total] = sizes
             self.starts[first:total] = self.used + np.cumsum(sizes) - sizes
-            self.pool = [np.concatenate([*self.pool, np.fromiter((i for ids in fresh for i in ids), np.uint32, int(sizes.sum()))])]
+            self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(fresh), np.uint32, int(sizes.sum()))])
             self.used += int(sizes.sum())
             self.known.update(zip(new, range(first, total)))
-        which = np.fromiter((self.known[w] for w in words), np.int64, len(words))
-        return self.starts[which], self.sizes[which], self.pool[0] if self.pool else np.zeros(0, np.uint32)
+            unseen = iter(range(first, total))
+            numbers = [next(unseen) if number is None else number for number in numbers]
+        which = np.array(numbers, np.int64)
+        return self.starts[which], self.sizes[which], self.pool
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of new words; letters and the punctuation that ends them are each encoded once."""
+        stems = [word.rstrip(ENDINGS) for word in words] if self.ends_apart else words
+        stems = [stem if stem and stem[-1].isalpha() else word for stem, word in zip(stems, words)]
+        ends = [word[len(stem) :] for stem, word in zip(stems, words)]
+        if self.lowers:
+            stems = [stem.lower() if stem.isascii() and stem.isalpha() else stem for stem in stems]
+        new = [part for part in dict.fromkeys(chain(stems, ends)) if part not in self.parts]
+        self.parts.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [self.parts[stem] + self.parts[end] for stem, end in zip(stems, ends)]

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuvee.llm.encoding import encoder_for, tokenizer_definition
+from cuvee.llm.encoding import encoder_for, text_slices, tokenizer_definition
 from cuvee.sources.tables import load_table
 
 
@@ -17,8 +17,8 @@ def encoded_lengths(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def run(batches):
         encoder = encoder_for(definition)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                yield pa.record_batch([pa.array(encoder.encode(batch.column(0).slice(start, 512))[1])], names=["n_tokens"])
+            for _, texts in text_slices(batch.column(0)):
+                yield pa.record_batch([pa.array(encoder.encode(texts)[1])], names=["n_tokens"])
 
     return docs.select("text").mapInArrow(run, "n_tokens long")
 

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuvee.llm.encoding import encoder_for, tokenizer_definition
+from cuvee.llm.encoding import encoder_for, text_slices, tokenizer_definition
 from cuvee.sources.tables import load_table, write_table
 from cuvee.workspace import fresh_path
 
@@ -113,9 +113,9 @@ def _segments(definition: Broadcast, end_id: int):
         types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), longs, longs, pa.binary()]
         waiting = 0
         for batch in batches:
-            for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                ids, sizes = encoder.encode(part.column(1))
-                for doc, one in zip(part.column(0).to_pylist(), np.split(ids, np.cumsum(sizes)[:-1])):
+            for first, texts in text_slices(batch.column(1)):
+                ids, sizes = encoder.encode(texts)
+                for doc, one in zip(batch.column(0).slice(first, len(texts)).to_pylist(), np.split(ids, np.cumsum(sizes)[:-1])):
                     docs.append(doc)
                     lengths.append(len(one) + 1)
                     held += [one, np.array([end_id], np.uint32)]
