@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes of one component share a ``component`` value, which is one of them but not a
     chosen one.  Each pass moves every node to its smallest neighbour and renames the links
-    accordingly, until none is left; odd passes order neighbours by a hash, so that long
-    chains shrink by a constant share too.  A node with very many links is reduced to one
+    accordingly, until none is left.  From the fourth pass on, every other one orders neighbours
+    by a hash, so that long chains shrink by a constant share too.  A node with very many links is reduced to one
     row per task before the shuffle.  Every pass is written to shared storage.  Links that
     are null or join a node to itself count for nothing.
     """
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = write_table(links.where("a <> b").select("a", "b").distinct(), fresh_path(spark, "links"))
     moves = []
     while not links.isEmpty():
-        order = (lambda c: F.col(c)) if len(moves) % 2 == 0 else (lambda c: F.xxhash64(c, F.lit(len(moves))))
+        by_hash = len(moves) > 2 and len(moves) % 2
+        order = (lambda c: F.xxhash64(c, F.lit(len(moves)))) if by_hash else F.col
         near = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = near.groupBy(F.col("a").alias("node")).agg(F.min_by("b", order("b")).alias("to"))
         move = nearest.select("node", F.when(order("to") < order("node"), F.col("to")).otherwise(F.col("node")).alias("to"))

@@ -69,12 +69,11 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def bk_links(values: np.ndarray, radius: int, first: int | None = None) -> np.ndarray:
-    """Index pairs ``(i, j)`` that join every group of values chained within ``radius`` bits.
+def bk_groups(values: np.ndarray, radius: int, first: int | None = None) -> np.ndarray:
+    """For each value, the index of one value that stands for all those chained within ``radius`` bits.
 
-    All values search the tree at once.  Only links that join two groups are returned, so a
-    dense shard gives fewer pairs than values.  With ``first``, only pairs between the first
-    ``first`` values and the others are looked for.
+    All values search the tree at once.  With ``first``, only pairs between the first ``first``
+    values and the others are looked for.
     """
     root = np.arange(len(values))
 
@@ -84,7 +83,6 @@ def bk_links(values: np.ndarray, radius: int, first: int | None = None) -> np.nd
             i = root[i]
         return i
 
-    links = []
     tree = np.arange(len(values)) if first is None else np.arange(first)
     queries = tree if first is None else np.arange(first, len(values))
     todo = [(tree, queries)]
@@ -96,14 +94,13 @@ def bk_links(values: np.ndarray, radius: int, first: int | None = None) -> np.nd
             a, b = find(parent), find(i)
             if a != b:
                 root[max(a, b)] = min(a, b)
-                links.append((parent, i))
         if len(below):
             edge = np.bitwise_count(values[below] ^ values[parent])
             for distance in np.unique(edge):
                 near = asking[np.abs(far - int(distance)) <= radius]
                 if len(near):
                     todo.append((below[edge == distance], near))
-    return np.array(links, np.int64).reshape(-1, 2)
+    return np.array([find(i) for i in range(len(values))])
 
 
 def _shard_keys(radius: int) -> tuple[list[tuple[int, int]], list[tuple[int, ...]]]:
@@ -115,7 +112,11 @@ def _shard_keys(radius: int) -> tuple[list[tuple[int, int]], list[tuple[int, ...
 
 
 def fingerprint_links(prints: DataFrame, radius: int, block_rows: int = 1024) -> DataFrame:
-    """Links ``(a, b)`` that join all distinct ``fingerprint`` values chained within ``radius``."""
+    """Links ``(a, b)`` that join all distinct ``fingerprint`` values chained within ``radius``.
+
+    Each shard links its values to the smallest of their group, so a dense one gives fewer
+    links than values.
+    """
     spans, sets = _shard_keys(radius)
     value = F.col("fingerprint")
     keys = [
@@ -129,8 +130,11 @@ def fingerprint_links(prints: DataFrame, radius: int, block_rows: int = 1024) ->
     def search(left: pa.Table, right: pa.Table | None) -> pa.Table:
         own = left.column("fingerprint").to_numpy()
         both = own if right is None else np.concatenate([own, right.column("fingerprint").to_numpy()])
-        found = bk_links(both.view(np.uint64), radius, None if right is None else len(own))
-        return pa.table({"a": both[found[:, 0]], "b": both[found[:, 1]]})
+        group = bk_groups(both.view(np.uint64), radius, None if right is None else len(own))
+        least = both.copy()
+        np.minimum.at(least, group, both)
+        linked = np.flatnonzero(least[group] != both)
+        return pa.table({"a": least[group[linked]], "b": both[linked]})
 
     return map_shards(in_blocks(shards, "shard", "fingerprint", block_rows), search, "a long, b long")
 
