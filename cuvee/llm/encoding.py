@@ -19,10 +19,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 SLICE_BYTES = 12 << 20
 #: Punctuation that may end a word and is encoded apart from the letters before it.
 ENDINGS = ".,;:!?$%&*#"
+_STEM_AND_END = rf"(?s)^(?P<stem>.*\pL)(?P<end>[{ENDINGS}]+)$"
 _encoders: dict[int, "TextEncoder"] = {}
 
 
@@ -65,16 +66,14 @@ class TextEncoder:
         probe = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         apart = probe("one") + probe("two")
         self.by_word = all(probe(f"one{gap}two") == apart for gap in (" ", "  ", "\t", "\n", "\r\n", "\v", "\f"))
-        added = tokenizer.get_added_tokens_decoder().values()
-        self.lowers = probe("oNE TWO") == apart and not any(token.content.isalpha() for token in added)
+        self.lowers = probe("oNE TWO") == apart
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.ends_apart = self.by_word and all(probe("one" + end) == probe("one") + probe(end) for end in (*ENDINGS, ENDINGS))
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {"": []}
-        self.starts, self.sizes = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self.pool, self.used = np.zeros(0, np.uint32), 0
+        self.starts, self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text; null counts as empty."""
@@ -85,43 +84,50 @@ class TextEncoder:
             return np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum())), sizes
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        start, size, ids = self._lookup(coded.dictionary.to_pylist())
+        ids, size = self._words(coded.dictionary)
         which = coded.indices.to_numpy()
-        sizes = size[which]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        where = np.repeat(start[which] - before[:-1], sizes) + np.arange(before[-1])
+        ids, sizes = _gathered(ids, (np.cumsum(size) - size)[which], size[which])
         edges = words.offsets.to_numpy() - words.offsets[0].as_py()
-        return ids[where], np.diff(before[edges])
-
-    def _lookup(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each word's ids start in a pool of ids, and how many they are."""
+        return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[edges])
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of distinct words in order, and the number of each; letters and endings are looked up apart."""
+        if not self.ends_apart:
+            return _gathered(self.pool, *self._lookup(words))
+        split = pc.extract_regex(words, _STEM_AND_END)
+        stems = pc.coalesce(pc.struct_field(split, "stem"), words)
+        if self.lowers:
+            small = pc.ascii_lower(stems)
+            if not any(pc.any(pc.match_substring(small, token)).as_py() for token in self.added):
+                stems = small  # the tokenizer would do it too, except for the added tokens' names
+        parts = pa.chunked_array([stems, pc.fill_null(pc.struct_field(split, "end"), "")]).combine_chunks().dictionary_encode()
+        start, size = self._lookup(parts.dictionary)
+        pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, sizes = _gathered(self.pool, start[pairs], size[pairs])
+        return ids, sizes.reshape(-1, 2).sum(axis=1)
+
+    def _lookup(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each text start in the pool, and how many they are; new texts are encoded."""
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        numbers = list(map(self.known.get, words))
-        new = [word for word, number in zip(words, numbers) if number is None]
+        texts = distinct.to_pylist()
+        numbers = list(map(self.known.get, texts))
+        new = [text for text, number in zip(texts, numbers) if number is None]
         if new:
-            fresh = self._encode(new)
-            first, total = len(self.known), len(self.known) + len(new)
-            while total > len(self.sizes):
-                self.starts, self.sizes = (np.concatenate([a, np.zeros_like(a)]) for a in (self.starts, self.sizes))
-            sizes = np.array([len(ids) for ids in fresh], np.int64)
-            self.sizes[first:total] = sizes
-            self.starts[first:total] = self.used + np.cumsum(sizes) - sizes
+            fresh = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            first = len(self.known)
+            sizes = np.array(list(map(len, fresh)), np.int64)
+            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
             self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(fresh), np.uint32, int(sizes.sum()))])
-            self.used += int(sizes.sum())
-            self.known.update(zip(new, range(first, total)))
-            unseen = iter(range(first, total))
+            self.known.update(zip(new, range(first, first + len(new))))
+            unseen = iter(range(first, first + len(new)))
             numbers = [next(unseen) if number is None else number for number in numbers]
         which = np.array(numbers, np.int64)
-        return self.starts[which], self.sizes[which], self.pool
+        return self.starts[which], self.sizes[which]
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        """The ids of new words; letters and the punctuation that ends them are each encoded once."""
-        stems = [word.rstrip(ENDINGS) for word in words] if self.ends_apart else words
-        stems = [stem if stem and stem[-1].isalpha() else word for stem, word in zip(stems, words)]
-        ends = [word[len(stem) :] for stem, word in zip(stems, words)]
-        if self.lowers:
-            stems = [stem.lower() if stem.isascii() and stem.isalpha() else stem for stem in stems]
-        new = [part for part in dict.fromkeys(chain(stems, ends)) if part not in self.parts]
-        self.parts.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [self.parts[stem] + self.parts[end] for stem, end in zip(stems, ends)]
+
+def _gathered(pool: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``size`` elements from each ``start`` on, one after another."""
+    before = np.cumsum(size) - size
+    return pool[np.repeat(start - before, size) + np.arange(int(size.sum()))], size
