@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 SLICE_BYTES = 12 << 20
 #: Punctuation that may end a word and is encoded apart from the letters before it.
 ENDINGS = ".,;:!?$%&*#"
