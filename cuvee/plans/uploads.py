@@ -17,7 +17,7 @@ from cuvee.operators.prepare import features_array, assemble_features
 from cuvee.plans import model as M
 from cuvee.plans.jobs import train
 from cuvee.sources.delimited import SAMPLE_FILE_SCHEMA, scan_delimited
-from cuvee.sources.landing import read_lines
+from cuvee.sources.landing import one_per_name, read_lines, read_uploads, split_lines
 from cuvee.sources.tables import load_table, write_table
 
 
@@ -54,7 +54,9 @@ def staged_lines(spark: SparkSession, landing: str, output: str, suffix: str | N
     Samples, bad lines and rejected files are all derived from the uploads; staging the
     split lines as Parquet reads and splits every file once instead of once per result.
     """
-    return write_table(read_lines(spark, landing, suffix), f"{output}/lines")
+    landed, skipped = one_per_name(read_uploads(spark, landing, suffix))
+    write_table(skipped, f"{output}/skipped_uploads")
+    return write_table(split_lines(landed), f"{output}/lines")
 
 
 def ingest_files(spark: SparkSession, landing: str, output: str) -> DataFrame:
