@@ -64,22 +64,25 @@ def class_counts(
 ) -> DataFrame:
     """Per ``(by..., class)``: support (rows labelled), predicted and hits.
 
-    Every class that occurs as a label or a prediction gets a row.  Each scored row
-    contributes once to its label's class and once to its predicted class, and one
-    aggregation (combined map-side) sums the contributions.  With ``weight`` each row
+    Every class that occurs as a label or a prediction gets a row.  Scored rows are first
+    counted per (label, prediction), combined map-side; each of these few counts then adds
+    once to its label's class and once to its predicted class.  With ``weight`` each row
     stands for that many rows, so pre-aggregated counts can be passed in.
     """
-    lab = _guarded_label(label)
-    pred = F.col(prediction).cast("double")
-    one = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    zero = F.lit(0).cast("long")
+    rows = F.lit(1) if weight is None else F.col(weight)
+    cells = (
+        scored.select(*by, _guarded_label(label).alias(_LABEL), F.col(prediction).cast("double").alias(_PRED), rows.cast("long").alias("_rows"))
+        .groupBy(*by, _LABEL, _PRED)
+        .agg(F.sum("_rows").alias("_rows"))
+    )
+    lab, pred, one, zero = F.col(_LABEL), F.col(_PRED), F.col("_rows"), F.lit(0).cast("long")
     sides = F.array(
         F.struct(lab.alias("class"), one.alias("support"), zero.alias("predicted"),
                  F.when(lab == pred, one).otherwise(zero).alias("hits")),
         F.struct(pred.alias("class"), zero.alias("support"), one.alias("predicted"), zero.alias("hits")),
     )
     return (
-        scored.select(*by, F.explode(sides).alias("side"))
+        cells.select(*by, F.explode(sides).alias("side"))
         .select(*by, "side.*")
         .groupBy(*by, "class")
         .agg(
@@ -122,7 +125,9 @@ def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "pred
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
-    return evaluate(scored, label, prediction, by).select(*by, "accuracy")
+    """Share of rows per group whose prediction equals their label."""
+    hit = F.coalesce(_guarded_label(label) == F.col(prediction).cast("double"), F.lit(False))
+    return scored.groupBy(*by).agg(F.avg(hit.cast("double")).alias("accuracy"))
 
 
 def per_class(

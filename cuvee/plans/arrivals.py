@@ -128,8 +128,9 @@ def grade_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label drift: per UTC month of arrival, each known grade's share among graded
     arrivals, beside that grade's share among the training rows with a usable grade.
 
-    Grades of arrivals come from their latest graded stored score.  Both sides are
-    reduced to counts per grade before they meet, so the join is of small tables.
+    Every month has a row for every grade known on either side, so a grade that vanishes
+    shows with a share of 0.  Grades of arrivals come from their latest graded stored
+    score.  Both sides are reduced to counts per grade before they meet.
     """
     grades = arrival_grades(load_table(spark, tables_dir, "past_scores"))
     months = distinct_arrivals(load_table(spark, tables_dir, "arrivals")).select(
@@ -139,7 +140,6 @@ def grade_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         months.join(grades, "arrival_id")
         .groupBy("month", F.col("label").alias("grade"))
         .agg(F.count(F.lit(1)).alias("arrivals"))
-        .withColumn("share", F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy("month")))
     )
     training = (
         load_table(spark, tables_dir, "train_samples")
@@ -149,8 +149,15 @@ def grade_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     # One row per grade: spreading the total over them is a window over a tiny table.
     train_share = training.select("grade", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("train_share"))
+    known = monthly.select("grade").union(training.select("grade")).agg(F.collect_set("grade").alias("grades"))
+    grid = (
+        monthly.select("month", F.lit(1).alias("all")).distinct().join(known.withColumn("all", F.lit(1)), "all")
+        .select("month", F.explode("grades").alias("grade"))
+    )
     return (
-        monthly.join(train_share, "grade", "left")
+        grid.join(monthly, ["month", "grade"], "left").join(train_share, "grade", "left")
+        .withColumn("arrivals", F.coalesce("arrivals", F.lit(0)).cast("long"))
+        .withColumn("share", F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy("month")))
         .withColumn("train_share", F.coalesce("train_share", F.lit(0.0)))
         .select("month", "grade", "arrivals", "share", "train_share",
                 (F.col("share") - F.col("train_share")).alias("share_diff"))
@@ -208,12 +215,17 @@ m AS (
 ), t AS (
     SELECT CAST(quality AS DOUBLE) AS grade, count(*) / sum(count(*)) OVER () AS train_share
     FROM train_samples WHERE quality >= 0 GROUP BY quality
+), k AS (
+    SELECT month, grade FROM (SELECT DISTINCT month FROM m), (SELECT grade FROM m UNION SELECT grade FROM t)
+), c AS (
+    SELECT k.month, k.grade, coalesce(m.arrivals, 0) AS arrivals
+    FROM k LEFT JOIN m ON k.month = m.month AND k.grade = m.grade
 )
-SELECT m.month, m.grade, m.arrivals,
-       m.arrivals / sum(m.arrivals) OVER (PARTITION BY m.month) AS share,
+SELECT c.month, c.grade, c.arrivals,
+       c.arrivals / sum(c.arrivals) OVER (PARTITION BY c.month) AS share,
        coalesce(t.train_share, 0)::DOUBLE AS train_share,
-       m.arrivals / sum(m.arrivals) OVER (PARTITION BY m.month) - coalesce(t.train_share, 0) AS share_diff
-FROM m LEFT JOIN t ON m.grade = t.grade
+       c.arrivals / sum(c.arrivals) OVER (PARTITION BY c.month) - coalesce(t.train_share, 0) AS share_diff
+FROM c LEFT JOIN t ON c.grade = t.grade
 """
 
 _ANY_NULL = " OR ".join(f"{f} IS NULL" for f in FEATURES)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from cuvee import workspace
 from cuvee.columns import EXCLUDED_GRADE, FEATURES, LABEL
 from cuvee.operators import metrics
-from cuvee.operators.prepare import exclude_label, feature_columns, split_valid
+from cuvee.operators.prepare import clean_column_names, exclude_label, feature_columns, split_valid
 from cuvee.plans import model as M
-from cuvee.sources.tables import load_table, write_table
+from cuvee.sources.tables import load_table, table_path, write_table
 
 METRICS_SCHEMA = "split string, rows bigint, f1 double, accuracy double"
 
@@ -37,12 +37,13 @@ def train(
     """Fit the pipeline on the valid rows of ``samples``, save it, and return the
     training metrics row ``(split 'train', rows, f1, accuracy)``.
 
-    ``features=None`` uses every column but the label and ``ignore``, in table order.
+    Double quotes are removed from column names first.  ``features=None`` uses every
+    column but the label and ``ignore``, in table order.
     Rows with a null or NaN feature or a null or negative grade are quarantined, not
     fitted; with ``quarantine_path`` they are written there with their reasons.  An
     existing ``model_path`` stops the job before fitting unless ``overwrite``.
     """
-    spark = samples.sparkSession
+    spark, samples = samples.sparkSession, clean_column_names(samples)
     if features is None:
         features = feature_columns(samples, label, ignore)
     if not overwrite and M.path_exists(spark, model_path):
@@ -50,23 +51,17 @@ def train(
     valid, quarantined = split_valid(samples, features, label)
     if quarantine_path is not None:
         quarantined.write.parquet(quarantine_path)
-    # The fit and the training metrics read the same assembled vectors: the fit keeps
-    # them, the metrics row is computed from them, and only then are they released.
-    # The classifier's predictions on them are exactly the saved pipeline's.
     pipeline, vectors = M.fit_with_vectors(valid, features, label, **fit_params)
-    try:
-        M.save_model(pipeline, model_path, overwrite=overwrite)
-        scored = M.classifier_of(pipeline).transform(vectors)
-        report = metrics.metrics_report({"train": scored}, label="label").collect()
-    finally:
-        vectors.unpersist()
+    M.save_model(pipeline, model_path, overwrite=overwrite)
+    # The classifier's predictions on the vectors are exactly the saved pipeline's.
+    scored = M.classifier_of(pipeline).transform(vectors)
+    report = metrics.metrics_report({"train": scored}, label="label").collect()
     return spark.createDataFrame(report, METRICS_SCHEMA)
 
 
 def evaluate_holdout(
     samples: DataFrame,
     model_path: str,
-    features: Sequence[str] = FEATURES,
     label: str = LABEL,
     exclude: float | None = EXCLUDED_GRADE,
     quarantine_path: str | None = None,
@@ -76,11 +71,12 @@ def evaluate_holdout(
 
     Rows of the excluded grade and ungraded rows are left out; of the rest, rows with a
     null or NaN feature or a negative grade are quarantined.  The pipeline is loaded
-    from ``model_path`` and builds the feature vector from the raw columns itself.
+    from ``model_path``; it knows its features and builds the vector from the raw columns,
+    after double quotes are removed from their names.
     """
     pipeline = M.load_pipeline(model_path)
-    kept = exclude_label(samples, label, exclude)
-    valid, quarantined = split_valid(kept, features, label)
+    kept = exclude_label(clean_column_names(samples), label, exclude)
+    valid, quarantined = split_valid(kept, M.feature_names(pipeline), label)
     if quarantine_path is not None:
         quarantined.write.parquet(quarantine_path)
     scored = pipeline.transform(valid)
@@ -93,15 +89,21 @@ def train_then_evaluate(
     model_path: str,
     overwrite: bool = False,
     exclude: float | None = EXCLUDED_GRADE,
-    **fit_params,
+    label: str = LABEL,
+    quarantine_dir: str | None = None,
+    **train_params,
 ) -> DataFrame:
     """Train and save, then evaluate the artifact reloaded from ``model_path``.
 
+    With ``quarantine_dir``, rows left out for bad values are written below it, in
+    ``train`` and ``holdout``.  Other arguments go to ``train``.
+
     Training computes its metrics row before returning, so a failed training stops
     the job before anything is scored.
     """
-    train_part = train(training, model_path, overwrite=overwrite, **fit_params)
-    return train_part.unionByName(evaluate_holdout(holdout, model_path, exclude=exclude))
+    train_bad, holdout_bad = (quarantine_dir and f"{quarantine_dir}/{split}" for split in ("train", "holdout"))
+    train_part = train(training, model_path, label=label, overwrite=overwrite, quarantine_path=train_bad, **train_params)
+    return train_part.unionByName(evaluate_holdout(holdout, model_path, label, exclude, holdout_bad))
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
@@ -112,23 +114,26 @@ _SHARED_LOCK = threading.Lock()
 
 
 def shared_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """The pipeline trained on ``tables_dir``'s training table, fitted once per
-    application and reused by every job that scores with "the saved pipeline".
+    """The pipeline trained on ``tables_dir``'s training table, fitted once for each state
+    of that table and reused by every job that scores with "the saved pipeline".
 
-    It is saved at a fixed place below the shared directory.  If an earlier attempt
-    left that place incomplete, it is left alone and the model goes to a new path.
+    Its place below the shared directory follows the table's path and current files, so
+    changed training data lead to a new model.  If an earlier attempt left that place
+    incomplete, it is left alone and the model goes to a new path.
     """
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    stamp = workspace.content_stamp(spark, table_path(tables_dir, "train_samples"))
+    key = hashlib.sha1(f"{tables_dir.rstrip('/')} {stamp}".encode()).hexdigest()[:16]
     path = workspace.stable_path(spark, f"models/quality-{key}")
     # Jobs submitted from several threads share one fit.
     with _SHARED_LOCK:
         if path in _SHARED_MODELS:
             return _SHARED_MODELS[path]
         chosen = path
-        if not (M.path_exists(spark, f"{path}/metadata") and M.path_exists(spark, f"{path}/stages")):
+        if not workspace.is_complete(spark, path):
             if M.path_exists(spark, path):
                 chosen = workspace.fresh_path(spark, f"models/quality-{key}")
             train(load_table(spark, tables_dir, "train_samples"), chosen).collect()
+            workspace.mark_complete(spark, chosen)
         _SHARED_MODELS[path] = chosen
         return chosen
 
@@ -162,6 +167,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
         load_table(spark, tables_dir, "train_samples"),
         load_table(spark, tables_dir, "holdout_samples"),
         f"{out}/model",
+        quarantine_dir=f"{out}/quarantine",
     )
     return write_table(result, f"{out}/metrics")
 

@@ -13,10 +13,9 @@ import logging
 import numpy as np
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +89,7 @@ def fit_pipeline(
     deviation before the classifier; the fitted model is the same up to rounding,
     since the classifier standardises internally, but the scaled vectors are kept.
     """
-    model, vectors = fit_with_vectors(rows, features, label, max_iter, reg_param, elastic_net, tol, scale)
-    vectors.unpersist()
-    return model
+    return fit_with_vectors(rows, features, label, max_iter, reg_param, elastic_net, tol, scale)[0]
 
 
 def fit_with_vectors(
@@ -105,11 +102,10 @@ def fit_with_vectors(
     tol: float = TOLERANCE,
     scale: bool = False,
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fit the pipeline and also return the persisted ``(features, label)`` vectors it
-    was fitted on, for a caller that scores the same rows next; unpersist them after.
+    """Fit the pipeline and also return the ``(features, label)`` vectors it was fitted on.
 
-    The optimizer passes over its input once per iteration, so the vectors are kept
-    (spilling to disk when large) rather than rebuilt from the table on every pass.
+    The vectors are not cached here: the optimizer keeps its own blocks of them for its
+    passes, and a second copy would only push those out of memory.
     """
     assemble = assembler(features, "raw_features" if scale else "features")
     vectors = with_label(assemble.transform(rows), label).select(
@@ -121,11 +117,9 @@ def fit_with_vectors(
         scaler_model = scaler.fit(vectors)
         vectors = scaler_model.transform(vectors).select("features", "label")
         stages.append(scaler_model)
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = classifier(max_iter, reg_param, elastic_net, tol).fit(vectors)
     except Exception as exc:
-        vectors.unpersist()
         if "Nothing has been added" in str(exc):
             raise ValueError("no valid training rows: every row was quarantined or the input is empty") from exc
         raise
@@ -140,6 +134,14 @@ def classifier_of(pipeline: PipelineModel) -> LogisticRegressionModel:
     raise TypeError("the pipeline has no logistic regression stage")
 
 
+def feature_names(pipeline: PipelineModel) -> list[str]:
+    """The columns a fitted pipeline packs into its feature vector."""
+    for stage in pipeline.stages:
+        if isinstance(stage, VectorAssembler):
+            return stage.getInputCols()
+    raise TypeError("the pipeline has no vector assembler stage")
+
+
 def nonzero_weights(model: LogisticRegressionModel) -> int:
     return int(sum(1 for v in model.coefficientMatrix.toArray().ravel() if v != 0.0))
 
@@ -221,6 +223,8 @@ def load_pipeline(path: str) -> PipelineModel:
             raise ModelPathError(f"{path} holds a model, not a fitted pipeline") from exc
         if "does not exist" in text or "Input path" in text:
             raise ModelPathError(f"no fitted pipeline at {path}") from exc
+        if isinstance(exc, TypeError) or "empty collection" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            raise ModelPathError(f"the pipeline at {path} is incomplete; save it again") from exc
         raise
 
 

@@ -83,12 +83,12 @@ def dedupe_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recently loaded row of every training sample, with its load count.
 
-    One aggregation per sample: the maximum of ``(loaded_at, ...)`` and a count.
+    One hash aggregation per sample; rows of one sample loaded at one time are copies.
     """
     train = load_table(spark, tables_dir, "train_samples")
-    latest = F.max(F.struct("loaded_at", "producer_id", LABEL))
-    return train.groupBy("sample_id").agg(latest.alias("s"), F.count(F.lit(1)).alias("loads")).select(
-        "sample_id", "s.loaded_at", "s.producer_id", F.col(f"s.{LABEL}").alias(LABEL), "loads"
+    return train.groupBy("sample_id").agg(
+        F.max("loaded_at").alias("loaded_at"), F.max_by("producer_id", "loaded_at").alias("producer_id"),
+        F.max_by(LABEL, "loaded_at").alias(LABEL), F.count(F.lit(1)).alias("loads"),
     )
 
 
@@ -132,7 +132,9 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out samples whose eleven measurements equal those of some training sample,
     with the number of distinct training samples matched.
 
-    Training samples are reduced to a count per distinct measurement vector, so a
+    Training rows are first reduced to those whose vector occurs among the held-out rows,
+    which is usually few; that is the one step that shuffles the training table.  They are
+    then reduced to a count per distinct measurement vector, so a
     vector shared by very many samples is one row, not a fan-out of pairs.  A held-out
     sample's matches are the sum of those counts over its distinct vectors.  That sum
     counts a training sample twice only when both samples were seen with several
@@ -151,7 +153,8 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts = vectors.groupBy("sample_id").agg(F.count(F.lit(1)).alias("_vectors"))
         return vectors.join(counts, "sample_id")
 
-    train_vectors = with_vector_count(train)
+    shared_rows = train.select("sample_id", *key).join(hold.select(*key).distinct(), key, "left_semi")
+    train_vectors = with_vector_count(write_table(shared_rows, workspace.fresh_path(spark, "split_leakage")))
     hold_vectors = with_vector_count(hold)
     per_vector = train_vectors.groupBy(*key).agg(F.count(F.lit(1)).alias("_matches"))
     summed = (

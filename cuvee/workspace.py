@@ -42,6 +42,27 @@ def stable_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}"
 
 
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when the files of a stored table do: their number, size and time."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return f"{summary.getFileCount()}-{summary.getLength()}-{fs.getFileStatus(hpath).getModificationTime()}"
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave a marker in a folder whose contents are all written; see ``is_complete``."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(f"{path}/_COMPLETE")
+    hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath).close()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``mark_complete`` was called for a folder."""
+    return path_exists(spark, f"{path}/_COMPLETE")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local, HDFS, object store).
 
