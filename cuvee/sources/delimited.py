@@ -38,9 +38,12 @@ def scan_delimited(
     sep: str = ";",
     schema: T.StructType | None = SAMPLE_FILE_SCHEMA,
     suffix: str | None = None,
+    quote: str | None = None,
 ) -> DataFrame:
     """Read delimited files with a header; ``schema=None`` infers types instead.
 
+    ``quote`` is the character that encloses fields; without one, quotes are ordinary text.
+
     Returns ``file_name`` followed by the schema's columns.  With ``suffix`` only files
     whose name ends with it are read (a partition filter for landed uploads).
     """
@@ -48,7 +51,7 @@ def scan_delimited(
         spark.read.option("header", True)
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
-        .option("quote", "\u0000")
+        .option("quote", quote or "\u0000")
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
     )
@@ -66,5 +69,8 @@ def scan_delimited(
 def scan_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = SAMPLE_FILE_SCHEMA, suffix: str | None = None
 ) -> DataFrame:
-    """Read comma-delimited files with a header; see ``scan_delimited``."""
-    return scan_delimited(spark, path, ",", schema, suffix)
+    """Read comma-delimited files with a header; see ``scan_delimited``.
+
+    When types are inferred, fields may be enclosed in double quotes.
+    """
+    return scan_delimited(spark, path, ",", schema, suffix, quote='"' if schema is None else None)

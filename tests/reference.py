@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("producers", "train_samples", "holdout_samples", "raw_lines", "arrivals", "past_scores")
+TABLES = ("producers", "train_samples", "holdout_samples", "raw_lines", "arrivals", "past_scores", "deployments", "model_metrics")
 
 
 # Spark column types and the DuckDB types the statements must produce for them.

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from cuvee.plans import arrivals, samples, stored_scores, training, uploads
+from cuvee.plans import arrivals, deployed, samples, stored_scores, training, uploads
 from cuvee.streaming import tables as streams
 from tests.conftest import tables_dir
 from tests.reference import assert_same
@@ -44,6 +44,8 @@ CASES = [
     (arrivals.late_arrivals, arrivals.LATE_ARRIVALS_SQL),
     (arrivals.grade_share_drift, arrivals.GRADE_SHARE_DRIFT_SQL),
     (arrivals.arrival_quarantine_summary, arrivals.ARRIVAL_QUARANTINE_SUMMARY_SQL),
+    (deployed.live_model_metrics, deployed.LIVE_MODEL_METRICS_SQL),
+    (deployed.retraining_trigger, deployed.RETRAINING_TRIGGER_SQL),
     (uploads.detect_dialect, uploads.DETECT_DIALECT_SQL),
     (uploads.bad_lines, uploads.BAD_LINES_SQL),
     (uploads.infer_file_schema, uploads.INFER_FILE_SCHEMA_SQL),

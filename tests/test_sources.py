@@ -96,3 +96,14 @@ def test_text_feature_is_rejected_by_the_assembler(spark):
     df = spark.createDataFrame([(1.0, "x")], "a double, b string")
     with pytest.raises(Exception, match="(?i)string|unsupported|data type"):
         assemble_features(df, ["a", "b"]).collect()
+
+
+def test_quoted_comma_files_read_like_plain_ones(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/quoted")
+    with open(f"{scratch}/quoted/a.csv", "w") as file:
+        file.write('"x1","quality"\n"1.5","6"\n"2.5","5"\n')
+    found = delimited.scan_csv(spark, f"{scratch}/quoted", schema=None).drop("file_name")
+    want = spark.read.csv(f"{scratch}/quoted", header=True, inferSchema=True)
+    assert found.dtypes == want.dtypes and found.collect() == want.collect()
