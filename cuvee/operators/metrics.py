@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _LABEL = "_label"
@@ -120,6 +120,19 @@ def evaluate(
     return metrics_from_class_counts(class_counts(scored, label, prediction, by, weight), by)
 
 
+def evaluate_side_by_side(scored: DataFrame, predictions: Sequence[str], label: str = "label") -> dict[str, Row]:
+    """``rows``, ``f1`` and ``accuracy`` of several prediction columns of the same rows, by column.
+
+    Rows are counted by grade and all predictions first, so only these few counts are
+    repeated for each column.
+    """
+    counted = scored.groupBy(label, *predictions).agg(F.count(F.lit(1)).alias("_n"))
+    sides = F.array(*[F.struct(F.lit(p).alias("model"), F.col(p).alias("prediction")) for p in predictions])
+    each = counted.select(label, "_n", F.explode(sides).alias("side")).select(label, "_n", "side.*")
+    found = {row.model: row for row in evaluate(each, label, by=["model"], weight="_n").collect()}
+    return {p: found.get(p, Row(model=p, rows=0, f1=None, accuracy=None)) for p in predictions}
+
+
 def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
     return evaluate(scored, label, prediction, by).select(*by, "f1")
 

@@ -15,7 +15,7 @@ from cuvee.operators import metrics
 from cuvee.operators import uploads as U
 from cuvee.operators.prepare import features_array, assemble_features
 from cuvee.plans import model as M
-from cuvee.plans.jobs import train
+from cuvee.plans.jobs import train, train_then_evaluate
 from cuvee.sources.delimited import SAMPLE_FILE_SCHEMA, scan_delimited
 from cuvee.sources.landing import one_per_name, read_lines, read_uploads, split_lines
 from cuvee.sources.tables import load_table, write_table
@@ -282,3 +282,32 @@ def read_holdout_csv(
 
     df = prepare.clean_column_names(scan_delimited(spark, path, sep, schema=None).drop("file_name"))
     return prepare.exclude_label(df, label, exclude)
+
+
+def train_on_any_files(
+    spark: SparkSession,
+    train_path: str,
+    holdout_path: str,
+    label: str,
+    model_path: str,
+    train_sep: str = ",",
+    holdout_sep: str = ";",
+    exclude: float | None = None,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """Train, save and evaluate on delimited files of any numeric table with a header.
+
+    Types are inferred and fields may be enclosed in double quotes, which are also removed
+    from the column names.  Every column of the training files but ``label`` is a feature;
+    the held-out files need the same columns, in any order.  Returns one row per split:
+    ``split``, ``features`` (their number), ``rows``, ``f1`` and ``accuracy``.
+    """
+    training, holdout = (
+        scan_delimited(spark, path, sep, schema=None, quote='"').drop("file_name")
+        for path, sep in ((train_path, train_sep), (holdout_path, holdout_sep))
+    )
+    report = train_then_evaluate(
+        training, holdout, model_path, exclude=exclude, label=label, features=None, quarantine_dir=quarantine_dir
+    )
+    features = len(M.feature_names(M.load_pipeline(model_path)))
+    return report.select("split", F.lit(features).alias("features"), "rows", "f1", "accuracy")
