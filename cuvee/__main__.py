@@ -12,10 +12,10 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuvee.plans import arrivals, deployed, jobs, samples, stored_scores, training, uploads
+from cuvee.plans import arrivals, deployed, jobs, samples, selection, stored_scores, training, uploads
 from cuvee.streaming import tables as streams
 
-MODULES = (jobs, training, samples, stored_scores, arrivals, deployed, uploads, streams)
+MODULES = (jobs, training, selection, samples, stored_scores, arrivals, deployed, uploads, streams)
 
 
 def available_jobs() -> dict:

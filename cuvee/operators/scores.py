@@ -26,7 +26,7 @@ def latest_per_key(
 
     This is one aggregation taking the maximum of a struct whose leading fields are the
     ordering columns.  Spark combines it on the map side, so a key with very many rows
-    never gathers them in one place, and no sort is needed.
+    never gathers them in one place.
     """
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values if c not in order]))
     return rows.groupBy(*key).agg(best.alias("_best")).select(
@@ -60,50 +60,19 @@ def true_probability(probability: Column, label: Column, floor: float = 1e-15) -
     return F.when(p.isNull() | (p < floor), F.lit(floor)).otherwise(p)
 
 
-def pairwise_agreement(latest: DataFrame, versions: Sequence[str]) -> DataFrame:
+def pairwise_agreement(latest: DataFrame) -> DataFrame:
     """Agreement of every ordered pair of versions over the arrivals both scored.
 
-    Each arrival's latest predictions are pivoted into one row with a column per
-    version (one shuffle by arrival), and every pair is then two sums in a single
-    aggregation.  No per-arrival pairs are ever materialised.
+    Each arrival's latest predictions, at most one per version, become one sorted list.
+    Equal lists are counted before their pairs are formed, so arrivals on which the same
+    versions said the same cost no more than one.
     """
-    # Pivot on each version's position in ``versions`` rather than on its name, so
-    # names that differ only by case or hold dots stay distinct, valid columns.
-    position = F.array_position(F.array(*[F.lit(v) for v in versions]), F.col("model_version"))
-    pivoted = (
-        latest.withColumn("_v", position.cast("int"))
-        .groupBy("arrival_id")
-        .pivot("_v", list(range(1, len(versions) + 1)))
-        .agg(F.first("prediction"))
-    )
-    aggs = []
-    pairs = [(i, j) for i in range(len(versions)) for j in range(i + 1, len(versions))]
-    for n, (i, j) in enumerate(pairs):
-        ca, cb = F.col(str(i + 1)), F.col(str(j + 1))
-        both = ca.isNotNull() & cb.isNotNull()
-        aggs.append(F.sum(both.cast("long")).alias(f"n{n}"))
-        aggs.append(F.sum((both & (ca == cb)).cast("long")).alias(f"a{n}"))
-    if not pairs:
-        return latest.sparkSession.createDataFrame(
-            [], "version_a string, version_b string, arrivals bigint, agree bigint, agreement double"
-        )
-    totals = pivoted.agg(*aggs)
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(versions[i]).alias("version_a"),
-                    F.lit(versions[j]).alias("version_b"),
-                    F.coalesce(F.col(f"n{n}"), F.lit(0)).cast("long").alias("arrivals"),
-                    F.coalesce(F.col(f"a{n}"), F.lit(0)).cast("long").alias("agree"),
-                )
-                for n, (i, j) in enumerate(pairs)
-            ]
-        )
-    )
-    return (
-        totals.select(rows.alias("p"))
-        .select("p.*")
-        .where(F.col("arrivals") > 0)
-        .withColumn("agreement", F.col("agree") / F.col("arrivals"))
+    said = F.sort_array(F.collect_list(F.struct("model_version", "prediction"))).alias("said")
+    counted = latest.groupBy("arrival_id").agg(said).groupBy("said").agg(F.count(F.lit(1)).alias("n"))
+    first = counted.select("said", "n", F.explode("said").alias("a"))
+    pairs = first.select("n", "a", F.explode(F.filter("said", lambda b: b["model_version"] > F.col("a.model_version"))).alias("b"))
+    same = F.when(F.col("a.prediction") == F.col("b.prediction"), F.col("n")).otherwise(F.lit(0))
+    totals = pairs.groupBy(F.col("a.model_version").alias("version_a"), F.col("b.model_version").alias("version_b"))
+    return totals.agg(F.sum("n").alias("arrivals"), F.sum(same).alias("agree")).withColumn(
+        "agreement", F.col("agree") / F.col("arrivals")
     )

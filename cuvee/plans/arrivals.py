@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from cuvee.operators import scores as S
 from cuvee.operators.prepare import exclude_label, split_valid
 from cuvee.plans import model as M
 from cuvee.plans.jobs import shared_model_path
-from cuvee.sources.tables import load_table, write_table
+from cuvee.sources.tables import load_table, replace_table
 
 
 def distinct_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -55,16 +57,22 @@ def score_distinct_arrivals(pipeline, arrivals: DataFrame, quarantine_path: str
     )
 
 
+def predictions_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the predictions for a tables folder's arrivals are kept; read it with ``current_table``."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return workspace.stable_path(spark, f"arrival-predictions/{key}")
+
+
 def score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every distinct arrival with the saved pipeline into a predictions table.
+    """Score every distinct arrival with the saved pipeline into the predictions table.
 
-    Every run writes a complete new table keyed by ``arrival_id`` (with its quarantine
-    beside it) and returns it; a rerun never appends to an earlier table.
+    The table has one row per ``arrival_id``.  A rerun replaces its content; see
+    ``predictions_path``.
     """
     pipeline = M.load_pipeline(shared_model_path(spark, tables_dir))
-    out = workspace.fresh_path(spark, "arrival_predictions")
-    scored = score_distinct_arrivals(pipeline, load_table(spark, tables_dir, "arrivals"), f"{out}/quarantine")
-    return write_table(scored, f"{out}/predictions")
+    quarantine = workspace.fresh_path(spark, "arrival-quarantine")
+    scored = score_distinct_arrivals(pipeline, load_table(spark, tables_dir, "arrivals"), quarantine)
+    return replace_table(scored, predictions_path(spark, tables_dir))
 
 
 def challenger_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,16 +99,9 @@ def prediction_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / total)
 
 
-def model_versions(scores: DataFrame) -> list[str]:
-    """Distinct model versions, sorted.  Versions are releases of a model, a short list."""
-    return sorted(r[0] for r in scores.select(VERSION).distinct().collect())
-
-
 def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair of versions, how often their latest predictions for an arrival agree."""
-    scores = load_table(spark, tables_dir, "past_scores")
-    latest = S.latest_predictions(scores)
-    return S.pairwise_agreement(latest, model_versions(scores))
+    return S.pairwise_agreement(S.latest_predictions(load_table(spark, tables_dir, "past_scores")))
 
 
 def evaluate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cuvee.workspace import path_exists, subfolders
+
 TABLES = ("producers", "train_samples", "holdout_samples", "raw_lines", "arrivals", "past_scores")
 
 
@@ -24,3 +28,21 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Make ``df`` the content of the table kept at ``table``, and return it read back.
+
+    Every run goes to a folder of its own.  ``current_table`` reads the newest complete one, so
+    readers see the earlier content until the new one is whole.
+    """
+    return write_table(df, f"{table.rstrip('/')}/run-{time.time_ns():020d}")
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The latest content that ``replace_table`` gave to ``table``."""
+    paths = (f"{table.rstrip('/')}/{name}" for name in sorted(subfolders(spark, table), reverse=True))
+    newest = next((path for path in paths if path_exists(spark, f"{path}/_SUCCESS")), None)
+    if newest is None:
+        raise FileNotFoundError(f"no complete table at {table}")
+    return spark.read.parquet(newest)

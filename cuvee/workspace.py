@@ -72,3 +72,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
     hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below a path; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [entry.getPath().getName() for entry in found if entry.isDirectory()]

@@ -6,6 +6,7 @@ import pytest
 
 from cuvee.columns import FEATURES
 from cuvee.plans import arrivals
+from cuvee.sources.tables import current_table, replace_table
 from tests.conftest import tables_dir
 
 
@@ -25,8 +26,16 @@ def test_score_arrivals_one_prediction_per_complete_arrival(spark):
     probs = np.stack(got.probability.to_numpy())
     assert np.allclose(probs.sum(axis=1), 1.0, atol=1e-9)
     assert (probs.argmax(axis=1) == got.prediction.to_numpy()).all()
-    again = arrivals.score_arrivals(spark, folder).toPandas()
-    assert len(again) == len(got)  # a rerun replaces, never appends
+    arrivals.score_arrivals(spark, folder)  # a rerun replaces, never appends
+    stored = current_table(spark, arrivals.predictions_path(spark, folder)).toPandas()
+    assert sorted(stored.arrival_id) == sorted(got.arrival_id)
+
+
+def test_readers_see_the_latest_complete_table(spark, scratch):
+    for top in (5, 3):
+        replace_table(spark.range(top), f"{scratch}/table")
+    os.makedirs(f"{scratch}/table/run-{9 * 10**18:020d}")  # a run that has not finished
+    assert current_table(spark, f"{scratch}/table").count() == 3
 
 
 def test_challenger_agreement_counts_fixed_by_tables(spark):

@@ -52,7 +52,7 @@ def test_pairwise_agreement_matches_brute_force(spark):
     df = _scores(spark)
     latest = S.latest_predictions(df)
     versions = sorted({r.model_version for r in df.collect()})
-    got = {(r.version_a, r.version_b): (r.arrivals, r.agree) for r in S.pairwise_agreement(latest, versions).collect()}
+    got = {(r.version_a, r.version_b): (r.arrivals, r.agree) for r in S.pairwise_agreement(latest).collect()}
     rows = latest.collect()
     by_arrival = {}
     for r in rows:
