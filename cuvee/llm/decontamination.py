@@ -5,7 +5,8 @@ some item, every window of that item's number of words around it gets a SimHash
 A multi-index over the items' fingerprints finds all items within a Hamming radius: of eight
 bytes, one must then differ in at most two bits, and the index knows for each byte value which
 items have such a byte.  What it finds is verified by the exact weighted similarity of the
-shingles, in which a shingle weighs as often as it occurs.
+shingles, in which a shingle weighs as often as it occurs.  A document shorter than an item is
+compared with it as a whole.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ class _Items:
     """Items of one length in words, with their fingerprint index."""
 
     numbers: np.ndarray
-    shingles: list[np.ndarray]
+    shingles: np.ndarray
     prints: np.ndarray
     index: np.ndarray
 
@@ -83,7 +84,7 @@ class BenchmarkIndex:
         known: dict[int, dict[int, set[int]]] = {}
         for length in np.unique(self.lengths[self.lengths > 0]).tolist():
             numbers, size = np.flatnonzero(self.lengths == length), min(SHINGLE, length)
-            shingles = [_shingles(hashes[edges[i] : edges[i + 1]], size) for i in numbers]
+            shingles = np.stack([_shingles(hashes[edges[i] : edges[i + 1]], size) for i in numbers])
             prints = np.vstack([_window_prints(s, len(s)) for s in shingles])
             index = np.stack([np.stack([_NEAR[value, prints[:, b]] for value in range(256)]) for b in range(8)])
             self.items[length] = _Items(numbers, shingles, prints, np.packbits(index, axis=2))
@@ -109,16 +110,19 @@ class BenchmarkIndex:
                         wanted.setdefault(length, []).append(hit)
                 for length, at in wanted.items():
                     for item, similarity, first in self._windows(shingles, size, length, np.array(at), int(start), int(end)):
-                        yield row, item, similarity, int(places[first]), int(places[first + length - 1] - places[first] + 1)
+                        last = min(first + length, end) - 1
+                        yield row, item, similarity, int(places[first]), int(places[last] - places[first] + 1)
 
     def _windows(self, shingles, size, length, hits, start, end) -> Iterator[tuple[int, float, int]]:
         """The items of one length that some window holding a hit is similar to."""
         width, items, best = length - size + 1, self.items[length], {}
+        if end - size + 1 - start < width:
+            for i, similarity in _like_whole(shingles[start : end - size + 1], items.shingles):
+                yield int(items.numbers[i]), similarity, start
+            return
         apart = np.flatnonzero(np.diff(hits) >= width) + 1
         for group in np.split(hits, apart):
             low, high = max(start, int(group[0]) - width + 1), min(int(group[-1]) + width, end - size + 1)
-            if high - low < width:
-                continue
             prints = _window_prints(shingles[low:high], width)
             near = np.bitwise_or.reduce([items.index[b, prints[:, b]] for b in range(8)])
             window, item = np.nonzero(np.unpackbits(near, axis=1, count=len(items.numbers)))
@@ -138,6 +142,17 @@ def weighted_similarity(left: np.ndarray, right: np.ndarray) -> float:
     return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
 
 
+def _like_whole(text: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, float]]:
+    """The items that a text of fewer shingles than theirs is similar to as a whole."""
+    if len(text) / items.shape[1] < SIMILARITY:
+        return
+    shared = np.isin(items, text).sum(axis=1)
+    for i in np.flatnonzero(shared / (len(text) + items.shape[1] - shared) >= SIMILARITY).tolist():
+        similarity = weighted_similarity(text, items[i])
+        if similarity >= SIMILARITY:
+            yield i, similarity
+
+
 def _indexes(benchmark: DataFrame) -> Iterator[tuple[list, Broadcast]]:
     """The items' ids and their shared index, for some thousands of items at a time."""
     spark, ids, texts = benchmark.sparkSession, [], []

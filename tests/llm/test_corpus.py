@@ -143,6 +143,15 @@ def test_benchmark_items_are_found_despite_case_and_punctuation(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(range(count + 2)) - {i for i, _ in found}
 
 
+def test_items_are_found_in_documents_shorter_than_they_are(spark):
+    long, short = sentence(99, 50).split(), sentence(98, 9).split()
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    docs = documents(spark, [" ".join(words) for words in (long[:-1], ["-", *long[3:]], long[:40], short[1:], short[:7])])
+    found = {tuple(r) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1, 45 / 46, 0, 49), (1, 1, 43 / 46, 1, 47), (3, 2, 4 / 5, 0, 8)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {2, 4}
+
+
 def test_toxicity_is_learnt_from_labels_and_held_out(spark):
     # Made-up labelled texts: toxic ones hold an invented insult.
     insults = ("grobnik", "grobnak", "zulpert")
