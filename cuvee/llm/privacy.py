@@ -6,6 +6,10 @@ a lexical pattern.  Patterns and the identifiers they precede make a graph.  A p
 trusted by the share of trusted identifiers after it, an identifier by the patterns before it,
 and a few rounds of this carry trust from the seeds to identifiers no fixed pattern knows.
 
+Identifiers mostly hold a digit.  A word without one is an identifier where the pattern before
+it stays trusted when all such words after it count too, as ordinary ones: 'contact: ' leads to
+account names, 'the ' does not, whatever addresses follow it.
+
 All of it runs as Spark column functions and aggregations.
 """
 
@@ -27,11 +31,17 @@ FORMS = {
 }
 #: Characters of which a text must hold one to have a kind at all.
 MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+#: An e-mail address, a phone or card number, or a run of characters that has a digit and no address.
 MENTION = (
-    r"\+[0-9][\x20().0-9-]+[0-9]|(?<![0-9])[0-9](?:[\x20-]?[0-9]){15,}+"
-    r"|(?<![A-Za-z0-9._%+@/-])[A-Za-z._%+@/-]*+[0-9][A-Za-z0-9._%+@/-]*+"
+    FORMS["email"] + r"|\+[0-9][\x20().0-9-]+[0-9]|(?<![0-9])[0-9](?:[\x20-]?[0-9]){15,}+"
+    r"|(?<![A-Za-z0-9._%+@/-])(?![A-Za-z0-9._%+/-]*+(?<!/)@[A-Za-z0-9-]++\.[A-Za-z0-9-])[A-Za-z._%+@/-]*+[0-9][A-Za-z0-9._%+@/-]*+"
 )
 LEAD = r"(\p{L}[\p{L}_]*[^\p{L}]{0,4})$"
+#: A pattern right before a word without digits; the word itself is only looked at.
+LED = (
+    r"(?<![\p{L}_])_*+(\p{L}[\p{L}_]*+[^\p{L}]{1,4}+)(?<![0-9._%+@/-])"
+    r"(?=(\p{L}[\p{L}._%+/-]*+)(?![0-9@]))"
+)
 SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 LEAST_LENGTH = 6
 LEAST_SUPPORT = 5
@@ -102,10 +112,19 @@ def _formal(kind: str) -> Column:
     return _named(kind, F.filter(found, lambda span: is_kind(kind, span["value"])))
 
 
+def _word(value: Column) -> Column:
+    """An identifier without the punctuation that ends a sentence or joins it to the next word."""
+    return F.regexp_replace(value, r"[.%+/-]+$", "")
+
+
+def _pattern(lead: Column) -> Column:
+    return F.lower(F.right(lead, F.lit(64)))
+
+
 def mentions(docs: DataFrame) -> DataFrame:
     """Everything that looks like an identifier, with the pattern before it and whether it is a seed."""
     found = docs.select(F.col("doc_id").cast("long"), F.explode(matches(F.coalesce("text", F.lit("")), MENTION)).alias("m"))
-    value = F.regexp_replace("m.value", r"[.%+/-]+$", "")
+    value = _word(F.col("m.value"))
     rows = found.select(
         "doc_id", F.col("m.start").alias("start"), (F.col("m.start") + F.char_length(value)).alias("end"), value.alias("value"),
         F.lower(F.regexp_extract(F.right("m.before", F.lit(64)), LEAD, 1)).alias("pattern"),
@@ -113,11 +132,12 @@ def mentions(docs: DataFrame) -> DataFrame:
     seed = F.lit(False)
     for kind, form in FORMS.items():
         seed = seed | F.when(F.regexp_like("value", F.lit(f"^(?:{form})$")), is_kind(kind, F.col("value"))).otherwise(False)
-    return rows.where((F.char_length("value") >= LEAST_LENGTH) & (F.col("pattern") != "")).withColumn("seed", seed)
+    rows = rows.where(F.col("pattern") != "").withColumn("seed", seed)
+    return rows.where(F.col("seed") | (F.char_length("value") >= LEAST_LENGTH))
 
 
-def trusted_identifiers(seen: DataFrame) -> DataFrame:
-    """Score the graph of patterns and identifiers and return the trusted ``value`` that are no seeds."""
+def scored_graph(seen: DataFrame) -> DataFrame:
+    """Each ``pattern`` with each ``value`` it precedes, whether that is a ``seed``, and its ``score``."""
     spark = seen.sparkSession
     edges = write_table(seen.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), fresh_path(spark, "identifier-graph"))
     scored = edges.withColumn("score", F.col("seed").cast("double"))
@@ -129,7 +149,43 @@ def trusted_identifiers(seen: DataFrame) -> DataFrame:
         scored = edges.join(values, "value", "left").withColumn(
             "score", F.when(F.col("seed"), F.lit(1.0)).otherwise(F.coalesce("by_context", F.lit(0.0)))
         )
-    return scored.where(~F.col("seed") & (F.col("score") >= TRUST)).select("value").distinct()
+    return scored
+
+
+def _led_words(text: Column, patterns: Column) -> Column:
+    """Start and end of the words without digits that one of some patterns precedes."""
+    groups = [F.regexp_extract_all(text, F.lit(LED), i).alias(name) for i, name in enumerate(("lead", "pattern", "value"))]
+    pairs = F.filter(F.arrays_zip(F.split(text, LED, -1).alias("before"), *groups), lambda pair: pair["value"].isNotNull())
+
+    def add(done: Column, pair: Column) -> Column:
+        start = done["at"] + F.char_length(pair["before"]) + F.char_length(pair["lead"])
+        value = _word(pair["value"])
+        span = F.struct(start.alias("start"), (start + F.char_length(value)).alias("end"))
+        wanted = F.array_contains(patterns, _pattern(pair["pattern"])) & (F.char_length(value) >= LEAST_LENGTH)
+        found = F.when(wanted, F.array_append(done["found"], span)).otherwise(done["found"])
+        return F.struct(start.alias("at"), found.alias("found"))
+
+    empty = F.array().cast("array<struct<start:int,end:int>>")
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda done: done["found"])
+
+
+def plain_identifiers(docs: DataFrame, graph: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of the identifiers without digits."""
+    spark = docs.sparkSession
+    leads = graph.groupBy("pattern").agg(F.sum("score").alias("trusted"), F.count("*").alias("support"))
+    leads = leads.where((F.col("support") >= LEAST_SUPPORT) & (F.col("trusted") / F.col("support") >= TRUST))
+    leads = write_table(leads, fresh_path(spark, "identifier-leads"))
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    groups = [F.regexp_extract_all("text", F.lit(LED), i).alias(name) for i, name in ((1, "pattern"), (2, "value"))]
+    words = texts.select("doc_id", F.explode(F.arrays_zip(*groups)).alias("w"))
+    words = words.select("doc_id", _pattern(F.col("w.pattern")).alias("pattern"), _word(F.col("w.value")).alias("value"))
+    words = words.where(F.char_length("value") >= LEAST_LENGTH)
+    plain = words.join(leads, "pattern", "left_semi").select("pattern", "value").distinct().groupBy("pattern").agg(F.count("*").alias("plain"))
+    kept = plain.join(leads, "pattern").where(F.col("trusted") / (F.col("support") + F.col("plain")) >= TRUST)
+    kept = write_table(kept.select("pattern"), fresh_path(spark, "identifier-leads"))
+    holders = words.join(kept, "pattern").groupBy("doc_id").agg(F.collect_set("pattern").alias("patterns"))
+    spans = texts.join(holders, "doc_id").select("doc_id", F.explode(_led_words(F.col("text"), F.col("patterns"))).alias("s"))
+    return spans.select("doc_id", "s.start", "s.end")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -142,10 +198,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     seen = write_table(mentions(docs), fresh_path(spark, "mentions"))
-    found = (
-        seen.where(~F.col("seed")).join(trusted_identifiers(seen), "value")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("context"))
-    )
+    graph = scored_graph(seen)
+    trusted = graph.where(~F.col("seed") & (F.col("score") >= TRUST)).select("value").distinct()
+    spans = seen.where(~F.col("seed")).join(trusted, "value").select("doc_id", "start", "end")
+    spans = spans.unionByName(plain_identifiers(docs, graph))
+    found = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("context"))
     return formal_spans(docs).join(found, "doc_id", "left").withColumn(
         "context", F.coalesce(_named("context", F.col("context")), F.array().cast("array<string>"))
     )

@@ -201,6 +201,17 @@ def test_context_leads_to_identifiers_of_unknown_form(spark):
     assert found[30] == [f"context:{start}:{len(some[30])}"] and not found[31]
 
 
+def test_context_is_learnt_from_and_leads_to_words_without_digits(spark):
+    # Made-up contact lines and account names.
+    names = [a + b for a in ("jane", "omar", "lena", "igor", "mary", "tomas") for b in (".doe", ".roe", "_poe", "-low", "kay")]
+    some = [f"{sentence(i, 5)} contact: {name}@mail.example and the {name}@post.example" for i, name in enumerate(names)]
+    some += [f"{sentence(77, 5)} contact: member/4711x", "é contact: janedoe. Contact: omar-roe", "room: janedoe", "a/jane1@mail.example"]
+    some += [f"the {word}" for word in set(sentence(5, 200).split())]
+    found = {r.doc_id: r.context for r in privacy.personal_data(documents(spark, some)).collect()}
+    spans = {i: [some[i][int(a) : int(b)] for _, a, b in (s.split(":") for s in context)] for i, context in found.items() if context}
+    assert spans == {30: ["member/4711x"], 31: ["janedoe", "omar-roe"]}
+
+
 def cut(values):
     seen, out = set(), {}
     for i, text in enumerate(values):
