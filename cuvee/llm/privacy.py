@@ -122,7 +122,10 @@ def _pattern(lead: Column) -> Column:
 
 
 def mentions(docs: DataFrame) -> DataFrame:
-    """Everything that looks like an identifier, with the pattern before it and whether it is a seed."""
+    """Everything that looks like an identifier, with the pattern before it and whether it is a seed.
+
+    The pattern is empty where no word comes right before, as at the start of a text or in a list.
+    """
     found = docs.select(F.col("doc_id").cast("long"), F.explode(matches(F.coalesce("text", F.lit("")), MENTION)).alias("m"))
     value = _word(F.col("m.value"))
     rows = found.select(
@@ -132,14 +135,13 @@ def mentions(docs: DataFrame) -> DataFrame:
     seed = F.lit(False)
     for kind, form in FORMS.items():
         seed = seed | F.when(F.regexp_like("value", F.lit(f"^(?:{form})$")), is_kind(kind, F.col("value"))).otherwise(False)
-    rows = rows.where(F.col("pattern") != "").withColumn("seed", seed)
-    return rows.where(F.col("seed") | (F.char_length("value") >= LEAST_LENGTH))
+    return rows.withColumn("seed", seed).where(F.col("seed") | (F.char_length("value") >= LEAST_LENGTH))
 
 
 def scored_graph(seen: DataFrame) -> DataFrame:
     """Each ``pattern`` with each ``value`` it precedes, whether that is a ``seed``, and its ``score``."""
     spark = seen.sparkSession
-    edges = write_table(seen.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), fresh_path(spark, "identifier-graph"))
+    edges = write_table(seen.where("pattern <> ''").groupBy("pattern", "value").agg(F.max("seed").alias("seed")), fresh_path(spark, "identifier-graph"))
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
         patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("support"))

@@ -212,6 +212,14 @@ def test_context_is_learnt_from_and_leads_to_words_without_digits(spark):
     assert spans == {30: ["member/4711x"], 31: ["janedoe", "omar-roe"]}
 
 
+def test_trusted_identifiers_are_found_in_lists_and_at_the_start(spark):
+    # Made-up contact lines and account names.
+    some = [f"contact: user{i}@mail.example" for i in range(30)] + ["contact: user4711a", "contact: user4712b"]
+    some += ["user4711a", "accounts: user4711a, user4712b, user4713c"]
+    found = {r.doc_id: r.context for r in privacy.personal_data(documents(spark, some)).collect()}
+    assert found[32] == ["context:0:9"] and found[33] == ["context:10:19", "context:21:30"]
+
+
 def cut(values):
     seen, out = set(), {}
     for i, text in enumerate(values):
