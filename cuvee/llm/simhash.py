@@ -56,15 +56,17 @@ def text_fingerprint(text: bytes | None, shingle: int) -> int:
     return int(np.packbits(ones * 2 > last, bitorder="little").view("<u8")[0])
 
 
+def _prints(texts: pa.Array, shingle: int) -> pa.Array:
+    values = np.fromiter((text_fingerprint(t.as_py(), shingle) for t in texts), np.uint64, len(texts))
+    return pa.array(values.view(np.int64))
+
+
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """``doc_id`` and the signed 64-bit ``fingerprint`` of every row's text (null: no words)."""
 
     def run(batches):
         for batch in batches:
-            values = np.fromiter(
-                (text_fingerprint(t.as_py(), shingle) for t in batch.column(1)), np.uint64, batch.num_rows
-            )
-            yield pa.record_batch([batch.column(0), pa.array(values.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), _prints(batch.column(1), shingle)], names=["doc_id", "fingerprint"])
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fingerprint long")
 
@@ -139,14 +141,8 @@ def fingerprint_links(prints: DataFrame, radius: int, block_rows: int = 1024) ->
     return map_shards(in_blocks(shards, "shard", "fingerprint", block_rows), search, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """Group documents whose fingerprints are chained within ``radius`` bits.
-
-    Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest ``doc_id`` of its group.  Texts that are null or hold no
-    word share fingerprint 0.  Rows with a null ``doc_id`` take part; their group has the
-    smallest id that is not null, if any.  Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """Every row's ``doc_id`` and ``fingerprint``, its group's ``component`` and smallest id, ``component_id``."""
     spark = docs.sparkSession
     prints = write_table(fingerprints(docs, shingle), fresh_path(spark, "fingerprints"))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
@@ -157,8 +153,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
         .select("fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component"))
     )
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    of_print = named.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint").select(
+    of_print = named.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """Group documents whose fingerprints are chained within ``radius`` bits.
+
+    Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and
+    ``component_id``, the smallest ``doc_id`` of its group.  Texts that are null or hold no
+    word share fingerprint 0.  Rows with a null ``doc_id`` take part; their group has the
+    smallest id that is not null, if any.  Other columns are ignored.
+    """
+    return _grouped(docs, shingle, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -166,14 +173,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """One row of each near-duplicate group, unchanged: the one with the smallest ``doc_id``.
 
-    Of rows that share this ``doc_id``, one stays.  Rows without a ``doc_id`` all stay.
+    Of a group's rows that share this ``doc_id``, one stays.  Different texts with one ``doc_id`` are
+    judged each by its own group.  Rows without a ``doc_id`` all stay.
     """
-    groups = write_table(near_duplicates(docs, shingle, radius), fresh_path(docs.sparkSession, "near-duplicates"))
+    groups = write_table(_grouped(docs, shingle, radius), fresh_path(docs.sparkSession, "near-duplicates"))
     kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not repeated.isEmpty():
-        several = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(several)
+
+        @F.arrow_udf("long")
+        def fingerprint(texts: pa.Array) -> pa.Array:
+            return _prints(texts, shingle)
+
+        first = groups.where("doc_id IS NOT NULL").groupBy("component").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
+        several = docs.join(repeated, "doc_id", "left_semi").select(
+            "doc_id", fingerprint(F.col("text").cast("binary")).alias("fingerprint"), F.struct(*docs.columns).alias("row")
+        )
+        several = several.join(first.select("first.*"), ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+        kept = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(several.select("row.*"))
     return kept.select(*docs.columns)
 
 

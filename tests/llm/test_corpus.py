@@ -84,6 +84,15 @@ def test_simhash_groups_match_all_pairs(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_texts_that_share_an_id_are_reduced_each_in_its_own_group(spark):
+    a, b, c, d = (sentence(i, 60) for i in range(4))
+    rows = [(3, a), (5, a), (5, b), (6, c), (6, d), (6, d), (8, c), (9, d), (None, a)]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in rows], "doc_id long, text string, fingerprint string")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(3, a), (5, b), (6, c), (6, d), (None, a)])
+
+
 def test_close_fingerprints_meet_even_in_large_shards(spark):
     draw = np.random.default_rng(5)
     centre = int(draw.integers(1 << 60))
