@@ -34,7 +34,8 @@ MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 #: An e-mail address, a phone or card number, or a run of characters that has a digit and no address.
 MENTION = (
     FORMS["email"] + r"|\+[0-9][\x20().0-9-]+[0-9]|(?<![0-9])[0-9](?:[\x20-]?[0-9]){15,}+"
-    r"|(?<![A-Za-z0-9._%+@/-])(?![A-Za-z0-9._%+/-]*+(?<!/)@[A-Za-z0-9-]++\.[A-Za-z0-9-])[A-Za-z._%+@/-]*+[0-9][A-Za-z0-9._%+@/-]*+"
+    r"|(?<![A-Za-z0-9._%+@/-])(?=[A-Za-z._%+@/-]*+[0-9])"
+    r"(?![A-Za-z0-9._%+/-]*+(?<!/)@[A-Za-z0-9-]++\.[A-Za-z0-9-])[A-Za-z0-9._%+@/-]++"
 )
 LEAD = r"(\p{L}[\p{L}_]*[^\p{L}]{0,4})$"
 #: A pattern right before a word without digits; the word itself is only looked at.
