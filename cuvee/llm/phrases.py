@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,14 +75,23 @@ def _phrase_hashes(batch: pa.RecordBatch) -> np.ndarray:
     return out
 
 
-def _added(phrases: DataFrame, words: np.ndarray) -> np.ndarray | None:
+def _sent(spark: SparkSession, words: np.ndarray) -> Broadcast:
+    """A filter for the tasks, compressed as most of its words may be empty."""
+    return spark.sparkContext.broadcast(zlib.compress(words.tobytes(), 1))
+
+
+def _received(sent: Broadcast | None) -> np.ndarray | None:
+    return None if sent is None else np.frombuffer(zlib.decompress(sent.value), np.uint64)
+
+
+def _added(phrases: DataFrame, known: Broadcast) -> Broadcast | None:
     """The filter with some phrases more, or None if it holds them all."""
-    shared = phrases.sparkSession.sparkContext.broadcast(words)
 
     def run(batches):
+        words = _received(known)
         for batch in batches:
             hashes = _phrase_hashes(batch)
-            places = _places(hashes[~_proposed(hashes, shared.value)]).ravel()
+            places = _places(hashes[~_proposed(hashes, words)]).ravel()
             word, of = np.unique(places >> np.uint64(6), return_inverse=True)
             mask = np.zeros(len(word), np.uint64)
             np.bitwise_or.at(mask, of, np.uint64(1) << (places & np.uint64(63)))
@@ -90,12 +100,12 @@ def _added(phrases: DataFrame, words: np.ndarray) -> np.ndarray | None:
     new = phrases.select("lang", "phrase").mapInArrow(run, "word long, mask long").groupBy("word").agg(F.bit_or("mask")).toArrow()
     if not new.num_rows:
         return None
-    words = words.copy()
+    words = _received(known).copy()
     words[new.column(0).to_numpy()] |= new.column(1).to_numpy().view(np.uint64)
-    return words
+    return _sent(phrases.sparkSession, words)
 
 
-def _phrases(lang: str, texts: pa.Array, lengths: range, known: np.ndarray | None, before: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _phrases(lang: str, texts: pa.Array, lengths: range, known: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Distinct phrases of some texts with their counts, for each of the ``lengths``.
 
     Of two words and more, only those count whose two parts one word shorter are ``known``, and
@@ -115,7 +125,7 @@ def _phrases(lang: str, texts: pa.Array, lengths: range, known: np.ndarray | Non
         counts = np.bincount(at_place, minlength=len(names))[real]
         yield names.take(pa.array(real)), counts
         yield pa.nulls(1, pa.string()), np.array([counts.sum()])
-    if known is None or lengths[-1] == 1:
+    if lengths[-1] == 1:
         return
     word_hashes = hashes = _word_hashes(names.to_pylist(), lang)
     passing = _proposed(hashes, known) & ~ends
@@ -142,20 +152,19 @@ def _phrases(lang: str, texts: pa.Array, lengths: range, known: np.ndarray | Non
             counted[at] = (old & _proposed(hashes, before))[which]
 
 
-def _counts(docs: DataFrame, least: int, lengths: range, known: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
+def _counts(docs: DataFrame, least: int, lengths: range, known: Broadcast, before: Broadcast | None = None) -> DataFrame:
     """Phrases of the given ``lengths`` that occur ``least`` times, as ``lang``, ``phrase`` and ``n``.
 
     With lengths from 1 on, a row without a phrase holds the number of all words.
     """
-    share = docs.sparkSession.sparkContext.broadcast
-    known_words, old_words = share(known), share(before)
 
     def run(batches):
+        filters = _received(known), _received(before)
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
                 langs = batch.column(0).slice(first, len(texts))
                 for lang in pc.unique(langs).to_pylist():
-                    for phrases, counts in _phrases(lang, texts.filter(pc.equal(langs, lang)), lengths, known_words.value, old_words.value):
+                    for phrases, counts in _phrases(lang, texts.filter(pc.equal(langs, lang)), lengths, *filters):
                         yield pa.record_batch([pa.repeat(lang, len(counts)), phrases, pa.array(counts)], names=["lang", "phrase", "n"])
 
     counted = docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -171,7 +180,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> Dat
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"), "doc_id")
     sample = write_table(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("lang", "text"), fresh_path(spark, "phrase-sample"))
-    texts, known = texts.select("lang", "text"), np.zeros(FILTER_WORDS, np.uint64)
+    texts, known = texts.select("lang", "text"), _sent(spark, np.zeros(FILTER_WORDS, np.uint64))
     for length in range(1, longest):
         proposals = _counts(sample, SAMPLE_LEAST, range(length, length + 1), known).where("phrase IS NOT NULL")
         grown = _added(proposals, known)
