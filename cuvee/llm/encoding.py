@@ -47,13 +47,13 @@ def encoder_for(definition: Broadcast) -> "TextEncoder":
     return _encoders[hash(text)]
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of a column of texts of some megabytes each, with their first row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
         yield start, texts.slice(start, end - start)
         start = end
 

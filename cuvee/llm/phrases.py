@@ -1,14 +1,14 @@
 """Mining collocations: phrases whose words occur together far more than apart.
 
 Frequent phrases are found as Toivonen's algorithm finds frequent sets.  A sample of the
-documents proposes phrases.  One pass over all documents then counts exactly the proposed
-phrases and their *negative border*: every phrase that was not proposed although both phrases
-one word shorter were.  Where one of the border is frequent after all, a longer phrase may have
-been missed, so the proposals grow by it and another pass counts the new border.  The result is
-complete once no pass adds a frequent phrase.
+documents proposes phrases of frequent words.  One pass over all documents then counts exactly
+the proposed phrases and their *negative border*: every phrase that was not proposed although
+both phrases one word shorter were.  Where one of the border is frequent after all, a longer
+phrase may have been missed, so the proposals grow by it and another pass counts the new border.
 
 Tasks know the proposals as a Bloom filter of fixed size.  A phrase that it takes for proposed
-by mistake is counted in vain, which changes no result.
+by mistake is counted in vain, which changes no result.  Phrases are counted by two 64-bit
+hashes, of their last word and of what comes before it; only frequent ones get their text back.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from cuvee.sources.tables import load_table, write_table
 from cuvee.workspace import fresh_path
 
 LONGEST = 4
+SLICE_BYTES = 6 << 20
 #: One document in so many is sampled, and proposes what occurs at least twice.
 SAMPLED = 8
 SAMPLE_LEAST = 2
@@ -58,23 +59,6 @@ def _proposed(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return ((words[(places >> np.uint64(6)).astype(np.int64)] >> (places & np.uint64(63))) & np.uint64(1)).all(axis=1)
 
 
-def _phrase_hashes(batch: pa.RecordBatch) -> np.ndarray:
-    """The hashes of stored phrases, from ``lang`` and ``phrase``."""
-    out = np.zeros(batch.num_rows, np.uint64)
-    langs = batch.column("lang").to_pylist()
-    for lang in set(langs):
-        rows = np.flatnonzero(np.array([one == lang for one in langs]))
-        words = pc.split_pattern(batch.column("phrase").take(pa.array(rows)), " ")
-        hashes, sizes = _word_hashes(words.flatten().to_pylist(), lang), words.value_lengths().to_numpy()
-        first = np.cumsum(sizes) - sizes
-        found = hashes[first]
-        for n in range(1, int(sizes.max())):
-            longer = sizes > n
-            found[longer] = _extended(found[longer], hashes[first[longer] + n])
-        out[rows] = found
-    return out
-
-
 def _sent(spark: SparkSession, words: np.ndarray) -> Broadcast:
     """A filter for the tasks, compressed as most of its words may be empty."""
     return spark.sparkContext.broadcast(zlib.compress(words.tobytes(), 1))
@@ -85,19 +69,19 @@ def _received(sent: Broadcast | None) -> np.ndarray | None:
 
 
 def _added(phrases: DataFrame, known: Broadcast) -> Broadcast | None:
-    """The filter with some phrases more, or None if it holds them all."""
+    """The filter with the stored phrases ``before`` and ``last`` make, or None if it holds them all."""
 
     def run(batches):
         words = _received(known)
         for batch in batches:
-            hashes = _phrase_hashes(batch)
+            hashes = _extended(*(column.to_numpy().view(np.uint64) for column in batch.columns))
             places = _places(hashes[~_proposed(hashes, words)]).ravel()
             word, of = np.unique(places >> np.uint64(6), return_inverse=True)
             mask = np.zeros(len(word), np.uint64)
             np.bitwise_or.at(mask, of, np.uint64(1) << (places & np.uint64(63)))
             yield pa.record_batch([pa.array(word.astype(np.int64)), pa.array(mask.view(np.int64))], names=["word", "mask"])
 
-    new = phrases.select("lang", "phrase").mapInArrow(run, "word long, mask long").groupBy("word").agg(F.bit_or("mask")).toArrow()
+    new = phrases.select("before", "last").mapInArrow(run, "word long, mask long").groupBy("word").agg(F.bit_or("mask")).toArrow()
     if not new.num_rows:
         return None
     words = _received(known).copy()
@@ -105,94 +89,133 @@ def _added(phrases: DataFrame, known: Broadcast) -> Broadcast | None:
     return _sent(phrases.sparkSession, words)
 
 
-def _phrases(lang: str, texts: pa.Array, lengths: range, known: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Distinct phrases of some texts with their counts, for each of the ``lengths``.
+class Pieces:
+    """The words of some texts of one language, and the pieces that punctuation cuts them into."""
+
+    def __init__(self, lang: str, texts: pa.Array):
+        marked = pc.replace_substring_regex(pc.ascii_lower(texts), r"[.,;:!?\n\x0b\x0c\r]", " . ")
+        words = pc.ascii_split_whitespace(marked)
+        coded = words.flatten().dictionary_encode()
+        self.names, self.at_place = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        self.ends = pc.is_in(self.names, pa.array([".", ""], self.names.type)).to_numpy(zero_copy_only=False)
+        self.hashes = _word_hashes(self.names.to_pylist(), lang)
+        cuts = self.ends[self.at_place].astype(np.int64)
+        starts = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
+        np.add.at(cuts, starts[starts < len(cuts)], 1)
+        self.piece = np.cumsum(cuts)
+
+    def phrases(self, lengths: range, known: np.ndarray, earlier: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each length: the hashes of distinct phrases before their last word, of that word, and counts.
+
+        Only phrases whose two parts one word shorter are ``known`` count.  With the filter of an
+        ``earlier`` pass, only those not counted then do, and they are followed to their full length.
+        """
+        hashes, last_words = self.hashes, self.hashes[self.at_place]
+        passing = _proposed(hashes, known) & ~self.ends
+        phrase = np.where(passing[self.at_place], self.at_place, -1)
+        counted = None if earlier is None else (_proposed(hashes, earlier) & ~self.ends)[self.at_place]
+        for last in range(1, lengths[-1]):
+            whole = (phrase[:-1] >= 0) & (phrase[1:] >= 0) & (self.piece[:-last] == self.piece[last:])
+            at = np.flatnonzero(whole)
+            found = pa.array(phrase[at] * len(self.names) + self.at_place[at + last]).dictionary_encode()
+            which = found.indices.to_numpy()
+            first = np.zeros(len(found.dictionary), np.int64)
+            first[which[::-1]] = at[::-1]
+            before, end = hashes[phrase[first]], last_words[first + last]
+            new = np.ones(len(first), bool) if counted is None else ~(counted[first] & counted[first + 1])
+            if last + 1 in lengths:
+                yield before[new], end[new], np.bincount(which, minlength=len(first))[new]
+            hashes = _extended(before, end)
+            passing = _proposed(hashes, known)
+            if counted is not None:
+                old = ~new & _proposed(hashes, earlier)
+                passing |= new
+                counted = np.zeros(len(whole), bool)
+                counted[at] = old[which]
+            phrase = np.full(len(whole), -1)
+            phrase[at] = np.where(passing[which], which, -1)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Pieces]]:
+    """The texts of ``lang`` and ``text`` batches, some megabytes of one language at a time."""
+    for batch in batches:
+        for first, texts in text_slices(batch.column(1), SLICE_BYTES):
+            langs = batch.column(0).slice(first, len(texts))
+            for lang in pc.unique(langs).to_pylist():
+                yield lang, Pieces(lang, texts.filter(pc.equal(langs, lang)))
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``lang``, ``word``, ``hash`` and count ``n`` of all words; the row without a word counts them all."""
 
-    Of two words and more, only those count whose two parts one word shorter are ``known``, and
-    not both in the filter ``before``.
-    """
-    marked = pc.replace_substring_regex(pc.ascii_lower(texts), r"[.,;:!?\n\x0b\x0c\r]", " . ")
-    words = pc.ascii_split_whitespace(marked)
-    coded = words.flatten().dictionary_encode()
-    names, at_place = coded.dictionary.cast(pa.string()), coded.indices.to_numpy().astype(np.int64)
-    ends = pc.is_in(names, pa.array([".", ""])).to_numpy(zero_copy_only=False)
-    piece = ends[at_place].astype(np.int64)
-    starts = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
-    np.add.at(piece, starts[starts < len(piece)], 1)
-    piece = np.cumsum(piece)
-    if 1 in lengths:
-        real = np.flatnonzero(~ends)
-        counts = np.bincount(at_place, minlength=len(names))[real]
-        yield names.take(pa.array(real)), counts
-        yield pa.nulls(1, pa.string()), np.array([counts.sum()])
-    if lengths[-1] == 1:
-        return
-    word_hashes = hashes = _word_hashes(names.to_pylist(), lang)
-    passing = _proposed(hashes, known) & ~ends
-    phrase = np.where(passing[at_place], at_place, -1)
-    counted = np.zeros(len(phrase), bool) if before is None else (_proposed(hashes, before) & ~ends)[at_place]
-    for length in range(2, lengths[-1] + 1):
-        last = length - 1
-        whole = (phrase[:-1] >= 0) & (phrase[1:] >= 0) & (piece[:-last] == piece[last:])
-        at = np.flatnonzero(whole)
-        found = pa.array(phrase[at] * len(names) + at_place[at + last]).dictionary_encode()
-        which = found.indices.to_numpy()
-        first = np.zeros(len(found.dictionary), np.int64)
-        first[which[::-1]] = at[::-1]
-        old = counted[first] & counted[first + 1]
-        if length in lengths:
-            new = np.flatnonzero(~old)
-            parts = [names.take(pa.array(at_place[first[new] + i])) for i in range(length)]
-            yield pc.binary_join_element_wise(*parts, " "), np.bincount(which, minlength=len(first))[new]
-        hashes = _extended(hashes[phrase[first]], word_hashes[at_place[first + last]])
-        phrase = np.full(len(whole), -1)
-        phrase[at] = np.where(_proposed(hashes, known)[which], which, -1)
-        counted = np.zeros(len(whole), bool)
-        if before is not None and len(at):
-            counted[at] = (old & _proposed(hashes, before))[which]
-
-
-def _counts(docs: DataFrame, least: int, lengths: range, known: Broadcast, before: Broadcast | None = None) -> DataFrame:
-    """Phrases of the given ``lengths`` that occur ``least`` times, as ``lang``, ``phrase`` and ``n``.
-
-    With lengths from 1 on, a row without a phrase holds the number of all words.
-    """
+    def run(batches):
+        for lang, pieces in _pieces(batches):
+            real = np.flatnonzero(~pieces.ends)
+            counts = np.bincount(pieces.at_place, minlength=len(pieces.names))[real]
+            words = pa.concat_arrays([pieces.names.take(pa.array(real)).cast(pa.string()), pa.nulls(1, pa.string())])
+            hashes = pa.array(np.append(pieces.hashes[real], np.uint64(0)).view(np.int64))
+            yield pa.record_batch([pa.repeat(lang, len(words)), words, hashes, pa.array(np.append(counts, counts.sum()))], names=["lang", "word", "hash", "n"])
+
+    return texts.mapInArrow(run, "lang string, word string, hash long, n long").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
+
+
+def _phrase_counts(texts: DataFrame, lengths: range, known: Broadcast, earlier: Broadcast | None = None) -> DataFrame:
+    """Counts ``n`` of the phrases that :meth:`Pieces.phrases` finds, by the hashes ``before`` and ``last``."""
 
     def run(batches):
-        filters = _received(known), _received(before)
-        for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
-                langs = batch.column(0).slice(first, len(texts))
-                for lang in pc.unique(langs).to_pylist():
-                    for phrases, counts in _phrases(lang, texts.filter(pc.equal(langs, lang)), lengths, *filters):
-                        yield pa.record_batch([pa.repeat(lang, len(counts)), phrases, pa.array(counts)], names=["lang", "phrase", "n"])
+        filters = _received(known), _received(earlier)
+        for _, pieces in _pieces(batches):
+            for before, last, counts in pieces.phrases(lengths, *filters):
+                yield pa.record_batch([pa.array(before.view(np.int64)), pa.array(last.view(np.int64)), pa.array(counts)], names=["before", "last", "n"])
 
-    counted = docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counted.where((F.col("n") >= least) | F.col("phrase").isNull())
+    return texts.mapInArrow(run, "before long, last long, n long").groupBy("before", "last").agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> DataFrame:
+def _named(counted: DataFrame, words: DataFrame, longest: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of counted phrases, put together from those one word shorter."""
+
+    def run(batches):
+        for batch in batches:
+            before, last = (batch.column(i).to_numpy().view(np.uint64) for i in range(2))
+            yield pa.record_batch([*batch.columns, pa.array(_extended(before, last).view(np.int64))], names=[*batch.schema.names, "hash"])
+
+    path = fresh_path(counted.sparkSession, "frequent-phrases")
+    hashed = write_table(counted.mapInArrow(run, "before long, last long, n long, hash long"), f"{path}/counts")
+    shorter = words.select("lang", F.col("word").alias("phrase"), "n", "hash")
+    ends = words.select(F.col("hash").alias("last"), "word")
+    named = shorter
+    for _ in range(1, longest):
+        start = shorter.select("lang", F.col("phrase").alias("start"), F.col("hash").alias("before"))
+        shorter = hashed.join(start, "before").join(ends, "last").select("lang", F.concat_ws(" ", "start", "word").alias("phrase"), "n", "hash")
+        named = named.unionByName(shorter)
+    return write_table(named.select("lang", "phrase", "n"), f"{path}/named")
+
+
+def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times in the texts of their ``lang``.
 
-    Returns ``lang``, ``phrase`` and the exact count ``n``; the row without a phrase counts the
-    language's words.
+    Returns ``lang``, ``phrase`` and the exact count ``n``, and all words of each ``lang`` as ``total``.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"), "doc_id")
-    sample = write_table(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("lang", "text"), fresh_path(spark, "phrase-sample"))
-    texts, known = texts.select("lang", "text"), _sent(spark, np.zeros(FILTER_WORDS, np.uint64))
-    for length in range(1, longest):
-        proposals = _counts(sample, SAMPLE_LEAST, range(length, length + 1), known).where("phrase IS NOT NULL")
-        grown = _added(proposals, known)
-        if grown is None:
-            break
-        known = grown
-    path, before, lengths, step = fresh_path(spark, "phrases"), None, range(1, longest + 1), 0
-    while known is not None:
-        found = write_table(_counts(texts, least, lengths, known, before), f"{path}/pass={step}")
-        before, known = known, _added(found.where("phrase IS NOT NULL"), known)
-        lengths, step = range(2, longest + 1), step + 1
-    return spark.read.parquet(path).select("lang", "phrase", "n")
+    spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "phrases")
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"), "doc_id")
+    words = write_table(_word_counts(texts.select("lang", "text")).where((F.col("n") >= least) | F.col("word").isNull()), f"{path}/words")
+    totals, words = words.where("word IS NULL").select("lang", F.col("n").alias("total")), words.where("word IS NOT NULL")
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("lang", "text")
+    sample, texts = write_table(sample, f"{path}/sample"), texts.select("lang", "text")
+
+    known = _sent(spark, np.zeros(FILTER_WORDS, np.uint64))
+    known = _added(words.select(F.lit(0).cast("long").alias("before"), F.col("hash").alias("last")), known) or known
+    for length in range(2, longest):
+        proposed = _phrase_counts(sample, range(length, length + 1), known).where(F.col("n") >= SAMPLE_LEAST)
+        known = _added(proposed, known) or known
+    counted = write_table(_phrase_counts(texts, range(2, longest + 1), known).where(F.col("n") >= least), f"{path}/counted/pass=0")
+    grown = _added(counted, known)
+    if grown is not None:
+        # What this pass finds is followed to its full length at once, so nothing is left for a third.
+        more = _phrase_counts(texts, range(3, longest + 1), grown, known).where(F.col("n") >= least)
+        write_table(more, f"{path}/counted/pass=1")
+    counted = spark.read.parquet(f"{path}/counted").select("before", "last", "n").distinct()
+    return _named(counted, words, longest), totals
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame:
@@ -205,8 +228,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
     language's words.  Null texts are empty, a null ``lang`` is ``und``, rows that repeat count each
     time, and an empty table has no phrases.
     """
-    counted = frequent_phrases(docs, least)
-    frequent, totals = counted.where("phrase IS NOT NULL"), counted.where("phrase IS NULL").select("lang", F.col("n").alias("total"))
+    frequent, totals = frequent_phrases(docs, least)
     words = F.split("phrase", " ")
     candidates = frequent.where(F.size(words) > 1).select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
     part = lambda start, size: F.array_join(F.slice("words", start, size), " ")
