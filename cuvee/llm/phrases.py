@@ -29,7 +29,7 @@ from cuvee.sources.tables import load_table, write_table
 from cuvee.workspace import fresh_path
 
 LONGEST = 4
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 #: One document in so many is sampled, and proposes what occurs at least twice.
 SAMPLED = 8
 SAMPLE_LEAST = 2
