@@ -39,7 +39,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words that have a letter or digit, their places in the text, and the texts' edges."""
     words = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string())))
     coded, edges = words.flatten().dictionary_encode(), words.offsets.to_numpy() - words.offsets[0].as_py()
-    plain = [_PUNCTUATION.sub("", word) for word in coded.dictionary.to_pylist()]
+    plain = [_PUNCTUATION.sub("", word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
     hashes = np.fromiter((xxhash.xxh64_intdigest(word) if word else 0 for word in plain), np.uint64, len(plain))
     hashes = hashes[coded.indices.to_numpy()]
     kept = np.flatnonzero(hashes)

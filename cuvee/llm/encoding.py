@@ -21,9 +21,10 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
 SLICE_BYTES = 12 << 20
-#: Punctuation that may end a word and is encoded apart from the letters before it.
+#: Punctuation that may end a word and is encoded apart from the letters before it.  Other letters
+#: than A-Z may be taken apart before encoding, and their marks then belong to what follows.
 ENDINGS = ".,;:!?$%&*#"
-_STEM_AND_END = rf"(?s)^(?P<stem>.*\pL)(?P<end>[{ENDINGS}]+)$"
+_STEM_AND_END = rf"(?s)^(?P<stem>.*[A-Za-z])(?P<end>[{ENDINGS}]+)$"
 _encoders: dict[int, "TextEncoder"] = {}
 
 
@@ -110,7 +111,7 @@ class TextEncoder:
         """Where the ids of each text start in the pool, and how many they are; new texts are encoded."""
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        texts = distinct.to_pylist()
+        texts = distinct.to_numpy(zero_copy_only=False).tolist()
         numbers = list(map(self.known.get, texts))
         new = [text for text, number in zip(texts, numbers) if number is None]
         if new:

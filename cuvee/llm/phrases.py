@@ -38,7 +38,7 @@ _PROBES = np.arange(4, dtype=np.uint64)
 _NEXT_WORD, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _word_hashes(words: list[str], lang: str) -> np.ndarray:
+def _word_hashes(words: np.ndarray, lang: str) -> np.ndarray:
     seed = zlib.crc32(lang.encode())
     return np.fromiter((xxhash.xxh3_64_intdigest(word, seed) for word in words), np.uint64, len(words))
 
@@ -98,7 +98,7 @@ class Pieces:
         coded = words.flatten().dictionary_encode()
         self.names, self.at_place = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         self.ends = pc.is_in(self.names, pa.array([".", ""], self.names.type)).to_numpy(zero_copy_only=False)
-        self.hashes = _word_hashes(self.names.to_pylist(), lang)
+        self.hashes = _word_hashes(self.names.to_numpy(zero_copy_only=False), lang)
         cuts = self.ends[self.at_place].astype(np.int64)
         starts = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
         np.add.at(cuts, starts[starts < len(cuts)], 1)

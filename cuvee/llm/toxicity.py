@@ -4,8 +4,8 @@ Many simple *voters* look at a text: lexicon voters fire on one word, pattern vo
 word with one beginning.  They are drawn from a bounded sample of labelled rows.  A
 generative label model starts from the votes on labelled documents.  From the votes on all
 documents it then estimates how often each voter fires on toxic and on clean texts and how far
-voters repeat each other, and gives every vote pattern a probability of being toxic.  A linear classifier is trained on those probabilities
-and scores the texts.
+voters repeat each other, and gives every vote pattern a probability of being toxic.  A linear
+classifier is trained on those probabilities and scores the texts.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from cuvee.workspace import fresh_path
 
 #: Most labelled rows of each class from which voters are drawn.
 SAMPLED_ROWS = 8000
-VOTERS = 256
 STEMS = range(3, 7)
 #: Least log-likelihood ratio between a word's documents and the classes; chance reaches it once in millions of words.
 LEAST_EVIDENCE = 25.0
@@ -37,9 +36,9 @@ DEPENDENT = 0.7
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Voters (``=word`` or ``beginning``) with their weights, and the intercept."""
+    """Voters, each with the terms it fires on (``=word`` or ``beginning``), their weights, and the intercept."""
 
-    voters: tuple[str, ...]
+    voters: tuple[tuple[str, ...], ...]
     weights: tuple[float, ...]
     intercept: float
 
@@ -67,7 +66,7 @@ def _words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct lower-case words of some texts, the number of each word in order, and the texts' edges."""
     words = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string())))
     coded = words.flatten().dictionary_encode()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
 
 
 def known_labels(labels: DataFrame) -> DataFrame:
@@ -77,44 +76,50 @@ def known_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
-    """``text`` and ``toxic`` of at most ``most_rows`` labelled rows per class, none of them held out."""
+    """``text``, ``toxic`` and a ``mark`` of at most ``most_rows`` labelled rows per class, none of them held out."""
     known = known_labels(labels)
     drawn = [known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for value in (0, 1)]
-    return docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic", F.xxhash64("doc_id", "text").alias("mark"))
 
 
-def _draw_voters(sample: DataFrame, count: int) -> tuple[str, ...]:
-    """The words and beginnings that tell toxic sample rows from clean ones best."""
+def _draw_voters(sample: DataFrame) -> tuple[tuple[str, ...], ...]:
+    """All words and beginnings that tell toxic sample rows from clean ones, as voters.
+
+    Terms that fire on the same rows, as a word and its beginnings often do, are one voter.  A
+    term needs some twenty rows to count, so the sample's size bounds their number.
+    """
 
     def run(batches):
         for batch in batches:
-            toxic, seen = batch.column(1).to_numpy(), {}
+            toxic, marks, seen = batch.column(1).to_numpy(), batch.column(2).to_pylist(), {}
             words, which, edges = _words(batch.column(0))
             terms = [_terms(word) for word in words]
             for row, (start, end) in enumerate(zip(edges, edges[1:])):
                 for term in {t for w in np.unique(which[start:end]) for t in terms[w]}:
-                    seen.setdefault(term, [0, 0])[toxic[row]] += 1
-            counts = np.array(list(seen.values()), np.int64).reshape(-1, 2)
-            yield pa.record_batch(
-                [pa.array(list(seen), pa.string()), pa.array(counts[:, 0]), pa.array(counts[:, 1])], names=["term", "clean", "toxic"]
-            )
+                    counts = seen.setdefault(term, [0, 0, 0])
+                    counts[toxic[row]] += 1
+                    counts[2] ^= marks[row]
+            counts = np.array(list(seen.values()), np.int64).reshape(-1, 3)
+            yield pa.record_batch([pa.array(list(seen), pa.string()), *map(pa.array, counts.T.copy())], names=["term", "clean", "toxic", "rows"])
 
     rows = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if len(rows) < 2:
         return ()
-    counted = sample.mapInArrow(run, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counted = sample.mapInArrow(run, "term string, clean long, toxic long, rows long").groupBy("term").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_xor("rows").alias("rows")
+    )
     in_toxic, in_clean = (F.col("toxic") + 0.5) / (rows[1] + 1), (F.col("clean") + 0.5) / (rows[0] + 1)
     seen, share = F.col("toxic") + F.col("clean"), rows[1] / (rows[0] + rows[1])
     part = lambda count, expected: F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
     evidence = 2 * (part(F.col("toxic"), seen * share) + part(F.col("clean"), seen * (1 - share)))
     telling = counted.where((in_toxic > 4 * in_clean) & (evidence >= LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "term").limit(count)
-    return tuple(row.term for row in best.collect())
+    voters = telling.groupBy("clean", "toxic", "rows").agg(F.array_sort(F.collect_list("term")).alias("terms"))
+    return tuple(sorted(tuple(row.terms) for row in voters.select("terms").collect()))
 
 
-def votes(text: Column, voters: tuple[str, ...]) -> Column:
+def votes(text: Column, voters: tuple[tuple[str, ...], ...]) -> Column:
     """The sorted numbers of the voters that fire on a whole text; null counts as empty."""
-    number = {term: i for i, term in enumerate(voters)}
+    number = {term: i for i, terms in enumerate(voters) for term in terms}
 
     def fired(texts: pa.Array) -> Iterator[list[int]]:
         words, which, edges = _words(texts)
@@ -189,7 +194,7 @@ def _estimate(patterns: DataFrame, width: int, model: LabelModel | None = None)
     return LabelModel(float(np.clip(toxic[-1, -1] / (toxic[-1, -1] + clean[-1, -1]), 1e-6, 1 - 1e-6)), on_toxic, on_clean, alike.sum(axis=1))
 
 
-def fit_votes(voted: DataFrame, voters: tuple[str, ...]) -> ToxicityModel:
+def fit_votes(voted: DataFrame, voters: tuple[tuple[str, ...], ...]) -> ToxicityModel:
     """Fit the label model and the classifier to ``votes``, of which some have a ``known`` label."""
     spark, width = voted.sparkSession, len(voters)
     patterns = write_table(voted.groupBy("votes", "known").agg(F.count("*").alias("documents")), fresh_path(spark, "vote-patterns"))
@@ -199,7 +204,7 @@ def fit_votes(voted: DataFrame, voters: tuple[str, ...]) -> ToxicityModel:
 
     def run(batches):
         for batch in batches:
-            toxic = _toxic_share(batch, _matrix(batch.column("votes"), width), model)
+            toxic = model.posterior(_matrix(batch.column("votes"), width))
             for label, share in ((1.0, toxic), (0.0, 1 - toxic)):
                 weight = pa.array(share * batch.column("documents").to_numpy())
                 yield pa.record_batch([batch.column("votes"), pa.array(np.full(batch.num_rows, label)), weight], names=["votes", "label", "weight"])
@@ -221,7 +226,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sampled_rows: int = SAMPLED
     """
     spark = docs.sparkSession
     sample = write_table(labelled_sample(docs, labels, sampled_rows), fresh_path(spark, "labelled-sample"))
-    voters = _draw_voters(sample, VOTERS)
+    voters = _draw_voters(sample)
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
         votes(F.col("text"), voters).alias("votes"),

@@ -312,3 +312,28 @@ def test_words_are_encoded_alike_alone_and_in_texts():
 def test_checksum_of_kept_bytes(spark):
     row = passages.without_repeats(documents(spark, ["abc"])).collect()[0]
     assert hashlib.sha256(row.kept).hexdigest() == hashlib.sha256(b"abc").hexdigest()
+
+
+def test_a_large_toxic_vocabulary_is_learnt_whole(spark):
+    # Made-up labelled texts: each toxic one holds one of a hundred invented insults.
+    insults = [f"{a}{b}{c}ax" for a in "bdfgk" for b in "aeiou" for c in ("zz", "vr", "pl", "xt")]
+    rows = [(i, f"{sentence(i, 20)} {insults[i // 2 % 100]} {sentence(i + 9000, 8)}" if i % 2 else sentence(i, 28)) for i in range(8000)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
+    found = [r for r in toxicity.toxicity_scores(docs, labels).collect() if r.held_out]
+    assert np.mean([r.predicted for r in found if r.doc_id % 2]) >= 0.95
+    assert np.mean([r.predicted for r in found if not r.doc_id % 2]) <= 0.01
+
+
+def test_every_letter_before_punctuation_is_encoded_like_the_tokenizer_does(spark):
+    import os
+    import unicodedata
+
+    import pyarrow as pa
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], encoding.TOKENIZER_FILE))
+    letters = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c))[0] in "LM"]
+    for end in encoding.ENDINGS:
+        words = [f"ab{letter}{end}" for letter in letters]
+        want = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids, sizes = encoding.TextEncoder(tokenizer).encode(pa.array(words))
+        assert sizes.tolist() == list(map(len, want)) and ids.tolist() == [i for one in want for i in one]
