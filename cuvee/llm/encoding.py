@@ -19,8 +19,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
-SLICE_BYTES = 12 << 20
+CACHED_WORDS = 250_000
+SLICE_BYTES = 6 << 20
 #: Punctuation that may end a word and is encoded apart from the letters before it.  Other letters
 #: than A-Z may be taken apart before encoding, and their marks then belong to what follows.
 ENDINGS = ".,;:!?$%&*#"
@@ -48,6 +48,12 @@ def encoder_for(definition: Broadcast) -> "TextEncoder":
     return _encoders[hash(text)]
 
 
+def release_memory() -> None:
+    """Hand memory that this worker has freed back to the system; Spark keeps workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of a column of texts of some megabytes each, with their first row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -57,6 +63,7 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tupl
         end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
         yield start, texts.slice(start, end - start)
         start = end
+    release_memory()
 
 
 class TextEncoder:

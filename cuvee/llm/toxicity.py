@@ -21,6 +21,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuvee.llm.encoding import release_memory
 from cuvee.sources.tables import load_table, write_table
 from cuvee.workspace import fresh_path
 
@@ -133,7 +134,9 @@ def votes(text: Column, voters: tuple[tuple[str, ...], ...]) -> Column:
     @F.arrow_udf("array<int>")
     def vote(texts: pa.Array) -> pa.Array:
         parts = (texts.slice(start, 512) for start in range(0, len(texts), 512))
-        return pa.array([row for part in parts for row in fired(part)], pa.list_(pa.int32()))
+        found = pa.array([row for part in parts for row in fired(part)], pa.list_(pa.int32()))
+        release_memory()
+        return found
 
     return vote(text)
 
