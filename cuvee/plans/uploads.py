@@ -17,7 +17,7 @@ from cuvee.operators.prepare import features_array, assemble_features
 from cuvee.plans import model as M
 from cuvee.plans.jobs import train, train_then_evaluate
 from cuvee.sources.delimited import SAMPLE_FILE_SCHEMA, scan_delimited
-from cuvee.sources.landing import one_per_name, read_lines, read_uploads, split_lines
+from cuvee.sources.landing import one_per_name, read_uploads, split_lines
 from cuvee.sources.tables import load_table, write_table
 
 
@@ -130,17 +130,19 @@ def _with_rejections(result: DataFrame, rejected: DataFrame, bad: DataFrame) ->
     )
 
 
+def _accepted_rows(spark: SparkSession, landing: str, suffix: str, clean_quotes: bool) -> DataFrame:
+    """Typed rows of the uploads with the expected header, one upload per name.  Each file is read once."""
+    uploads, _ = one_per_name(read_uploads(spark, landing, suffix))
+    return U.typed_lines(split_lines(U.accepted_uploads(uploads, clean_quotes)), SAMPLE_FILE_SCHEMA)
+
+
 def prepare_training_table(spark: SparkSession, landing: str) -> DataFrame:
     """Landed comma training files to ``(features, label)``.
 
-    Rows come from the CSV reader with the declared schema, from files whose header is
-    exactly the expected one, keeping rows whose every field parsed and whose grade is
-    at least 0.
+    Rows come from files whose header is exactly the expected one, keeping rows whose every
+    field is a valid number and whose grade is at least 0.
     """
-    accepted = U.accepted_files(read_lines(spark, landing, suffix="_train.csv"), clean_quotes=False)
-    rows = scan_delimited(spark, landing, ",", SAMPLE_FILE_SCHEMA, suffix="_train.csv").join(
-        accepted.select("file_name"), "file_name", "left_semi"
-    )
+    rows = _accepted_rows(spark, landing, "_train.csv", clean_quotes=False)
     complete = rows.where(
         F.col(LABEL).isNotNull() & (F.col(LABEL) >= 0) & ~F.exists(F.array(*FEATURES), lambda v: v.isNull())
     )
@@ -154,10 +156,7 @@ def prepare_holdout_table(spark: SparkSession, landing: str, exclude: float | No
     Only files whose header names, with quotes removed, are exactly the expected ones
     are used.  Null features stay null; the scorer rejects them.
     """
-    accepted = U.accepted_files(read_lines(spark, landing, suffix="_holdout.csv"), clean_quotes=True)
-    rows = scan_delimited(spark, landing, ";", SAMPLE_FILE_SCHEMA, suffix="_holdout.csv").join(
-        accepted.select("file_name"), "file_name", "left_semi"
-    )
+    rows = _accepted_rows(spark, landing, "_holdout.csv", clean_quotes=True)
     kept = rows.where(F.col(LABEL).isNotNull())
     if exclude is not None:
         kept = kept.where(F.col(LABEL) != F.lit(exclude))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cuvee.columns import FEATURES, INTEGER_FEATURES, LABEL
+from cuvee.functions.text import typed_value
 
 # Declared schema of a sample file: the features by position, then the grade.
 SAMPLE_FILE_SCHEMA = T.StructType(
@@ -44,6 +45,7 @@ def scan_delimited(
 
     ``quote`` is the character that encloses fields; without one, quotes are ordinary text.
 
+    With a schema every field is read as text first; see ``typed_value`` for what is a valid number.
     Returns ``file_name`` followed by the schema's columns.  With ``suffix`` only files
     whose name ends with it are read (a partition filter for landed uploads).
     """
@@ -58,12 +60,13 @@ def scan_delimited(
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
-        reader = reader.schema(schema)
+        reader = reader.schema(T.StructType([T.StructField(field.name, T.StringType()) for field in schema]))
     df = with_file_name(reader.csv(path))
     if suffix is not None:
         df = df.where(F.col("file_name").endswith(suffix))
-    columns = [c for c in df.columns if c != "file_name"]
-    return df.select("file_name", *columns)
+    if schema is not None:
+        return df.select("file_name", *(typed_value(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema))
+    return df.select("file_name", *(c for c in df.columns if c != "file_name"))
 
 
 def scan_csv(

@@ -107,3 +107,32 @@ def test_quoted_comma_files_read_like_plain_ones(spark, scratch):
     found = delimited.scan_csv(spark, f"{scratch}/quoted", schema=None).drop("file_name")
     want = spark.read.csv(f"{scratch}/quoted", header=True, inferSchema=True)
     assert found.dtypes == want.dtypes and found.collect() == want.collect()
+
+
+def test_only_plain_numbers_in_range_are_read(spark, scratch):
+    fields = ["5d", "7f", "0x1p3", "1e999", "NaN", " 1e-2 ", "5.0", "+.5", "99999999999"]
+    schema = delimited.T.StructType([delimited.T.StructField(f"x{i}", delimited.T.DoubleType()) for i in range(6)]
+                                    + [delimited.T.StructField("n", delimited.T.IntegerType()), delimited.T.StructField("y", delimited.T.DoubleType()),
+                                       delimited.T.StructField("m", delimited.T.IntegerType())])
+    for sep in ",;":
+        path = _write(scratch, f"numbers{ord(sep)}.csv", f"header\n{sep.join(fields)}\n")
+        (row,) = delimited.scan_delimited(spark, path, sep, schema).collect()
+        assert tuple(row)[1:] == (None, None, None, None, None, 0.01, None, 0.5, None)
+
+
+def test_prepared_tables_read_numbers_by_the_same_rule_and_each_file_once(spark, scratch):
+    from cuvee.columns import UPLOAD_HEADER
+    from cuvee.plans import uploads
+
+    good = ["7.4", "0.7", "0", "1.9", "0.076", "11", "34", "0.9978", "3.51", "0.56", "9.4", "5"]
+    lines = [good, ["5d", *good[1:]], [*good[:3], "1e999", *good[4:]], [*good[:-1], "0x1p3"], [*good[:-1], "3"], good[:4]]
+    for suffix, sep in (("train", ","), ("holdout", ";")):
+        text = "\n".join(sep.join(fields) for fields in [UPLOAD_HEADER, *lines, [" "]]) + "\r\n"
+        _write(scratch, f"file_name=a_{suffix}.csv/part.txt", text)
+        _write(scratch, f"file_name=b_{suffix}.csv/part.txt", text.replace("pH", "PH"))
+    train = uploads.prepare_training_table(spark, scratch)
+    assert sorted((tuple(r.features), r.label) for r in train.collect()) == [(tuple(map(float, good[:-1])), g) for g in (3.0, 5.0)]
+    holdout = uploads.prepare_holdout_table(spark, scratch)
+    assert [(r.fixed_acidity, r.residual_sugar, r.quality) for r in holdout.collect()] == [(7.4, 1.9, 5), (None, 1.9, 5), (7.4, None, 5)]
+    for table in (train, holdout):
+        assert table._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
