@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cuvee import workspace
 from cuvee.columns import EXCLUDED_GRADE
 from cuvee.functions.timeparts import utc_month
-from cuvee.operators import metrics
+from cuvee.operators import metrics, ranking
 from cuvee.operators import scores as S
 from cuvee.sources.tables import load_table, write_table
 
@@ -88,6 +88,17 @@ def calibration_bins(spark: SparkSession, tables_dir: str, bins: int = 10) -> Da
     )
 
 
+def class_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each version's probability for a grade ranks the arrivals of that grade above others."""
+    return ranking.class_auc(_graded(spark, tables_dir), VERSION)
+
+
+def f1_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """95% confidence interval of each version's weighted F1; an arrival's scores are drawn together."""
+    found = ranking.f1_intervals(_graded(spark, tables_dir), VERSION, "arrival_id")
+    return found.withColumnRenamed("units", "arrivals")
+
+
 def prediction_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each version predicts each class, graded or not."""
     counts = (
@@ -384,3 +395,24 @@ SELECT model_version, lab, CAST(sum(n) AS BIGINT) AS rows,
        sum(tp) / sum(n) AS accuracy
 FROM classes GROUP BY model_version, lab
 """
+
+CLASS_AUC_SQL = """
+WITH g AS (SELECT model_version, CAST(label AS DOUBLE) AS label, probability FROM past_scores WHERE label IS NOT NULL),
+c AS (SELECT DISTINCT model_version, label AS class FROM g),
+s AS (
+    SELECT model_version, class, label = class AS hit,
+           CASE WHEN class < 0 OR class <> floor(class) OR coalesce(isnan(probability[CAST(class AS INT) + 1]), true) THEN 0
+                ELSE probability[CAST(class AS INT) + 1] END AS score
+    FROM g JOIN c USING (model_version)
+), r AS (
+    SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY model_version, class, score) - 1) / 2.0 AS place
+    FROM s WINDOW w AS (PARTITION BY model_version, class ORDER BY score)
+), t AS (
+    SELECT model_version, class, count(*) FILTER (hit) AS positives, count(*) FILTER (NOT hit) AS negatives,
+           sum(place) FILTER (hit) AS places
+    FROM r GROUP BY model_version, class
+)
+SELECT model_version, class, positives, negatives,
+       CASE WHEN negatives > 0 THEN CAST((places - positives * (positives + 1) / 2.0) / positives / negatives AS DOUBLE) END AS auc
+FROM t
+"""

@@ -14,6 +14,7 @@ CASES = [
     (stored_scores.top_confusions, stored_scores.TOP_CONFUSIONS_SQL),
     (stored_scores.log_loss, stored_scores.LOG_LOSS_SQL),
     (stored_scores.calibration_bins, stored_scores.CALIBRATION_BINS_SQL),
+    (stored_scores.class_auc, stored_scores.CLASS_AUC_SQL),
     (stored_scores.prediction_distribution, stored_scores.PREDICTION_DISTRIBUTION_SQL),
     (stored_scores.model_agreement, stored_scores.MODEL_AGREEMENT_SQL),
     (stored_scores.weighted_f1, stored_scores.WEIGHTED_F1_SQL),
