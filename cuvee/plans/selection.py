@@ -120,6 +120,12 @@ def retrain(
     )
 
 
+def whole_grades(scores: DataFrame) -> DataFrame:
+    """``arrival_id`` and grade of each arrival: its latest grade that is a whole number of at least 0."""
+    usable = scores.where((F.col("label") >= 0) & (F.col("label") == F.floor("label")))
+    return arrival_grades(usable).withColumnRenamed("label", LABEL)
+
+
 def tune_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validate four penalty strengths on the training samples; the default can
     collapse the model to one class."""
@@ -134,8 +140,7 @@ def retrain_on_graded_arrivals(spark: SparkSession, tables_dir: str) -> DataFram
     An arrival counts once, with its latest grade that is a whole number of at least 0.
     """
     out = workspace.fresh_path(spark, "retrain_on_graded_arrivals")
-    scores = load_table(spark, tables_dir, "past_scores").where((F.col("label") >= 0) & (F.col("label") == F.floor("label")))
-    grades = arrival_grades(scores).withColumnRenamed("label", LABEL)
+    grades = whole_grades(load_table(spark, tables_dir, "past_scores"))
     graded = distinct_arrivals(load_table(spark, tables_dir, "arrivals")).join(grades, "arrival_id")
     result = retrain(
         load_table(spark, tables_dir, "train_samples"), graded, load_table(spark, tables_dir, "holdout_samples"),
