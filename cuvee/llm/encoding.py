@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 690_000
 SLICE_BYTES = 6 << 20
 #: Punctuation that may end a word and is encoded apart from the letters before it.  Other letters
 #: than A-Z may be taken apart before encoding, and their marks then belong to what follows.
