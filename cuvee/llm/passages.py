@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm.shards import whole_groups
 from cuvee.sources.tables import load_table, write_table
 from cuvee.workspace import fresh_path
 
@@ -30,6 +29,7 @@ WINDOW = 100
 GRAM = 32
 SLICE_BYTES = 1 << 18
 LARGE_BUCKET = 256
+OPEN_COLUMNS = ["part", "doc_id", "first", "offsets", "windows"]
 _PLACE_BITS = np.uint64(31)
 _BYTE_BUCKETS = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * 2 + 1
 _A, _B, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(31)
@@ -83,17 +83,28 @@ class Runs:
         return (ends ^ (ends >> _TURN)) * _B + (self.high - self.low).astype(np.uint64)
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts some at a time, so that their buckets fit in the processor's cache."""
-    held, first, size = [], 0, 0
-    for i, text in enumerate(texts):
-        held.append(text.as_py() or b"")
-        size += len(held[-1])
-        if size >= SLICE_BYTES:
-            yield first, held
-            held, first, size = [], i + 1, 0
+def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """The texts some at a time, so that their buckets fit in the processor's cache.
+
+    Yields pieces with the row and place where each starts.  Long texts come in pieces that
+    overlap, so that each window lies in exactly one.
+    """
+    held, size = [], 0
+    for row, text in enumerate(texts):
+        data = text.as_py() or b""
+        for start in range(0, max(1, len(data) - WINDOW + 1), SLICE_BYTES):
+            held.append((row, start, data[start : start + SLICE_BYTES + WINDOW - 1]))
+            size += len(held[-1][2])
+            if size >= SLICE_BYTES:
+                yield _columns(held)
+                held, size = [], 0
     if size:
-        yield first, held
+        yield _columns(held)
+
+
+def _columns(pieces: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    rows, starts, texts = zip(*pieces)
+    return np.array(rows, np.int64), np.array(starts, np.int64), list(texts)
 
 
 def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,10 +115,10 @@ def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         docs, parts = batch.column(0).to_numpy(), []
-        for first, texts in _slices(batch.column(1)):
+        for rows, places, texts in _slices(batch.column(1)):
             runs = Runs(texts)
-            start = runs.low - runs.edges[runs.text]
-            parts.append((runs.bucket, runs.contexts(), docs[first + runs.text], (start << 8) | (runs.high - runs.low)))
+            start = runs.low - runs.edges[runs.text] + places[runs.text]
+            parts.append((runs.bucket, runs.contexts(), docs[rows[runs.text]], (start << 8) | (runs.high - runs.low)))
         if not parts:
             continue
         bucket, context, doc, span = (np.concatenate(column) for column in zip(*parts))
@@ -154,59 +165,109 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["bucket", "doc_id", "span", "open"])
 
 
+def _passages(batch: pa.RecordBatch) -> Iterator[tuple[list[tuple[int, int, int, int]], bytes]]:
+    """The open runs of a batch's documents some at a time, with the bytes that each run's windows cover."""
+    runs, held, size = [], [], 0
+    for doc, text, wanted in zip(*(batch.column(name) for name in ("doc_id", "text", "runs"))):
+        doc, data = doc.as_py(), text.as_py()
+        for run in wanted.as_py():
+            start, count = run["span"] >> 8, (run["span"] & 255) + 1
+            runs.append((doc, run["span"], run["bucket"], run["parts"]))
+            held.append(data[start : start + count + WINDOW - 1])
+            size += len(held[-1])
+            if size >= SLICE_BYTES:
+                yield runs, b"".join(held)
+                runs, held, size = [], [], 0
+    if runs:
+        yield runs, b"".join(held)
+
+
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``values`` between two edges."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The window identifiers of each document's open runs, split by value for large buckets."""
-    names = ["part", "doc_id", "first", "offsets", "windows"]
+    """The window identifiers of open runs, split by value for large buckets.
+
+    Of equal windows that are looked at together only the first is sent to its bucket, so a
+    passage that very many documents hold sends few.  The others are known repeats: their rows
+    have no windows, their span in ``first``, and are dealt to any bucket.
+    """
     for batch in batches:
-        wanted = batch.column("runs").to_pylist()
-        rows = []
-        for first, texts in _slices(batch.column("text")):
-            joined = b"".join(texts)
-            windows, base = _buckets(np.frombuffer(joined, np.uint8))[1], 0
-            for i, text in enumerate(texts, first):
-                doc = batch.column("doc_id")[i].as_py()
-                for run in wanted[i]:
-                    start, count = run["span"] >> 8, (run["span"] & 255) + 1
-                    values = windows[base + start : base + start + count]
-                    part = values % np.uint64(run["parts"])
-                    for p in np.unique(part).tolist():
-                        at = np.flatnonzero(part == p)
-                        rows.append((run["bucket"] ^ p, doc, start, at.astype(np.uint8).tobytes(), values[at].tobytes()))
-                base += len(text)
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], names=names)
+        for runs, data in _passages(batch):
+            doc, span, bucket, parts = np.array(runs, np.int64).T
+            start, count = span >> 8, (span & 255) + 1
+            run = np.repeat(np.arange(len(runs)), count)
+            offset = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+            value = _buckets(np.frombuffer(data, np.uint8))[1][np.arange(len(run)) + run * (WINDOW - 1)]
+            part = bucket[run] ^ (value % parts[run].astype(np.uint64)).astype(np.int64)
+            order = np.lexsort((start[run] + offset, doc[run], value, part))
+            again = np.zeros(len(run), bool)
+            again[order[1:]] = (value[order][1:] == value[order][:-1]) & (part[order][1:] == part[order][:-1])
+            sent = np.flatnonzero(~again)
+            sent = sent[np.lexsort((offset[sent], part[sent], run[sent]))]
+            heads = np.flatnonzero(np.diff(run[sent], prepend=-1) | (part[sent] != np.roll(part[sent], 1)))
+            edges, first = np.append(heads, len(sent)), sent[heads]
+            yield pa.record_batch(
+                [part[first], doc[run[first]], start[run[first]], _packed(offset[sent].astype(np.uint8), edges), _packed(value[sent], edges)],
+                names=OPEN_COLUMNS,
+            )
+            known, low, high = _bounds(run, offset, np.flatnonzero(again))
+            nothing = pa.array([b""] * len(known), pa.binary())
+            spans = ((start[known] + low) << 8) | (high - low)
+            yield pa.record_batch([doc[known] ^ (spans << 20), doc[known], spans, nothing, nothing], names=OPEN_COLUMNS)
+
+
+def _bounds(row: np.ndarray, place: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that hold chosen windows, and the first and last place chosen in each.
+
+    ``chosen`` ascends, and so do rows and the places within a row.
+    """
+    rows, edge = np.unique(row[chosen], return_index=True)
+    last = np.append(edge[1:], len(chosen))[: len(rows)] - 1
+    return rows, place[chosen[edge]], place[chosen[last]]
 
 
 def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first and last window of each open run that occurs earlier.
+    """The first and last window of each open run that occurs earlier, from rows in order of part and place.
 
-    A run's windows overlap, so these two bound what it covers.
+    A run's windows overlap, so these two bound what it covers.  Between batches only the
+    different windows of the last part are kept.  Large buckets are split by value, which bounds
+    these however often one window occurs.
     """
-    for table, _ in whole_groups(batches, ("part",)):
-        offsets = table.column("offsets").to_pylist()
-        row = np.repeat(np.arange(table.num_rows), [len(o) for o in offsets])
-        start = table.column("first").to_numpy()[row] + np.frombuffer(b"".join(offsets), np.uint8)
-        value = np.frombuffer(b"".join(table.column("windows").to_pylist()), np.uint64)
-        part, doc = table.column("part").to_numpy()[row], table.column("doc_id").to_numpy()
-        order = np.lexsort((start, doc[row], value, part))
-        same = (value[order][1:] == value[order][:-1]) & (part[order][1:] == part[order][:-1])
-        again = np.sort(order[1:][same])
-        if not len(again):
+    last, seen = None, np.zeros(0, np.uint64)
+    for batch in batches:
+        parts, docs, firsts = (batch.column(i).to_numpy() for i in range(3))
+        offsets = batch.column("offsets").to_pylist()
+        sizes = np.array([len(o) for o in offsets], np.int64)
+        known = sizes == 0
+        yield pa.record_batch([docs[known], firsts[known]], names=["doc_id", "span"])
+        if known.all():
             continue
-        rows, edge = np.unique(row[again], return_index=True)
-        last = np.append(edge[1:], len(again)) - 1
-        low = start[again[edge]]
-        yield pa.record_batch([pa.array(doc[rows]), pa.array((low << 8) | (start[again[last]] - low))], names=["doc_id", "span"])
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        place = firsts[row] + np.frombuffer(b"".join(offsets), np.uint8)
+        value, part = np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint64), parts[row]
+        order = np.lexsort((np.arange(len(row)), value, part))
+        again = np.zeros(len(row), bool)
+        again[order[1:]] = (value[order][1:] == value[order][:-1]) & (part[order][1:] == part[order][:-1])
+        if part[0] == last:
+            again |= (part == last) & np.isin(value, seen)
+        own = np.unique(value[part == part[-1]])
+        seen, last = np.union1d(seen, own) if part[-1] == last else own, part[-1]
+        rows, low, high = _bounds(row, place, np.flatnonzero(again))
+        yield pa.record_batch([docs[rows], (low << 8) | (high - low)], names=["doc_id", "span"])
 
 
 def _cut(text: bytes, spans: list[int]) -> tuple[bytes, int]:
     """What is left of a text without the windows of some spans, and the number of holes."""
-    gone = np.zeros(len(text) + 1, np.int32)
-    at = np.array(spans, np.int64)
-    np.add.at(gone, at >> 8, 1)
-    np.add.at(gone, (at >> 8) + (at & 255) + WINDOW, -1)
-    removed = np.cumsum(gone)[:-1] > 0
-    return np.frombuffer(text, np.uint8)[~removed].tobytes(), int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))
+    at = np.sort(np.array(spans, np.int64))
+    low, high = at >> 8, np.maximum.accumulate((at >> 8) + (at & 255) + WINDOW)
+    new = np.flatnonzero(low[1:] > high[:-1]) + 1
+    starts, ends = low[np.append(0, new)], high[np.append(new - 1, len(high) - 1)]
+    kept = zip([0, *ends.tolist()], [*starts.tolist(), len(text)])
+    return b"".join(text[a:b] for a, b in kept), len(starts)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -231,7 +292,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     windows = texts.join(wanted, "doc_id").mapInArrow(
         _open_windows, "part long, doc_id long, first long, offsets binary, windows binary"
     )
-    again = windows.repartition("part").sortWithinPartitions("part").mapInArrow(_repeated_windows, "doc_id long, span long")
+    again = windows.repartition("part").sortWithinPartitions("part", "doc_id", "first").mapInArrow(_repeated_windows, "doc_id long, span long")
     spans = settled.where("NOT open").select("doc_id", "span").unionByName(again)
     return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 

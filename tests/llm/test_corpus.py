@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -256,6 +257,23 @@ def test_repeated_passages_match_every_window(spark, batch_rows):
     assert {r.doc_id: tuple(r)[1:] for r in found} == cut(some)
 
 
+def test_a_passage_in_many_surroundings_and_long_texts_in_pieces(spark, monkeypatch):
+    # Made-up documents that share one passage, each between words of its own, and two long ones.
+    passage = sentence(99, 40)
+    some = [f"{sentence(i, 9)} {passage[i % 9 :]} {sentence(i + 500, 9)}" for i in range(300)]
+    long = sentence(7, 2000)
+    some += [long, "odd " + long[:5000], "y" * 4000]
+    expected = cut(some)
+    found = passages.without_repeats(documents(spark, some)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == expected
+    column = pa.array([(text or "").encode() for text in some])
+    monkeypatch.setattr(passages, "SLICE_BYTES", 1000)
+    pieces = [piece for rows, places, texts in passages._slices(column) for piece in zip(rows, places, texts)]
+    assert max(len(text) for _, _, text in pieces) < 1100
+    windows = [(row, place + i) for row, place, text in pieces for i in range(len(text) - 99)]
+    assert sorted(windows) == [(row, i) for row, text in enumerate(some) for i in range(len(text) - 99)]
+
+
 def test_embedding_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "SHARD_ROWS", 20)
     draw = np.random.default_rng(3)
