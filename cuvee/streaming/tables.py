@@ -1,6 +1,7 @@
 """Streaming jobs over the arrival and stored-score tables, run to the end of the
 table with an ``availableNow`` trigger: each function reads its table as a stream,
-processes everything available, and returns the job's result table."""
+processes everything available, and returns the job's result table.  Running totals are
+written out as a table with one row per key once a run has ended."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cuvee import workspace
 from cuvee.plans import model as M
 from cuvee.plans.jobs import shared_model_path
-from cuvee.sources.tables import table_path
+from cuvee.sources.tables import replace_table, table_path
 from cuvee.streaming import jobs
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -34,7 +35,7 @@ def stream_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = workspace.fresh_path(spark, "stream_daily_metrics")
     scores = table_stream(spark, tables_dir, "past_scores")
     jobs.run_to_end(jobs.start_daily_metrics(scores, f"{out}/table", f"{out}/checkpoint", AVAILABLE_NOW))
-    return jobs.read_daily_metrics(spark, f"{out}/table")
+    return replace_table(jobs.read_daily_metrics(spark, f"{out}/table"), f"{out}/result")
 
 
 def stream_dedupe_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def stream_feature_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = workspace.fresh_path(spark, "stream_feature_monitor")
     arrivals = table_stream(spark, tables_dir, "arrivals")
     jobs.run_to_end(jobs.start_feature_monitor(arrivals, f"{out}/table", f"{out}/checkpoint", AVAILABLE_NOW))
-    return jobs.read_feature_monitor(spark, f"{out}/table")
+    return replace_table(jobs.read_feature_monitor(spark, f"{out}/table"), f"{out}/result")
 
 
 def stream_lab_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +59,15 @@ def stream_lab_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = workspace.fresh_path(spark, "stream_lab_throughput")
     arrivals = table_stream(spark, tables_dir, "arrivals")
     jobs.run_to_end(jobs.start_lab_throughput(arrivals, f"{out}/table", f"{out}/checkpoint", AVAILABLE_NOW))
-    return jobs.read_lab_throughput(spark, f"{out}/table")
+    return replace_table(jobs.read_lab_throughput(spark, f"{out}/table"), f"{out}/result")
+
+
+def stream_lab_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a lab's readings of a feature shifted against its earlier ones."""
+    out = workspace.fresh_path(spark, "stream_lab_alarm")
+    arrivals = table_stream(spark, tables_dir, "arrivals")
+    jobs.run_to_end(jobs.start_lab_alarms(arrivals, f"{out}/table", f"{out}/checkpoint", AVAILABLE_NOW))
+    return jobs.read_lab_alarms(spark, f"{out}/table")
 
 
 def stream_score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +117,17 @@ SELECT lower(trim(lab_name)) AS lab,
        count(DISTINCT arrival_id) AS arrivals
 FROM arrivals GROUP BY 1, 2
 """
+
+STREAM_LAB_ALARM_SQL = "WITH a AS (SELECT DISTINCT * FROM arrivals), r AS (\n" + "\nUNION ALL\n".join(
+    f"""SELECT lower(trim(lab_name)) AS lab, '{f}' AS feature, CAST(timezone('UTC', arrived_at) AS DATE) AS day, {f}::DOUBLE AS x
+FROM a WHERE {f} IS NOT NULL AND NOT isnan({f}::DOUBLE)"""
+    for f in _FEATURE_NAMES
+) + """), d AS (SELECT lab, feature, day, count(*) AS readings, avg(x) AS mean FROM r GROUP BY 1, 2, 3),
+e AS (
+    SELECT d.*, count(*) AS n, avg(r.x) AS earlier_mean, stddev_samp(r.x) AS s
+    FROM d JOIN r ON r.lab IS NOT DISTINCT FROM d.lab AND r.feature = d.feature AND r.day < d.day
+    GROUP BY ALL
+)
+SELECT lab, feature, day, readings, mean, earlier_mean, (mean - earlier_mean) / (s / sqrt(readings)) AS shift
+FROM e WHERE n >= 30 AND s > 0 AND abs((mean - earlier_mean) / (s / sqrt(readings))) > 4
+"""

@@ -55,6 +55,7 @@ CASES = [
     (streams.stream_dedupe_arrivals, streams.STREAM_DEDUPE_ARRIVALS_SQL),
     (streams.stream_feature_monitor, streams.STREAM_FEATURE_MONITOR_SQL),
     (streams.stream_lab_throughput, streams.STREAM_LAB_THROUGHPUT_SQL),
+    (streams.stream_lab_alarm, streams.STREAM_LAB_ALARM_SQL),
 ]
 
 SCALES = ["sf0.001"] + (["odd"] if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) else [])
