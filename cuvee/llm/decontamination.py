@@ -1,12 +1,13 @@
 """Finding benchmark items inside documents, word for word or nearly so.
 
-Texts are read as lower-case words without punctuation.  Wherever a document has a shingle of
-some item, every window of that item's number of words around it gets a SimHash fingerprint.
-A multi-index over the items' fingerprints finds all items within a Hamming radius: of eight
-bytes, one must then differ in at most two bits, and the index knows for each byte value which
-items have such a byte.  What it finds is verified by the exact weighted similarity of the
-shingles, in which a shingle weighs as often as it occurs.  A document shorter than an item is
-compared with it as a whole.
+Texts are read as lower-case words without punctuation.  The shingles of a document name the
+items that have them; an item stays in question if the whole document shares enough with it.
+Every window of such an item's number of words around a shared shingle gets a SimHash
+fingerprint.  A multi-index over the items' fingerprints finds all items within a Hamming
+radius: of eight bytes, one must then differ in at most two bits, and the index knows for each
+byte value which items have such a byte.  What it finds is verified by the exact weighted
+similarity of the shingles, in which a shingle weighs as often as it occurs.  A document shorter
+than an item is compared with it as a whole.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ BYTE_RADIUS = 2
 #: The largest total distance of which one byte in eight has at most BYTE_RADIUS bits.
 RADIUS = 8 * (BYTE_RADIUS + 1) - 1
 ITEMS_AT_ONCE = 20_000
+WINDOWS_AT_ONCE = 16_384
 _NEAR = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= BYTE_RADIUS
 _PUNCTUATION = re.compile(r"[\W_]+")
 
@@ -64,6 +66,27 @@ def _window_prints(shingles: np.ndarray, width: int) -> np.ndarray:
     return np.packbits(2 * (sums[width:] - sums[:-width]) > width, axis=1)
 
 
+def _overlaps(text: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """For every window of ``text`` as long as ``item``: how many shingles both share, counting repeats.
+
+    An occurrence counts in those windows that hold it and, before it, fewer equal shingles than
+    the item has.  These windows follow one another, so it is enough to note the first and the last.
+    """
+    width, windows = len(item), len(text) - len(item) + 1
+    values, times = np.unique(item, return_counts=True)
+    value = np.minimum(np.searchsorted(values, text), len(values) - 1)
+    at = np.flatnonzero(values[value] == text)
+    at = at[np.argsort(value[at], kind="stable")]
+    value = value[at]
+    earlier = np.arange(len(at)) - times[value]
+    surplus = (earlier >= 0) & (value[earlier] == value)
+    first = np.maximum(np.maximum(at - width + 1, 0), np.where(surplus, at[earlier] + 1, 0))
+    last = np.minimum(at, windows - 1)
+    some = first <= last
+    change = np.bincount(first[some], minlength=windows + 1) - np.bincount(last[some] + 1, minlength=windows + 1)
+    return np.cumsum(change[:windows])
+
+
 @dataclass
 class _Items:
     """Items of one length in words, with their fingerprint index."""
@@ -74,6 +97,23 @@ class _Items:
     index: np.ndarray
 
 
+@dataclass
+class _Known:
+    """Which items have a shingle, and how often: ``values`` ascend, and ``edges`` bound each one's entries."""
+
+    values: np.ndarray
+    edges: np.ndarray
+    items: np.ndarray
+    times: np.ndarray
+
+    def shared(self, spots: np.ndarray, times: np.ndarray, items: int) -> np.ndarray:
+        """For every item: how many shingles it shares with a text that has those at ``spots``, counting repeats."""
+        sizes = self.edges[spots + 1] - self.edges[spots]
+        entry = np.arange(sizes.sum()) + np.repeat(self.edges[spots] - np.cumsum(sizes) + sizes, sizes)
+        both = np.minimum(self.times[entry], np.repeat(times, sizes))
+        return np.bincount(self.items[entry], both, items).astype(np.int64)
+
+
 class BenchmarkIndex:
     """Everything a task needs to find the items; its size is that of the items alone."""
 
@@ -81,78 +121,87 @@ class BenchmarkIndex:
         hashes, _, edges = _word_hashes(pa.array(texts, pa.string()))
         self.lengths = np.diff(edges)
         self.items: dict[int, _Items] = {}
-        known: dict[int, dict[int, set[int]]] = {}
+        entries: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for length in np.unique(self.lengths[self.lengths > 0]).tolist():
             numbers, size = np.flatnonzero(self.lengths == length), min(SHINGLE, length)
             shingles = np.stack([_shingles(hashes[edges[i] : edges[i + 1]], size) for i in numbers])
             prints = np.vstack([_window_prints(s, len(s)) for s in shingles])
             index = np.stack([np.stack([_NEAR[value, prints[:, b]] for value in range(256)]) for b in range(8)])
             self.items[length] = _Items(numbers, shingles, prints, np.packbits(index, axis=2))
-            for shingle in np.unique(np.concatenate(shingles)).tolist():
-                known.setdefault(size, {}).setdefault(shingle, set()).add(length)
-        self.known = {size: (np.array(sorted(of), np.uint64), of) for size, of in known.items()}
+            for number, own in zip(numbers.tolist(), shingles):
+                values, times = np.unique(own, return_counts=True)
+                entries.setdefault(size, []).append((values, np.full(len(values), number), times))
+        self.known = {size: self._known(*map(np.concatenate, zip(*of))) for size, of in entries.items()}
+
+    @staticmethod
+    def _known(values: np.ndarray, items: np.ndarray, times: np.ndarray) -> _Known:
+        order = np.argsort(values, kind="stable")
+        distinct, first = np.unique(values[order], return_index=True)
+        return _Known(distinct, np.append(first, len(values)), items[order], times[order])
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """Row, item number, similarity, first word and number of words of the best window of each item found."""
         hashes, places, edges = _word_hashes(texts)
-        for size, (known, lengths) in self.known.items():
+        for size, known in self.known.items():
             shingles = _shingles(hashes, size)
-            spot = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-            hits = np.flatnonzero(known[spot] == shingles)
+            spot = np.minimum(np.searchsorted(known.values, shingles), len(known.values) - 1)
+            hits = np.flatnonzero(known.values[spot] == shingles)
             rows = np.searchsorted(edges, hits, "right") - 1
             inside = hits + size <= edges[rows + 1]
             hits, rows = hits[inside], rows[inside]
             for row in np.unique(rows).tolist():
-                own, start, end = hits[slice(*np.searchsorted(rows, [row, row + 1]))], edges[row], edges[row + 1]
-                wanted: dict[int, list[int]] = {}
-                for hit in own.tolist():
-                    for length in lengths[int(shingles[hit])]:
-                        wanted.setdefault(length, []).append(hit)
-                for length, at in wanted.items():
-                    for item, similarity, first in self._windows(shingles, size, length, np.array(at), int(start), int(end)):
-                        last = min(first + length, end) - 1
-                        yield row, item, similarity, int(places[first]), int(places[last] - places[first] + 1)
-
-    def _windows(self, shingles, size, length, hits, start, end) -> Iterator[tuple[int, float, int]]:
-        """The items of one length that some window holding a hit is similar to."""
-        width, items, best = length - size + 1, self.items[length], {}
-        if end - size + 1 - start < width:
-            for i, similarity in _like_whole(shingles[start : end - size + 1], items.shingles):
-                yield int(items.numbers[i]), similarity, start
-            return
-        apart = np.flatnonzero(np.diff(hits) >= width) + 1
-        for group in np.split(hits, apart):
-            low, high = max(start, int(group[0]) - width + 1), min(int(group[-1]) + width, end - size + 1)
-            prints = _window_prints(shingles[low:high], width)
-            near = np.bitwise_or.reduce([items.index[b, prints[:, b]] for b in range(8)])
-            window, item = np.nonzero(np.unpackbits(near, axis=1, count=len(items.numbers)))
-            close = np.bitwise_count(prints[window] ^ items.prints[item]).sum(axis=1) <= RADIUS
-            for w, i in zip(window[close].tolist(), item[close].tolist()):
-                similarity = weighted_similarity(shingles[low + w : low + w + width], items.shingles[i])
-                if similarity >= SIMILARITY and similarity > best.get(i, (0, 0))[0]:
-                    best[i] = similarity, low + w
+                own, start, end = hits[slice(*np.searchsorted(rows, [row, row + 1]))], int(edges[row]), int(edges[row + 1])
+                shared = known.shared(*np.unique(spot[own], return_counts=True), len(self.lengths))
+                text = shingles[start : end - size + 1]
+                for item, similarity, first in self._found(text, own - start, spot[own], size, shared):
+                    first += start
+                    last = min(first + int(self.lengths[item]), end) - 1
+                    yield row, item, similarity, int(places[first]), int(places[last] - places[first] + 1)
+
+    def _found(self, text, hits, spots, size, shared) -> Iterator[tuple[int, float, int]]:
+        """The items that a text, or a window of it, is similar to, given how much of each the whole text shares."""
+        named = np.flatnonzero(shared)
+        widths, shared = self.lengths[named] - size + 1, shared[named]
+        # No window shares more with an item than the whole text does.
+        most = shared / (widths + np.minimum(widths, len(text)) - shared)
+        likely = most >= SIMILARITY
+        for item, similarity in zip(named[likely & (widths > len(text))].tolist(), most[likely & (widths > len(text))].tolist()):
+            yield item, similarity, 0
+        likely &= widths <= len(text)
+        for width in np.unique(widths[likely]).tolist():
+            items = self.items[width + size - 1]
+            own = np.isin(text[hits], items.shingles[np.searchsorted(items.numbers, named[likely & (widths == width)])])
+            yield from self._windows(text, hits[own], spots[own], items, self.known[size])
+
+    def _windows(self, text, hits, spots, items: _Items, known: _Known) -> Iterator[tuple[int, float, int]]:
+        """The items of one length that some window of the text with any of its ``hits`` is similar to."""
+        width, best = items.shingles.shape[1], {}
+        for group in np.split(hits, np.flatnonzero(np.diff(hits) >= width) + 1):
+            begin, stop = max(0, int(group[0]) - width + 1), min(int(group[-1]), len(text) - width) + 1
+            for low in range(begin, stop, WINDOWS_AT_ONCE):
+                part = text[low : min(low + WINDOWS_AT_ONCE, stop) + width - 1]
+                here = spots[slice(*np.searchsorted(hits, [low, low + len(part)]))]
+                shared = known.shared(*np.unique(here, return_counts=True), len(self.lengths))[items.numbers]
+                mask = np.packbits(shared / (2 * width - shared) >= SIMILARITY)
+                columns = np.flatnonzero(mask)
+                if not len(columns):
+                    continue
+                prints = _window_prints(part, width)
+                near = np.bitwise_or.reduce([items.index[b][prints[:, b, None], columns] for b in range(8)]) & mask[columns]
+                for column in np.flatnonzero(near.any(axis=0)).tolist():
+                    for i in range(8 * columns[column], min(8 * columns[column] + 8, len(items.numbers))):
+                        window = np.flatnonzero(near[:, column] & (128 >> i % 8))
+                        window = window[np.bitwise_count(prints[window] ^ items.prints[i]).sum(axis=1) <= RADIUS]
+                        if len(window):
+                            both = _overlaps(part, items.shingles[i])[window]
+                            top = int(np.argmax(both))
+                            similarity = float(both[top] / (2 * width - both[top]))
+                            if similarity >= SIMILARITY and similarity > best.get(i, (0, 0))[0]:
+                                best[i] = similarity, low + int(window[top])
         for i, (similarity, first) in best.items():
             yield int(items.numbers[i]), similarity, first
 
 
-def weighted_similarity(left: np.ndarray, right: np.ndarray) -> float:
-    """Shared over all shingles, counting repeats: the sum of the smaller counts over that of the larger."""
-    values, which = np.unique(np.concatenate([left, right]), return_inverse=True)
-    a, b = (np.bincount(part, minlength=len(values)) for part in (which[: len(left)], which[len(left) :]))
-    return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
-
-
-def _like_whole(text: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, float]]:
-    """The items that a text of fewer shingles than theirs is similar to as a whole."""
-    if len(text) / items.shape[1] < SIMILARITY:
-        return
-    shared = np.isin(items, text).sum(axis=1)
-    for i in np.flatnonzero(shared / (len(text) + items.shape[1] - shared) >= SIMILARITY).tolist():
-        similarity = weighted_similarity(text, items[i])
-        if similarity >= SIMILARITY:
-            yield i, similarity
-
-
 def _indexes(benchmark: DataFrame) -> Iterator[tuple[list, Broadcast]]:
     """The items' ids and their shared index, for some thousands of items at a time."""
     spark, ids, texts = benchmark.sparkSession, [], []

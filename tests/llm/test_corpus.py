@@ -162,6 +162,50 @@ def test_items_are_found_in_documents_shorter_than_they_are(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {2, 4}
 
 
+def best_windows(text, items):
+    """Highest similarity of every item to a window of its length, or to the whole of a shorter text."""
+    words, found = text.split(), {}
+    for number, item in enumerate(items):
+        own = item.split()
+        size = min(5, len(own))
+        shingles, wanted = ([tuple(w[i : i + size]) for i in range(len(w) - size + 1)] for w in (words, own))
+        for first in range(max(1, len(shingles) - len(wanted) + 1) if shingles else 0):
+            window = Counter(shingles[first : first + len(wanted)])
+            similarity = (window & Counter(wanted)).total() / (window | Counter(wanted)).total()
+            if similarity >= 0.8 and similarity > found.get(number, (0, 0))[0]:
+                found[number] = similarity, first
+    return found
+
+
+def test_benchmark_search_matches_every_window(monkeypatch):
+    monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 50)
+    draw = np.random.default_rng(5)
+    items = [sentence(100 + i, n) for i, n in enumerate([3, 5, 6, 9, 20, 20, 20, 41, 41, 80, 80, 150])]
+    items += ["la la la la la la la la lu", " ".join([sentence(300, 7)] * 4), items[4].replace(items[4].split()[0], "again", 1)]
+    docs = []
+    for number in range(80):
+        words = sentence(1000 + number, int(draw.integers(0, 90))).split()
+        for _ in range(int(draw.integers(1, 4))):
+            passage = items[draw.integers(len(items))].split()
+            for _ in range(int(draw.integers(0, 3))):
+                passage[draw.integers(len(passage))] = "changed"
+            at = int(draw.integers(0, len(words) + 1))
+            words[at:at] = passage[int(draw.integers(0, 2)) :] * int(draw.integers(1, 3))
+        docs.append(" ".join(words))
+    found = [{} for _ in docs]
+    for row, item, similarity, first, _ in decontamination.BenchmarkIndex(items).search(pa.array(docs)):
+        found[row][item] = similarity, first
+    expected = [best_windows(doc, items) for doc in docs]
+    assert sum(map(len, expected)) > 50 and found == expected
+
+
+def test_a_long_text_is_searched_for_many_items_of_one_length():
+    items = [" ".join(np.random.default_rng(i).permutation([f"w{i}x{j}" for j in range(200)])) for i in range(200)]
+    text = " ".join(items * 5)
+    found = list(decontamination.BenchmarkIndex(items).search(pa.array([text])))
+    assert [(item, similarity, first) for _, item, similarity, first, _ in sorted(found, key=lambda f: f[1])] == [(i, 1.0, 200 * i) for i in range(200)]
+
+
 def test_toxicity_is_learnt_from_labels_and_held_out(spark):
     # Made-up labelled texts: toxic ones hold an invented insult.
     insults = ("grobnik", "grobnak", "zulpert")
