@@ -49,12 +49,13 @@ def infer_file_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_lines(spark: SparkSession, landing: str, output: str, suffix: str | None = None) -> DataFrame:
-    """Read the landed uploads once into a line table at ``output/lines``.
+    """Read the landed uploads once into tables at ``output/uploads`` and ``output/lines``.
 
-    Samples, bad lines and rejected files are all derived from the uploads; staging the
-    split lines as Parquet reads and splits every file once instead of once per result.
+    Small files are slow to open, so each is read once and kept with its checksum; which
+    uploads were skipped then takes names and checksums only.  Samples, bad lines and rejected
+    files all derive from the split lines, which are kept for the same reason.
     """
-    landed, skipped = one_per_name(read_uploads(spark, landing, suffix))
+    landed, skipped = one_per_name(write_table(read_uploads(spark, landing, suffix), f"{output}/uploads"))
     write_table(skipped, f"{output}/skipped_uploads")
     return write_table(split_lines(landed), f"{output}/lines")
 
