@@ -1,8 +1,9 @@
 """Near-duplicate groups of embedding vectors by cosine.
 
-Each vector gets a signature in several tables: the sides of random hyperplanes on which it
-lies.  Vectors that share a signature in some table are compared by their exact cosine.  The
-number of hyperplanes follows the number of vectors, so that shards stay small, and the number
+Each vector gets a code: the sides of random hyperplanes on which it lies.  A signature in each of
+several tables takes a few of these bits.  Ids and codes of vectors that share a signature meet
+first.  Only vectors whose codes are near follow them and are compared by their exact cosine, so
+a vector without neighbours is never copied.  The number of hyperplanes in a table follows the number of vectors, so that shards stay small, and the number
 of tables follows from it, so that a pair at the threshold is missed once in 100,000 times,
 whatever the size of the table.
 """
@@ -10,6 +11,7 @@ whatever the size of the table.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +27,28 @@ THRESHOLD = 0.9
 MISSED = 1e-5
 SHARD_ROWS = 1000
 SEED = 7
+CODE_BITS = 1024
+#: The bits of a code that tell whether two vectors can be linked.
+NEAR_BITS = 256
 
 
 def table_shape(vectors: int, threshold: float) -> tuple[int, int]:
     """Hyperplanes per table and number of tables for so many vectors."""
     planes = max(1, min(30, round(math.log2(max(2, vectors / SHARD_ROWS)))))
-    together = (1 - math.acos(min(1.0, threshold)) / math.pi) ** planes
-    return planes, 1 if together >= 1 else math.ceil(math.log(MISSED) / math.log1p(-together))
+    apart = min(0.5, max(1e-12, math.acos(min(1.0, threshold)) / math.pi))
+    # How many code bits a pair at the threshold differs in, and how often a table then shows both alike.
+    bits = np.arange(CODE_BITS + 1)
+    ways = np.array([math.lgamma(CODE_BITS + 1) - math.lgamma(k + 1) - math.lgamma(CODE_BITS - k + 1) for k in bits.tolist()])
+    share = np.exp(ways + bits * math.log(apart) + (CODE_BITS - bits) * math.log1p(-apart))
+    together = np.prod([np.maximum(0, CODE_BITS - bits - i) / (CODE_BITS - i) for i in range(planes)], axis=0)
+    tables = 1
+    while share @ (1 - together) ** tables > MISSED:
+        tables += 1 + tables // 50
+    return planes, tables
 
 
-def _signed(distinct: DataFrame, planes: int, tables: int) -> DataFrame:
-    """Unit vectors with their signatures, ``tables`` 32-bit numbers each."""
+def _coded(distinct: DataFrame) -> DataFrame:
+    """Unit vectors with their codes: the sides of ``CODE_BITS`` hyperplanes on which they lie."""
 
     def run(batches):
         for batch in batches:
@@ -47,22 +60,80 @@ def _signed(distinct: DataFrame, planes: int, tables: int) -> DataFrame:
                 unit = flat[edges[rows][:, None] + np.arange(size)]
                 unit /= np.abs(unit).max(axis=1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                normals = np.random.default_rng(SEED).standard_normal((size, tables * planes))
-                sides = (unit @ normals > 0).reshape(len(rows), tables, planes)
-                signs = (sides @ (1 << np.arange(planes))).astype(np.int32)
+                codes = np.packbits(unit @ np.random.default_rng(SEED).standard_normal((size, CODE_BITS)) > 0, axis=1)
                 at = pa.array(rows)
                 yield pa.record_batch(
                     [
                         batch.column("node").take(at), batch.column("copies").take(at), pa.array(np.full(len(rows), size, np.int32)),
-                        pa.array([row.tobytes() for row in unit], pa.binary()), pa.array(signs.tolist(), pa.list_(pa.int32())),
+                        pa.array([row.tobytes() for row in unit], pa.binary()), pa.array([code.tobytes() for code in codes], pa.binary()),
                     ],
-                    names=["node", "copies", "size", "unit", "signs"],
+                    names=["node", "copies", "size", "unit", "code"],
                 )
 
-    return distinct.mapInArrow(run, "node long, copies long, size int, unit binary, signs array<int>")
+    return distinct.mapInArrow(run, "node long, copies long, size int, unit binary, code binary")
 
 
-def _compare(threshold: float):
+def _codes(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+@cache
+def _places(table: int) -> np.ndarray:
+    """The code bits in the order in which a table takes them."""
+    return np.random.default_rng([SEED, table]).permutation(CODE_BITS).astype(np.int16)
+
+
+def _signatures(codes: np.ndarray, planes: int, tables: int) -> np.ndarray:
+    """Each code's signature in the first ``tables`` tables: the bits at places drawn for the table."""
+    sides, signs = np.unpackbits(codes, axis=1), np.zeros((len(codes), tables), np.int32)
+    for plane in range(planes):
+        signs |= sides[:, [_places(table)[plane] for table in range(tables)]].astype(np.int32) << plane
+    return signs
+
+
+def _dealt(coded: DataFrame, planes: int, tables: int) -> DataFrame:
+    """Ids and codes, once for every table, with the ``shard`` of those alike in it."""
+
+    def run(batches):
+        for batch in batches:
+            for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
+                signs = _signatures(_codes(part.column("code")), planes, tables)
+                yield pa.record_batch([*part.columns, pa.array(signs.tolist(), pa.list_(pa.int32()))], names=["node", "size", "code", "signs"])
+
+    signed = coded.select("node", "size", "code").mapInArrow(run, "node long, size int, code binary, signs array<int>")
+    each = signed.select("node", "size", "code", F.posexplode("signs").alias("in_table", "sign"))
+    return each.select("node", "code", "in_table", F.xxhash64("size", "in_table", "sign").alias("shard"))
+
+
+def _with_neighbours(planes: int, threshold: float):
+    """The task function that finds which vectors of a shard are needed there, from their codes alone.
+
+    These have a neighbour whose code is as near as that of a link can be, and that no earlier table
+    shows alike.
+    """
+    apart = math.acos(min(1.0, threshold)) / math.pi
+    radius = NEAR_BITS * apart + 6 * math.sqrt(NEAR_BITS * apart * (1 - apart))
+
+    def run(left: pa.Table, right: pa.Table | None) -> pa.Table:
+        rows = left if right is None else pa.concat_tables([left, right])
+        codes, table = _codes(rows.column("code")), rows.column("in_table")[0].as_py()
+        words = np.ascontiguousarray(codes[:, : NEAR_BITS // 8]).view(np.uint64)
+        partners = np.arange(0 if right is None else left.num_rows, len(codes))
+        signs, needed = _signatures(codes, planes, table), np.zeros(len(codes), bool)
+        for i in range(len(codes) if right is None else left.num_rows):
+            others = partners[partners > i] if right is None else partners
+            near = others[np.bitwise_count(words[others] ^ words[i]).sum(axis=1) <= radius]
+            if len(near) and not (needed[i] and needed[near].all()):
+                near = near[~(signs[near] == signs[i]).any(axis=1)]
+                needed[near] = True
+                needed[i] |= len(near) > 0
+        found = rows.filter(pa.array(needed))
+        return found.select(["node", "in_table", "shard"])
+
+    return run
+
+
+def _compare(planes: int, threshold: float):
     """The task function that counts and groups the close pairs of one shard or pair of blocks.
 
     A pair counts only in the first table in which its signatures agree.
@@ -89,8 +160,7 @@ def _compare(threshold: float):
         if not len(some):
             return pa.table({name: np.zeros(0, np.int64) for name in ("node", "first", "links")})
         close, node, copies = close[np.ix_(some, some)], node[some], copies[some]
-        table = rows.column("in_table")[0].as_py()
-        before = np.array(rows.column("signs").take(pa.array(some)).to_pylist(), np.int32).reshape(len(some), -1)[:, :table]
+        before = _signatures(_codes(rows.column("code").take(pa.array(some))), planes, rows.column("in_table")[0].as_py())
         counts = np.zeros(len(some), np.int64)
         for i in range(len(some)):
             near = np.flatnonzero(close[i])
@@ -125,10 +195,13 @@ def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFr
     )
     distinct = write_table(distinct, fresh_path(spark, "distinct-vectors"))
     planes, tables = table_shape(distinct.count(), threshold)
-    signed = _signed(distinct.select("node", "copies", "embedding"), planes, tables)
-    dealt = signed.select("*", F.posexplode("signs").alias("in_table", "sign")).withColumn("shard", F.xxhash64("size", "in_table", "sign"))
-    units = in_blocks(dealt.drop("sign", "size"), "shard", "node", SHARD_ROWS * 4)
-    found = write_table(map_shards(units, _compare(threshold), "node long, first long, links long"), fresh_path(spark, "vector-links"))
+    coded = write_table(_coded(distinct.select("node", "copies", "embedding")), fresh_path(spark, "coded-vectors"))
+    units = in_blocks(_dealt(coded, planes, tables), "shard", "node", SHARD_ROWS * 4)
+    needed = map_shards(units, _with_neighbours(planes, threshold), "node long, in_table int, shard long").distinct()
+    needed = write_table(needed, fresh_path(spark, "vectors-with-neighbours"))
+    placed = needed.join(coded.drop("size"), "node")
+    units = in_blocks(placed, "shard", "node", SHARD_ROWS * 4)
+    found = write_table(map_shards(units, _compare(planes, threshold), "node long, first long, links long"), fresh_path(spark, "vector-links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("first").alias("b")))
     smallest = groups.groupBy("component").agg(F.min("node").alias("component_id"))
     linked = (
