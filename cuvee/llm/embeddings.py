@@ -113,22 +113,26 @@ def _with_neighbours(planes: int, threshold: float):
     """
     apart = math.acos(min(1.0, threshold)) / math.pi
     radius = NEAR_BITS * apart + 6 * math.sqrt(NEAR_BITS * apart * (1 - apart))
+    least = NEAR_BITS - 2 * radius
 
     def run(left: pa.Table, right: pa.Table | None) -> pa.Table:
         rows = left if right is None else pa.concat_tables([left, right])
         codes, table = _codes(rows.column("code")), rows.column("in_table")[0].as_py()
-        words = np.ascontiguousarray(codes[:, : NEAR_BITS // 8]).view(np.uint64)
-        partners = np.arange(0 if right is None else left.num_rows, len(codes))
-        signs, needed = _signatures(codes, planes, table), np.zeros(len(codes), bool)
-        for i in range(len(codes) if right is None else left.num_rows):
-            others = partners[partners > i] if right is None else partners
-            near = others[np.bitwise_count(words[others] ^ words[i]).sum(axis=1) <= radius]
-            if len(near) and not (needed[i] and needed[near].all()):
-                near = near[~(signs[near] == signs[i]).any(axis=1)]
+        sides = np.unpackbits(codes[:, : NEAR_BITS // 8], axis=1).astype(np.float32) * 2 - 1
+        others = 0 if right is None else left.num_rows
+        close = np.vstack([part @ sides[others:].T >= least for part in np.split(sides[: left.num_rows], range(512, left.num_rows, 512))])
+        if right is None:
+            close = np.triu(close, 1)
+        some = np.union1d(np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0)) + others)
+        signs, needed = _signatures(codes[some], planes, table), np.zeros(len(codes), bool)
+        for i in some[some < left.num_rows].tolist():
+            near = np.flatnonzero(close[i]) + others
+            if not (needed[i] and needed[near].all()):
+                known = signs[np.searchsorted(some, i)]
+                near = near[~(signs[np.searchsorted(some, near)] == known).any(axis=1)]
                 needed[near] = True
                 needed[i] |= len(near) > 0
-        found = rows.filter(pa.array(needed))
-        return found.select(["node", "in_table", "shard"])
+        return rows.filter(pa.array(needed)).select(["node", "in_table", "shard"])
 
     return run
 
