@@ -21,7 +21,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm.encoding import release_memory
+from cuvee.llm.encoding import forget_encoders, release_memory
 from cuvee.sources.tables import load_table, write_table
 from cuvee.workspace import fresh_path
 
@@ -91,6 +91,7 @@ def _draw_voters(sample: DataFrame) -> tuple[tuple[str, ...], ...]:
     """
 
     def run(batches):
+        forget_encoders()
         for batch in batches:
             toxic, marks, seen = batch.column(1).to_numpy(), batch.column(2).to_pylist(), {}
             words, which, edges = _words(batch.column(0))
@@ -133,6 +134,7 @@ def votes(text: Column, voters: tuple[tuple[str, ...], ...]) -> Column:
 
     @F.arrow_udf("array<int>")
     def vote(texts: pa.Array) -> pa.Array:
+        forget_encoders()
         parts = (texts.slice(start, 512) for start in range(0, len(texts), 512))
         found = pa.array([row for part in parts for row in fired(part)], pa.list_(pa.int32()))
         release_memory()

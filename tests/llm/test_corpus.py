@@ -371,6 +371,21 @@ def test_words_are_encoded_alike_alone_and_in_texts():
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
 
 
+def test_known_words_take_little_memory():
+    import os
+    import tracemalloc
+
+    import pyarrow as pa
+
+    encoder = encoding.TextEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], encoding.TOKENIZER_FILE)))
+    words, arrow = pa.array([f"w{i}x" for i in range(50_000)]), pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(words)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert held < 80 * len(words)
+
+
 def test_checksum_of_kept_bytes(spark):
     row = passages.without_repeats(documents(spark, ["abc"])).collect()[0]
     assert hashlib.sha256(row.kept).hexdigest() == hashlib.sha256(b"abc").hexdigest()
