@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -21,6 +22,21 @@ TREES = 40
 DEPTH = 10
 BINS = 64
 
+# Rows that one task counts into histograms: few enough to cache, and enough to be worth a set of histograms.
+PART_ROWS = 1_000_000
+
+
+def like_rows_together(rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """The same rows in equal parts, as many for every core, each sorted by grade and features.
+
+    Growing trees mostly waits for memory: every row adds to histograms of its node in every tree.
+    Neighbours that are alike take the same branches and add to the same few histograms, which then
+    stay in the processor's cache.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = cores * max(1, math.ceil(rows.count() / (cores * PART_ROWS)))
+    return rows.repartition(parts).sortWithinPartitions(label, *features)
+
 
 def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, trees: int = TREES, depth: int = DEPTH) -> PipelineModel:
     """A random forest on valid rows, as a pipeline that scores raw columns.
@@ -29,7 +45,7 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     the driver holds no more than the trees and one group of histograms.
     """
     assemble = assembler(features)
-    vectors = M.with_label(assemble.transform(rows), label).select("features", "label")
+    vectors = M.with_label(assemble.transform(like_rows_together(rows, features, label)), label).select("features", "label")
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=BINS, minInstancesPerNode=2, featureSubsetStrategy="onethird", seed=3
     )
