@@ -38,11 +38,18 @@ MENTION = (
     r"(?![A-Za-z0-9._%+/-]*+(?<!/)@[A-Za-z0-9-]++\.[A-Za-z0-9-])[A-Za-z0-9._%+@/-]++"
 )
 LEAD = r"(\p{L}[\p{L}_]*[^\p{L}]{0,4})$"
-#: A pattern right before a word without digits; the word itself is only looked at.
-LED = (
-    r"(?<![\p{L}_])_*+(\p{L}[\p{L}_]*+[^\p{L}]{1,4}+)(?<![0-9._%+@/-])"
-    r"(?=(\p{L}[\p{L}._%+/-]*+)(?![0-9@]))"
-)
+#: Where a word starts that may be an identifier without digits.  Looking behind goes by UTF-16
+#: units, of which a letter has up to two.
+WORD_START = r"(?<!\p{L}{1,2})(?<![0-9._%+@/-])(?=\p{L})"
+#: Such a word, and the pattern that ends right before it.
+PLAIN_WORD = r"^(\p{L}[\p{L}._%+/-]*+)(?![0-9@])"
+PLAIN_LEAD = r"(?<![\p{L}_])_*+(\p{L}[\p{L}_]*+[^\p{L}]{1,4}+)\z"
+#: How many words make a section of a text.
+SECTION = 128
+#: How many hash values stand for all patterns, so that a broadcast of them never outgrows this.
+SLOTS = 1 << 18
+#: One text in so many is read first, to rule out patterns that ordinary words follow.
+FIRST_READ = 64
 SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 LEAST_LENGTH = 6
 LEAST_SUPPORT = 5
@@ -155,40 +162,63 @@ def scored_graph(seen: DataFrame) -> DataFrame:
     return scored
 
 
-def _led_words(text: Column, patterns: Column) -> Column:
-    """Start and end of the words without digits that one of some patterns precedes."""
-    groups = [F.regexp_extract_all(text, F.lit(LED), i).alias(name) for i, name in enumerate(("lead", "pattern", "value"))]
-    pairs = F.filter(F.arrays_zip(F.split(text, LED, -1).alias("before"), *groups), lambda pair: pair["value"].isNotNull())
+def _slot(pattern: Column) -> Column:
+    return F.xxhash64(pattern).bitwiseAND(F.lit(SLOTS - 1))
+
+
+def _sections(pieces: Column) -> Column:
+    """The pieces of a text in short runs, each with where it starts and the first piece of the next."""
+
+    def add(done: Column, first: Column) -> Column:
+        size = F.char_length(F.array_join(F.slice(pieces, first, SECTION), ""))
+        section = F.struct(done["at"].alias("at"), F.slice(pieces, first, SECTION + 1).alias("pieces"))
+        return F.struct((done["at"] + size).alias("at"), F.array_append(done["found"], section).alias("found"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,pieces:array<string>>>").alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(pieces), F.lit(SECTION)), start, add, lambda done: done["found"])
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.char_length(pair["before"]) + F.char_length(pair["lead"])
-        value = _word(pair["value"])
-        span = F.struct(start.alias("start"), (start + F.char_length(value)).alias("end"))
-        wanted = F.array_contains(patterns, _pattern(pair["pattern"])) & (F.char_length(value) >= LEAST_LENGTH)
-        found = F.when(wanted, F.array_append(done["found"], span)).otherwise(done["found"])
-        return F.struct(start.alias("at"), found.alias("found"))
 
-    empty = F.array().cast("array<struct<start:int,end:int>>")
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda done: done["found"])
+def _led_words(texts: DataFrame, leads: DataFrame) -> DataFrame:
+    """The words without digits after the patterns of ``leads``: ``doc_id``, ``pattern``, ``value`` and ``start``.
+
+    Words after a few other patterns, whose hash values are the same, are among them.
+    """
+    pieces = texts.select("doc_id", F.split("text", WORD_START, -1).alias("pieces"))
+    sections = pieces.select("doc_id", F.explode(_sections(F.col("pieces"))).alias("s"))
+    words = sections.select("doc_id", "s", F.posexplode("s.pieces").alias("place", "before"))
+    words = words.withColumn("rest", F.get("s.pieces", F.col("place") + 1)).where(F.char_length("rest") >= LEAST_LENGTH)
+    words = words.withColumn("pattern", _pattern(F.regexp_extract("before", PLAIN_LEAD, 1)))
+    slots = leads.select(_slot(F.col("pattern")).alias("slot")).distinct()
+    led = words.join(F.broadcast(slots), _slot(words["pattern"]) == slots["slot"], "left_semi")
+    start = F.col("s.at") + F.char_length(F.array_join(F.slice("s.pieces", F.lit(1), F.col("place") + 1), ""))
+    return led.select("doc_id", "pattern", _word(F.regexp_extract("rest", PLAIN_WORD, 1)).alias("value"), start.alias("start"))
+
+
+def _still_trusted(leads: DataFrame, words: DataFrame) -> DataFrame:
+    """The patterns of ``leads`` that stay trusted when the words without digits after them count too."""
+    words = words.where(F.char_length("value") >= LEAST_LENGTH).select("pattern", "value").distinct()
+    counted = leads.join(words.groupBy("pattern").agg(F.count("*").alias("plain")), "pattern", "left")
+    return counted.where(F.col("trusted") / (F.col("support") + F.coalesce("plain", F.lit(0))) >= TRUST).drop("plain")
 
 
 def plain_identifiers(docs: DataFrame, graph: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of the identifiers without digits."""
+    """``doc_id``, ``start`` and ``end`` of the identifiers without digits.
+
+    More words only lower the trust in a pattern, so what a part of the texts rules out is out for
+    good.  The patterns left are judged by all texts; few words follow them, and only those are sent
+    between tasks.
+    """
     spark = docs.sparkSession
     leads = graph.groupBy("pattern").agg(F.sum("score").alias("trusted"), F.count("*").alias("support"))
     leads = leads.where((F.col("support") >= LEAST_SUPPORT) & (F.col("trusted") / F.col("support") >= TRUST))
     leads = write_table(leads, fresh_path(spark, "identifier-leads"))
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    groups = [F.regexp_extract_all("text", F.lit(LED), i).alias(name) for i, name in ((1, "pattern"), (2, "value"))]
-    words = texts.select("doc_id", F.explode(F.arrays_zip(*groups)).alias("w"))
-    words = words.select("doc_id", _pattern(F.col("w.pattern")).alias("pattern"), _word(F.col("w.value")).alias("value"))
-    words = words.where(F.char_length("value") >= LEAST_LENGTH)
-    plain = words.join(leads, "pattern", "left_semi").select("pattern", "value").distinct().groupBy("pattern").agg(F.count("*").alias("plain"))
-    kept = plain.join(leads, "pattern").where(F.col("trusted") / (F.col("support") + F.col("plain")) >= TRUST)
-    kept = write_table(kept.select("pattern"), fresh_path(spark, "identifier-leads"))
-    holders = words.join(kept, "pattern").groupBy("doc_id").agg(F.collect_set("pattern").alias("patterns"))
-    spans = texts.join(holders, "doc_id").select("doc_id", F.explode(_led_words(F.col("text"), F.col("patterns"))).alias("s"))
-    return spans.select("doc_id", "s.start", "s.end")
+    part = texts.where(F.xxhash64("doc_id") % FIRST_READ == 0)
+    leads = write_table(_still_trusted(leads, _led_words(part, leads)), fresh_path(spark, "identifier-leads"))
+    words = write_table(_led_words(texts, leads), fresh_path(spark, "led-words"))
+    kept = write_table(_still_trusted(leads, words).select("pattern"), fresh_path(spark, "identifier-leads"))
+    spans = words.where(F.char_length("value") >= LEAST_LENGTH).join(kept, "pattern")
+    return spans.select("doc_id", "start", (F.col("start") + F.char_length("value")).alias("end"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small made-up tables."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -274,6 +275,43 @@ def test_trusted_identifiers_are_found_in_lists_and_at_the_start(spark):
     assert found[32] == ["context:0:9"] and found[33] == ["context:10:19", "context:21:30"]
 
 
+#: A word and up to four other characters, right before a word without digits.
+LED = re.compile(
+    r"(?<![^\W\d])_*+([^\W\d_][^\W\d]*+[\W\d_]{1,4}+)(?<![0-9._%+@/-])"
+    r"(?=([^\W\d_](?:[^\W\d]|[.%+/-])*+)(?![0-9@]))"
+)
+
+
+def test_words_without_digits_match_a_plain_search(spark):
+    # Made-up texts of odd characters, with letters and signs of two UTF-16 units, and one of many sections.
+    draw = random.Random(3)
+    bits = ["a", "B", "\u00e9", "janedoe", "omar.roe", "cd", "_", " ", " ", " ", ".", "-", "/", "@", "%", "1", "\n", ": ", ", ", "\U0001F600", "\U00020000"]
+    some = ["".join(draw.choice(bits) for _ in range(draw.randrange(50))) for _ in range(3000)]
+    some += ["", " ", "janedoe", "a janedoe " * 1000, "".join(draw.choice(bits) for _ in range(20_000))]
+    want, leads = set(), {"a ", "b: ", "cd, ", "janedoe ", "\U00020000 "}
+    for i, text in enumerate(some):
+        for m in LED.finditer(text):
+            value = re.sub(r"[.%+/-]+$", "", m[2])
+            if m[1].lower() in leads and len(value) >= 6:
+                want.add((i, m[1].lower(), value, m.end()))
+    texts = spark.createDataFrame([*enumerate(some)], "doc_id long, text string")
+    found = privacy._led_words(texts, spark.createDataFrame([(lead,) for lead in leads], "pattern string"))
+    got = [tuple(r) for r in found.select("doc_id", "pattern", "value", "start").collect() if len(r.value) >= 6]
+    assert len(got) == len(want) > 1000 and set(got) == want
+
+
+def test_words_without_digits_are_found_without_moving_texts(spark):
+    # Made-up contact lines and account names; an id with two texts, and rows without an id or text.
+    rows = [(i, f"contact: user{i}@mail.example") for i in range(30)]
+    rows += [(30, "contact: janedoe"), (30, "write to contact: omar-roe"), (31, "contact: lenapoe"), (31, "contact: lenapoe"), (None, "contact: igorlow"), (32, None), (33, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = privacy.plain_identifiers(docs, privacy.scored_graph(privacy.mentions(docs)))
+    assert "text#" not in found._jdf.queryExecution().executedPlan().toString()
+    both = ["context:9:16", "context:18:26"]
+    context = [(r.doc_id, r.context) for r in privacy.personal_data(docs).collect() if r.context]
+    assert sorted(context) == [(30, both), (30, both), (31, both[:1]), (31, both[:1])]
+
+
 def cut(values):
     seen, out = set(), {}
     for i, text in enumerate(values):
